@@ -248,3 +248,13 @@ FROM medals GROUP BY Year, Sport, Discipline HAVING versions >= 2
 EVENTS_PER_YEAR_SPORT_SQL = _medals_cte() + """
 SELECT Year, Sport, count(*) AS events FROM medals GROUP BY Year, Sport
 """
+
+
+def export_results_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the medals table as CSV and return the written data records as text lines."""
+    from medalgrid.session import new_run_dir
+    from medalgrid.sources.csv import read_csv_records, write_results_csv
+
+    path = out_dir or new_run_dir(spark, "medals-csv")
+    write_results_csv(medals_from_lines(spark, tables_dir), path)
+    return read_csv_records(spark, path)

@@ -86,3 +86,5 @@ TABLE_SCHEMAS = {
     "sport_codes": SPORT_CODES,
     "saved_searches": SAVED_SEARCHES,
 }
+
+PAGE_MEDALS_DDL = "page_key string, row_pos int, Year int, " + ", ".join(f"{c} string" for c in TEXT_COLUMNS)
