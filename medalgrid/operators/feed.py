@@ -234,21 +234,12 @@ def late_arrivals(awards: DataFrame, hours: float = 24.0) -> DataFrame:
     )
 
 
-def awards_to_medals(awards: DataFrame) -> DataFrame:
-    """One nine-column medal row per event, ties joined with '; ', vacancies null.
+def event_slots(events: DataFrame) -> DataFrame:
+    """Cut each event's sorted winners ``_w`` into the six slot columns.
 
-    Winners of each event are gathered once, sorted by (place, tie_pos,
-    medalist, nation) with nulls first, and cut into the three slots; names
-    and nations are joined separately but in the same order.
+    Names and nations are joined with '; ' separately but in the same order;
+    null values are left out and a slot without any value is null.
     """
-    d = awards.dropDuplicates()
-    winner = F.when(valid_place(), F.struct("place", "tie_pos", "medalist", "nation"))
-    ev = d.groupBy("event_id").agg(
-        F.max("Year").alias("Year"),
-        F.max("Sport").alias("Sport"),
-        F.max("Discipline").alias("Discipline"),
-        F.sort_array(F.collect_list(winner)).alias("_w"),
-    )
 
     def slot(place: int, field: str) -> F.Column:
         vals = F.filter(
@@ -257,13 +248,31 @@ def awards_to_medals(awards: DataFrame) -> DataFrame:
         )
         return F.when(F.size(vals) > 0, F.array_join(vals, TIE_SEPARATOR))
 
-    return ev.select(
+    return events.select(
         "event_id", "Year", "Sport", "Discipline",
         *[slot(p, "medalist").alias(c) for p, c in zip(PLACES, MEDALIST_COLUMNS)],
         *[slot(p, "nation").alias(c) for p, c in zip(PLACES, NATION_COLUMNS)],
     )
 
 
+def awards_to_medals(awards: DataFrame) -> DataFrame:
+    """One nine-column medal row per event, ties joined with '; ', vacancies null.
+
+    Winners of each event are gathered once and sorted by (place, tie_pos,
+    medalist, nation) with nulls first; rows without a valid place keep
+    their event but fill no slot.
+    """
+    d = awards.dropDuplicates()
+    winner = F.when(valid_place(), F.struct("place", "tie_pos", "medalist", "nation"))
+    ev = d.groupBy("event_id").agg(
+        F.max("Year").alias("Year"),
+        F.max("Sport").alias("Sport"),
+        F.max("Discipline").alias("Discipline"),
+        F.sort_array(F.collect_list(winner)).alias("_w"),
+    )
+    return event_slots(ev)
+
+
 def approx_distinct_medalists_by_nation(awards: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct medalists per nation (relative error ``rsd``)."""
     return (
