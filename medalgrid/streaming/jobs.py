@@ -218,3 +218,7 @@ def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     if table is None:
         return spark.createDataFrame([], ddl)
     return table.select(*cols)
+
+
+# Reference SQL (DuckDB): the distinct rows of the feed, which the dedupe stream must end with.
+DEDUPE_AWARD_ROWS_SQL = "SELECT DISTINCT * FROM award_rows"
