@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from medalgrid.functions.terms import term_matches
 from medalgrid.schema import KEY_COLUMNS, MEDAL_COLUMNS, MEDALIST_COLUMNS, NATION_COLUMNS
-from medalgrid.session import broadcast_if_small
 
 MEDALIST_VIEW = KEY_COLUMNS + MEDALIST_COLUMNS
 NATION_VIEW = KEY_COLUMNS + NATION_COLUMNS
@@ -160,36 +159,103 @@ def saved_search_predicate(kind: Column, t1: Column, t2: Column, t3: Column) ->
     )
 
 
-# Saved searches are broadcast to every task when at most this many.
-SEARCH_BROADCAST_MAX = 50_000
+# At most this many saved searches are evaluated in one scan of the medals table;
+# a longer list is split into passes of this size.
+SEARCHES_PER_PASS = 2_000
 
 
-def batch_saved_searches(medals: DataFrame, searches: DataFrame) -> DataFrame:
-    """Every (search, matching row) pair, one scan of the medals table.
+def _search_tests(searches: list) -> tuple[list[tuple[str, str]], list[tuple[int, str, list[int]]]]:
+    """Distinct (column, term) tests of the searches, and each search's test indexes."""
+    tests: dict[tuple[str, str], int] = {}
+
+    def t(col: str, term: str | None) -> int:
+        return tests.setdefault((col, term or ""), len(tests))
+
+    plans = []
+    for sid, kind, t1, t2, t3 in searches:
+        terms = [t1, t2, t3]
+        if kind == "podium_nation":
+            idx = [t(c, x) for c, x in zip(NATION_COLUMNS, terms)]
+        elif kind == "podium_medalist":
+            idx = [t(c, x) for c, x in zip(MEDALIST_COLUMNS, terms)]
+        elif kind == "any_order":
+            idx = [t(c, x) for x in terms for c in NATION_COLUMNS]
+        elif kind == "medalist":
+            idx = [t(c, t1) for c in MEDALIST_COLUMNS]
+        else:
+            continue
+        plans.append((sid, kind, idx))
+    return list(tests), plans
+
 
-    The search list is small and size-checked, so it is broadcast and each
-    task tests its rows against all searches; only matches leave the task.
-    A search list over the bound is split into bounded chunks, each broadcast
-    in turn and the results unioned, so no chunk outgrows executor memory.
+def _search_condition_sql(kind: str, m: list[str]) -> str:
+    """SQL over test-column names (no user text) for one search's match rule."""
+    if kind in ("podium_nation", "podium_medalist"):
+        return f"({m[0]} AND {m[1]} AND {m[2]})"
+    if kind == "medalist":
+        return f"({m[0]} OR {m[1]} OR {m[2]})"
+    # any_order: m[3 * term + slot]; the terms take the slots one to one
+    perms = [f"({m[p[0]]} AND {m[3 + p[1]]} AND {m[6 + p[2]]})" for p in permutations(range(3))]
+    return "(" + " OR ".join(perms) + ")"
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    Matching many searches is CPU work per row; a large input already has
+    many splits, so this only changes plans over small inputs.
     """
-    s = searches.select(
-        F.col("search_id"), F.col("kind").alias("_kind"),
-        F.col("term1").alias("_t1"), F.col("term2").alias("_t2"), F.col("term3").alias("_t3"),
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def _matched_ids(medals: DataFrame, searches: list) -> DataFrame:
+    """Rows with the ids of the given searches they match.
+
+    Every distinct (column, term) test is computed once, as a literal LIKE
+    (a plain substring test when the term has no wildcard), into its own
+    column; one SQL expression over those columns then lists the ids of the
+    matching searches.  Terms never enter SQL text.
+    """
+    tests, plans = _search_tests(searches)
+    names = [f"_m{i}" for i in range(len(tests))]
+    tested = _spread(medals.select(*MEDAL_COLUMNS)).select(
+        *MEDAL_COLUMNS, *[term_matches(c, term).alias(n) for (c, term), n in zip(tests, names)]
     )
-    cond = saved_search_predicate(F.col("_kind"), F.col("_t1"), F.col("_t2"), F.col("_t3"))
-    cols = ["search_id"] + MEDAL_COLUMNS
-    side = broadcast_if_small(s, SEARCH_BROADCAST_MAX)
-    if side is not s:
-        return medals.join(side, cond).select(*cols)
-    n_chunks = -(-s.count() // SEARCH_BROADCAST_MAX)
-    chunked = s.withColumn("_chunk", F.pmod(F.xxhash64("search_id"), F.lit(n_chunks)))
-    parts = [
-        medals.join(F.broadcast(chunked.filter(F.col("_chunk") == i).drop("_chunk")), cond).select(*cols)
-        for i in range(n_chunks)
+    cases = [
+        f"CASE WHEN {_search_condition_sql(kind, [names[i] for i in idx])} THEN CAST({int(sid)} AS BIGINT) END"
+        for sid, kind, idx in plans
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    if not cases:
+        ids = F.array().cast("array<bigint>")
+    else:
+        ids = F.expr("filter(array(" + ", ".join(cases) + "), x -> x IS NOT NULL)")
+    return tested.select(F.explode(ids).alias("search_id"), *MEDAL_COLUMNS)
+
+
+def batch_saved_searches(medals: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every (search, matching row) pair, in one scan of the medals table per pass.
+
+    The search list is small and read in bounded pages (``SEARCHES_PER_PASS``
+    per pass): its terms become literal predicates, so Spark compiles each
+    pattern once, rewrites wildcard-free terms into substring tests and keeps
+    the scan in generated code.  Each row emits the ids of the searches it
+    matches; a row never meets a search it does not match.
+    """
+    cols = ["search_id"] + MEDAL_COLUMNS
+    ordered = searches.select("search_id", "kind", "term1", "term2", "term3").orderBy("search_id")
+    total = ordered.count()
+    out = None
+    for start in range(0, total, SEARCHES_PER_PASS):
+        page = (
+            ordered.offset(start).limit(SEARCHES_PER_PASS).collect()
+            if total > SEARCHES_PER_PASS else ordered.collect()
+        )
+        part = _matched_ids(medals, [tuple(r) for r in page]).select(*cols)
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        schema = medals.select(F.lit(0).cast("bigint").alias("search_id"), *MEDAL_COLUMNS).schema
+        return medals.sparkSession.createDataFrame([], schema)
     return out
 
 
