@@ -41,8 +41,8 @@ def medal_rows(sports: DataFrame):
     return derive
 
 
-def medals_store(spark: SparkSession, path: str, sports: DataFrame, buckets: int = 64) -> PageDerivedStore:
-    return PageDerivedStore(spark, path, medal_rows(sports), kinds=["discipline"], buckets=buckets)
+def medals_store(spark: SparkSession, path: str, sports: DataFrame) -> PageDerivedStore:
+    return PageDerivedStore(spark, path, medal_rows(sports), kinds=["discipline"])
 
 
 def store_medals(store: PageDerivedStore, spark: SparkSession) -> DataFrame:
@@ -73,6 +73,6 @@ def upsert_medals_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
     stay in the same store as quarantine rows.
     """
     store = medals_store(spark, out_dir or new_run_dir(spark, "medals-store"), load(spark, tables_dir, "sport_codes"))
-    for _, batch in monthly_batches(load(spark, tables_dir, "site_pages")):
-        store.apply(batch)
+    for batch_id, batch in monthly_batches(load(spark, tables_dir, "site_pages")):
+        store.apply(batch, batch_id)
     return store_medals(store, spark)

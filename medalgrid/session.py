@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,19 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it."""
+    """Checkpoint ``df`` to the shared folder and return the checkpointed copy.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once (an uncached reliable checkpoint computes it twice); afterwards the
+    copy depends only on the checkpoint files, so a lost executor never
+    recomputes the lineage.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:

@@ -1,11 +1,12 @@
-"""Keyed Parquet stores updated batch by batch.
-
-A store is a Parquet folder partitioned by ``bucket``, a hash of the key.
-An update reads only the buckets its keys fall into, merges, checkpoints
-the merged rows to the shared folder (so the folder being rewritten is no
-longer an input) and overwrites just those buckets with Spark's dynamic
-partition overwrite.  Merges are deterministic functions of (stored rows,
-batch), so replaying a batch rewrites the same content: a no-op.
+"""Keyed Parquet stores kept current batch by batch (append, then merge on read).
+
+Each batch writes only its new rows into its own folder ``batch=<id>``;
+readers keep, per key, the rows of the newest version.  Nothing is read and
+overwritten in the same job, so a batch costs one write of its own size.
+Rewriting the folder of a batch id makes a replayed batch a no-op, and
+versions decide what is current, so batches arriving late or out of order
+change only what the version rule says.  ``compact`` rewrites the current
+rows into one folder when the history has grown.
 """
 
 from __future__ import annotations
@@ -13,85 +14,98 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medalgrid.operators.pages import latest_pages, successful
-from medalgrid.session import cut_lineage
 
-BUCKET = "bucket"
+BATCH = "batch"
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+class BatchFolders:
+    """A Parquet folder with one sub-folder per batch id."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
-class BucketedTable:
-    """A Parquet folder partitioned by a hash bucket of ``keys``."""
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
-        self.spark, self.path, self.keys, self.buckets = spark, path, list(keys), buckets
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame | None:
+    def read(self, exclude_batch: int | None = None) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
-        if buckets is not None:
-            df = df.filter(F.col(BUCKET).isin(list(buckets)))
+        if BATCH not in df.columns:
+            return None
+        if exclude_batch is not None:
+            df = df.filter(F.col(BATCH) != F.lit(int(exclude_batch)))
         return df
 
-    def touched(self, df: DataFrame) -> list[int]:
-        """Buckets a batch falls into; at most ``buckets`` small ints reach the driver."""
-        return sorted(r[0] for r in self.with_bucket(df).select(BUCKET).distinct().collect())
-
-    def replace(self, df: DataFrame) -> None:
-        """Overwrite the buckets present in ``df`` (which carries the bucket column)."""
-        (
-            cut_lineage(df).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+
+def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Rows that come first in ``order`` within their key (each task keeps its own first)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
+
+
+class KeyedTable:
+    """Rows keyed by ``keys``; the row of the latest batch holding a key is current."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.folders, self.keys = BatchFolders(spark, path), list(keys)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        self.folders.write(rows, batch_id)
+
+    def current(self) -> DataFrame | None:
+        df = self.folders.read()
+        if df is None:
+            return None
+        return newest_per_key(df, self.keys, [F.col(BATCH).desc()]).drop(BATCH)
+
+
+def _version() -> Column:
+    return F.struct("fetched_at", "fetch_id")
 
 
 class PageStore:
-    """Newest successful fetch per page key, plus an append-only raw fetch log."""
+    """Newest successful fetch per page key, plus the raw log of every batch."""
 
     COLUMNS = ["page_key", "fetch_id", "url", "kind", "fetched_at", "html"]
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.table = BucketedTable(spark, root + "/pages", ["page_key"], buckets)
-        self.raw_path = root + "/raw"
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.raw = BatchFolders(spark, root + "/raw")
+        self.store = BatchFolders(spark, root + "/pages")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch to the raw log and merge its newest successful fetches."""
-        batch.write.mode("overwrite").parquet(f"{self.raw_path}/batch_id={batch_id}")
-        upd = successful(batch).select(*self.COLUMNS, F.lit(200).alias("status"))
-        buckets = self.table.touched(upd.select("page_key"))
-        if not buckets:
-            return
-        cur = self.table.read(buckets)
-        both = upd if cur is None else upd.unionByName(cur.drop(BUCKET).withColumn("status", F.lit(200)))
-        merged = latest_pages(both).select(*self.COLUMNS)
-        self.table.replace(self.table.with_bucket(merged))
+        """Log the batch and add its fetches that are newer than the stored ones."""
+        self.raw.write(batch, batch_id)
+        upd = latest_pages(batch).select(*self.COLUMNS)
+        held = self.store.read(exclude_batch=batch_id)
+        if held is not None:
+            versions = held.groupBy("page_key").agg(F.max(_version()).alias("_held"))
+            upd = upd.join(versions, "page_key", "left").filter(
+                F.col("_held").isNull() | (_version() > F.col("_held"))
+            ).drop("_held")
+        self.store.write(upd, batch_id)
 
     def pages(self) -> DataFrame | None:
-        df = self.table.read()
-        return None if df is None else df.select(*self.COLUMNS)
+        df = self.store.read()
+        if df is None:
+            return None
+        return latest_pages(df.drop(BATCH).withColumn("status", F.lit(200))).select(*self.COLUMNS)
 
 
 class PageDerivedStore:
     """Rows derived from the newest successful fetch of each page.
 
-    When a newer fetch of a page arrives, every row derived from the page's
-    older fetch is replaced by the rows of the new one, even when there are
-    fewer or none.  Each page also keeps one marker row holding the version
-    it was derived from, so an older or repeated fetch changes nothing and a
-    bucket never ends up empty.
+    When a newer fetch of a page arrives, the rows derived from it replace all
+    rows of the page's older fetch, even when there are fewer or none.  Each
+    derived version also writes one marker row, so a page whose new fetch
+    yields no rows still supersedes its old rows, and an older or repeated
+    fetch changes nothing.
     """
 
     def __init__(
@@ -100,52 +114,37 @@ class PageDerivedStore:
         path: str,
         derive: Callable[[DataFrame], DataFrame],
         kinds: Sequence[str] | None = None,
-        buckets: int = 64,
     ):
-        self.table = BucketedTable(spark, path, ["page_key"], buckets)
+        self.spark = spark
+        self.folders = BatchFolders(spark, path)
         self.derive, self.kinds = derive, kinds
 
-    def apply(self, batch: DataFrame) -> None:
+    def _held_versions(self, exclude_batch: int | None = None) -> DataFrame | None:
+        df = self.folders.read(exclude_batch)
+        if df is None:
+            return None
+        return df.filter(F.col("_marker")).groupBy("page_key").agg(F.max(_version()).alias("_held"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         upd = latest_pages(batch, self.kinds)
-        buckets = self.table.touched(upd.select("page_key"))
-        if not buckets:
-            return
-        cur = self.table.read(buckets)
-        version = F.struct("fetched_at", "fetch_id")
-        if cur is None:
-            winners = upd
-        else:
-            held = cur.filter(F.col("_marker")).select(
-                "page_key", F.col("fetched_at").alias("_ha"), F.col("fetch_id").alias("_hid")
-            )
-            winners = upd.join(held, "page_key", "left").filter(
-                F.col("_ha").isNull() | (version > F.struct(F.col("_ha"), F.col("_hid")))
-            ).drop("_ha", "_hid")
-        winners = cut_lineage(winners)
-        derived = self.derive(winners).join(
-            winners.select("page_key", "fetched_at", "fetch_id"), "page_key"
-        ).withColumn("_marker", F.lit(False))
-        markers = winners.select("page_key", "fetched_at", "fetch_id", F.lit(True).alias("_marker"))
-        fresh = derived.unionByName(markers, allowMissingColumns=True)
-        if cur is not None:
-            kept = cur.drop(BUCKET).join(winners.select("page_key"), "page_key", "left_anti")
-            fresh = kept.unionByName(fresh, allowMissingColumns=True)
-        self.table.replace(self.table.with_bucket(fresh))
+        held = self._held_versions(exclude_batch=batch_id)
+        if held is not None:
+            upd = upd.join(held, "page_key", "left").filter(
+                F.col("_held").isNull() | (_version() > F.col("_held"))
+            ).drop("_held")
+        versions = upd.select("page_key", "fetched_at", "fetch_id")
+        derived = self.derive(upd).join(versions, "page_key").withColumn("_marker", F.lit(False))
+        markers = versions.withColumn("_marker", F.lit(True))
+        self.folders.write(derived.unionByName(markers, allowMissingColumns=True), batch_id)
 
     def rows(self) -> DataFrame | None:
-        df = self.table.read()
+        df = self.folders.read()
         if df is None:
             return None
-        return df.filter(~F.col("_marker")).drop("_marker", BUCKET, "fetched_at", "fetch_id")
-
-
-def upsert_rows(table: BucketedTable, updates: DataFrame) -> None:
-    """Insert or replace rows by key: an update row replaces the stored row of its key."""
-    buckets = table.touched(updates.select(*table.keys))
-    if not buckets:
-        return
-    cur = table.read(buckets)
-    merged = updates
-    if cur is not None:
-        merged = cur.drop(BUCKET).join(updates.select(*table.keys), table.keys, "left_anti").unionByName(updates)
-    table.replace(table.with_bucket(merged))
+        current = df.filter(F.col("_marker")).groupBy("page_key").agg(F.max(_version()).alias("_cur"))
+        return (
+            df.filter(~F.col("_marker"))
+            .join(current, "page_key")
+            .filter(_version() == F.col("_cur"))
+            .drop("_cur", "_marker", BATCH, "fetched_at", "fetch_id")
+        )

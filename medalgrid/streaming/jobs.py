@@ -8,6 +8,8 @@ source.  The ``run_*`` jobs stream a table folder to completion
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from medalgrid.plans.stores import medals_store, store_medals
 from medalgrid.schema import AWARD_ROWS, MEDAL_COLUMNS
 from medalgrid.session import new_run_dir
 from medalgrid.sources.results import normalise_results
-from medalgrid.sources.store import BucketedTable, PageDerivedStore, upsert_rows
+from medalgrid.sources.store import KeyedTable, PageDerivedStore
 from medalgrid.sources.tables import read_table
 from medalgrid.streaming.sources import stream_table
 
@@ -66,10 +68,9 @@ def start_nation_medal_counts(awards: DataFrame, out: str, checkpoint: str, avai
         )
         .withColumn("total", F.col("gold") + F.col("silver") + F.col("bronze"))
     )
-    spark = awards.sparkSession
-    table = BucketedTable(spark, out, ["nation"], buckets=16)
+    table = KeyedTable(awards.sparkSession, out, ["nation"])
     w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return _trigger(w.foreachBatch(lambda df, _bid: upsert_rows(table, df)), available_now).start()
+    return _trigger(w.foreachBatch(lambda df, bid: table.upsert(df, bid)), available_now).start()
 
 
 def start_fetch_stats(log: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -79,9 +80,9 @@ def start_fetch_stats(log: DataFrame, out: str, checkpoint: str, available_now:
         .groupBy("host", "day")
         .agg(*fetchlog.stats_aggregates())
     )
-    table = BucketedTable(log.sparkSession, out, ["host", "day"], buckets=16)
+    table = KeyedTable(log.sparkSession, out, ["host", "day"])
     w = stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return _trigger(w.foreachBatch(lambda df, _bid: upsert_rows(table, df)), available_now).start()
+    return _trigger(w.foreachBatch(lambda df, bid: table.upsert(df, bid)), available_now).start()
 
 
 def start_award_rows_to_medals(awards: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -97,11 +98,10 @@ def start_award_rows_to_medals(awards: DataFrame, out: str, checkpoint: str, ava
         F.max("Discipline").alias("Discipline"),
         F.collect_list(winner).alias("_w"),
     )
-    table = BucketedTable(awards.sparkSession, out, ["event_id"], buckets=64)
+    table = KeyedTable(awards.sparkSession, out, ["event_id"])
 
-    def merge(df: DataFrame, _bid: int) -> None:
-        rows = df.withColumn("_w", F.sort_array("_w"))
-        upsert_rows(table, feed.event_slots(rows))
+    def merge(df: DataFrame, bid: int) -> None:
+        table.upsert(feed.event_slots(df.withColumn("_w", F.sort_array("_w"))), bid)
 
     w = per_event.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return _trigger(w.foreachBatch(merge), available_now).start()
@@ -112,7 +112,7 @@ def start_pages_to_medals(fetches: DataFrame, sports: DataFrame, out: str, check
     """Page-derived medals kept current: a newer successful fetch replaces its page's rows."""
     store = medals_store(fetches.sparkSession, out, sports)
     w = fetches.writeStream.option("checkpointLocation", checkpoint)
-    return _trigger(w.foreachBatch(lambda df, _bid: store.apply(df)), available_now).start()
+    return _trigger(w.foreachBatch(lambda df, bid: store.apply(df, bid)), available_now).start()
 
 
 def _link_rows(pages: DataFrame) -> DataFrame:
@@ -129,18 +129,18 @@ class Frontier:
 
     def __init__(self, spark: SparkSession, root: str):
         self.links = PageDerivedStore(spark, root + "/links", _link_rows, kinds=["seed", "sport"])
-        self.stored = BucketedTable(spark, root + "/stored", ["page_key"], buckets=64)
+        self.stored = KeyedTable(spark, root + "/stored", ["page_key"])
         self.pending_path = root + "/pending"
         self.spark = spark
 
-    def apply(self, batch: DataFrame) -> None:
-        self.links.apply(batch)
-        upsert_rows(self.stored, successful(batch).select("page_key").distinct())
-        self.pending().write.mode("overwrite").parquet(self.pending_path)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.links.apply(batch, batch_id)
+        self.stored.upsert(successful(batch).select("page_key").distinct(), batch_id)
+        self.pending().write.mode("overwrite").parquet(f"{self.pending_path}/{batch_id}")
 
     def pending(self) -> DataFrame:
         links = self.links.rows()
-        stored = self.stored.read()
+        stored = self.stored.current()
         if links is None:
             return self.spark.createDataFrame([], "page_key string, url string, kind string")
         links = links.select(F.col("target_key").alias("page_key"), "url", "kind")
@@ -152,7 +152,7 @@ def start_pending_fetches(fetches: DataFrame, out: str, checkpoint: str, availab
     """Crawl frontier kept current: stored pages leave it, new seed and sport pages add links."""
     frontier = Frontier(fetches.sparkSession, out)
     w = fetches.writeStream.option("checkpointLocation", checkpoint)
-    return _trigger(w.foreachBatch(lambda df, _bid: frontier.apply(df)), available_now).start()
+    return _trigger(w.foreachBatch(lambda df, bid: frontier.apply(df, bid)), available_now).start()
 
 
 # --- drained runs over a table folder ----------------------------------------
@@ -177,7 +177,7 @@ def run_dedupe_award_rows(spark: SparkSession, tables_dir: str, out_dir=None, ch
 def run_nation_medal_counts(spark: SparkSession, tables_dir: str, out_dir=None, checkpoint_dir=None) -> DataFrame:
     out, ck = _dirs(spark, "stream-nations", out_dir, checkpoint_dir)
     _drain(start_nation_medal_counts(stream_table(spark, tables_dir, "award_rows"), out, ck, True))
-    return _read_or_empty(spark, out, "nation string, gold bigint, silver bigint, bronze bigint, total bigint")
+    return _read_or_empty(spark, out, "nation string, gold bigint, silver bigint, bronze bigint, total bigint", ["nation"])
 
 
 def run_fetch_stats(spark: SparkSession, tables_dir: str, out_dir=None, checkpoint_dir=None) -> DataFrame:
@@ -187,6 +187,7 @@ def run_fetch_stats(spark: SparkSession, tables_dir: str, out_dir=None, checkpoi
         spark, out,
         "host string, day date, requests bigint, ok bigint, client_errors bigint, "
         "server_errors bigint, no_response bigint, bytes bigint",
+        ["host", "day"],
     )
 
 
@@ -196,6 +197,7 @@ def run_award_rows_to_medals(spark: SparkSession, tables_dir: str, out_dir=None,
     return _read_or_empty(
         spark, out, "event_id bigint, Year int, Sport string, Discipline string, "
         + ", ".join(f"{c} string" for c in MEDAL_COLUMNS[3:]),
+        ["event_id"],
     )
 
 
@@ -212,8 +214,8 @@ def run_pending_fetches(spark: SparkSession, tables_dir: str, out_dir=None, chec
     return Frontier(spark, out).pending()
 
 
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    table = BucketedTable(spark, path, [], 1).read()
+def _read_or_empty(spark: SparkSession, path: str, ddl: str, keys: Sequence[str] = ()) -> DataFrame:
+    table = KeyedTable(spark, path, list(keys)).current()
     cols = [c.strip().split(" ")[0] for c in ddl.split(",")]
     if table is None:
         return spark.createDataFrame([], ddl)

@@ -77,7 +77,7 @@ def test_page_store_equals_latest_and_replay_is_noop(spark, request, which, tmp_
     want = rows_of_spark(latest_pages(fetches).select(*PageStore.COLUMNS))
     got = rows_of_spark(stores.upsert_page_store(spark, t, str(tmp_path / "a")))
     assert same_rows(got, want)
-    store = PageStore(spark, str(tmp_path / "b"), buckets=4)
+    store = PageStore(spark, str(tmp_path / "b"))
     batches = list(stores.monthly_batches(fetches))
     for i, b in reversed(batches):
         store.apply(b, i)
@@ -92,10 +92,10 @@ def test_medals_upsert_equals_full_build(spark, request, which, tmp_path):
     got = rows_of_spark(stores.upsert_medals_table(spark, t, str(tmp_path / "m")))
     assert same_rows(got, want)
     sports = read_table(spark, t, "sport_codes")
-    store = stores.medals_store(spark, str(tmp_path / "n"), sports, buckets=3)
+    store = stores.medals_store(spark, str(tmp_path / "n"), sports)
     batches = list(stores.monthly_batches(read_table(spark, t, "site_pages")))
-    for _, b in batches[::2] + batches[1::2] + batches[-1:]:
-        store.apply(b)
+    for i, b in batches[::2] + batches[1::2] + batches[:1]:
+        store.apply(b, i)
     assert same_rows(rows_of_spark(stores.store_medals(store, spark)), want)
     rejects = rows_of_spark(stores.store_rejects(store))
     assert same_rows(rejects, rows_of_spark(pages.rejected_result_rows(spark, t)))

@@ -79,5 +79,5 @@ def test_restart_resumes_without_loss_or_doubling(spark, sf001, tmp_path):
     run()
     halves[1].write.parquet(str(src / "b"))
     run()
-    got = jobs._read_or_empty(spark, out, "nation string, gold bigint, silver bigint, bronze bigint, total bigint")
+    got = jobs._read_or_empty(spark, out, "nation string, gold bigint, silver bigint, bronze bigint, total bigint", ["nation"])
     same(got, feed_jobs.nation_medal_table(spark, sf001))
