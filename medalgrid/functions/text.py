@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
 _WS = r"[ \t\n\r]*"
 JSON_STRING_ARRAY = (
-    rf"^{_WS}\[{_WS}(?:{_JSON_STRING}{_WS}(?:,{_WS}{_JSON_STRING}{_WS})*)?\]{_WS}$"
+    rf"^{_WS}\[{_WS}(?:{_JSON_STRING}{_WS}(?:,{_WS}{_JSON_STRING}{_WS})*)?\]{_WS}\z"
 )
 
 TIE_SEPARATOR = "; "
@@ -19,7 +19,7 @@ TIE_SEPARATOR = "; "
 def parse_year(text: Column) -> Column:
     """Year text to int: spaces trimmed, digits only, anything else null."""
     t = F.trim(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike("^[0-9]+\\z"), t.try_cast("int"))
 
 
 def normalise_slot(text: Column) -> Column:

@@ -96,3 +96,53 @@ def test_coverage_totals(spark, request, which):
     assert tot["rejected"] == len(brute.rejects(t))
     hosts = {p["page_key"].split("/")[0] for p in brute.table(t, "site_pages")}
     assert {r["host"] for r in cov.collect()} == hosts
+
+
+def _medal_rows(t):
+    cols = ["page_key", "row_pos", "Year", "Sport", "Discipline", "GM", "SM", "BM", "GN", "SN", "BN"]
+    return [dict(zip(cols, r)) for r in brute.medals(t)]
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_event_key_collisions(spark, request, which):
+    t = request.getfixturevalue(which)
+    groups: dict = {}
+    for r in _medal_rows(t):
+        g = groups.setdefault((r["Year"], r["Sport"], r["Discipline"]), [set(), 0, set()])
+        g[0].add(r["page_key"])
+        g[1] += 1
+        g[2].add(tuple(r[c] for c in ["GM", "SM", "BM", "GN", "SN", "BN"]))
+    want = [(*k, len(p), n, len(v)) for k, (p, n, v) in groups.items() if len(p) >= 2]
+    check(pages.event_key_collisions(spark, t), want)
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_discipline_catalog(spark, request, which):
+    t = request.getfixturevalue(which)
+    groups: dict = {}
+    for r in _medal_rows(t):
+        g = groups.setdefault((r["Sport"], r["Discipline"]), [set(), set(), set()])
+        if r["Year"] is not None:
+            g[0].add(r["Year"])
+        g[1].add(r["page_key"])
+        g[2].add(r["page_key"].split("/")[0])
+    want = [(*k, len(y), min(y) if y else None, max(y) if y else None, len(p), len(h))
+            for k, (y, p, h) in groups.items()]
+    check(pages.discipline_catalog(spark, t), want)
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_common_podiums_from_pages(spark, request, which):
+    t = request.getfixturevalue(which)
+    counts: dict = {}
+    for r in _medal_rows(t):
+        k = (r["GN"], r["SN"], r["BN"])
+        counts[k] = counts.get(k, 0) + 1
+
+    def key(item):
+        (g, s, b), n = item
+        return (-n, *[(v is not None, (v or "").encode()) for v in (g, s, b)])
+
+    want = [(*k, n) for k, n in sorted(counts.items(), key=key)[:100]]
+    got = rows_of_spark(pages.common_podiums_from_pages(spark, t))
+    assert got == want
