@@ -55,7 +55,7 @@ def term_matches(
     null value as ``''``.  With a string term and no wildcard Spark rewrites the
     LIKE into a plain substring test that Parquet scans can push down.
     """
-    v = _col(value)
+    v = _col(value).cast("string")
     if missing_as_empty:
         v = F.coalesce(v, F.lit(""))
     if isinstance(term, Column):
