@@ -57,15 +57,23 @@ def parse_rows(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     )
 
 
+def with_sport_name(df: DataFrame, sports: DataFrame, code_col: str = "code") -> DataFrame:
+    """Add ``Sport``, the full name of each row's sport code (null when unknown).
+
+    The sport dimension is broadcast after a row-count check; a larger one is
+    joined by the optimizer's choice.
+    """
+    names = broadcast_if_small(sports.select(F.col("code").alias(code_col), F.col("name").alias("Sport")), 100_000)
+    return df.join(names, code_col, "left")
+
+
 def classify_rows(pages: DataFrame, sports: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Parsed candidate rows with the sport name and a reject reason.
 
     ``reason`` is null for accepted rows, else the first that applies of
     ``bad_key``, ``unknown_sport`` and ``missing_cells``.
     """
-    parsed = parse_rows(candidate_rows(pages, layout), layout)
-    names = broadcast_if_small(sports.select("code", F.col("name").alias("Sport")), 100_000)
-    joined = parsed.join(names, "code", "left")
+    joined = with_sport_name(parse_rows(candidate_rows(pages, layout), layout), sports)
     reason = (
         F.when(~F.col("key_ok"), "bad_key")
         .when(F.col("Sport").isNull(), "unknown_sport")

@@ -229,3 +229,18 @@ def test_any_order_properties(spark, rows, terms):
     assert set(exact) <= set(base)
     counts = ranking.common_podiums(df.repartition(3), ["Gold_Nation", "Silver_Nation", "Bronze_Nation"], k=None)
     assert sum(r["count"] for r in counts.collect()) == len(rows)
+
+
+def test_awards_round_trip_to_medals(site):
+    from medalgrid.operators import reshape
+
+    pages, sports = site
+    classified = extract.classify_rows(pages.filter("kind = 'discipline'"), sports)
+    pods = extract.podiums(classified)
+    awards = extract.awards_from_podiums(pods)
+    keys = ["page_key", "row_pos", "Year", "Sport", "Discipline"]
+    rebuilt = reshape.pivot_podium(reshape.collect_ties(awards, keys), keys)
+    want = extract.medals_from_podiums(pods).filter("Gold_Medalist IS NOT NULL OR Silver_Medalist IS NOT NULL")
+    assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, want.collect()))
+    both = reshape.combine_results(rebuilt, rebuilt)
+    assert both.count() == 2 * rebuilt.count()
