@@ -139,19 +139,32 @@ def page_changes(site_pages: DataFrame) -> DataFrame:
     """Successful refetches whose html differs from the previous successful fetch.
 
     Only a SHA-256 digest and the length of each page travel through the
-    shuffle and the window, not the html; equal digests and lengths stand for
-    equal text.
+    shuffles, not the html; equal digests and lengths stand for equal text.
+    A page fetched very often must not land in one task, so fetches are
+    ordered within (page, UTC day) first; the first fetch of each page-day is
+    then compared with the last fetch of the page's previous fetched day,
+    which a second, small window over one row per page-day finds.
     """
     ok = successful(site_pages).select(
         "page_key", "fetch_id", "fetched_at",
-        F.sha2(F.col("html"), 256).alias("_digest"), F.length("html").alias("_len"),
+        F.struct(F.sha2(F.col("html"), 256).alias("d"), F.length("html").alias("n")).alias("_c"),
+        F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)).alias("_day"),
     )
-    w = Window.partitionBy("page_key").orderBy("fetched_at", "fetch_id")
-    prev = ok.select(
+    in_day = Window.partitionBy("page_key", "_day").orderBy("fetched_at", "fetch_id")
+    rows = ok.select(
         "*",
-        F.lag("fetch_id").over(w).alias("previous_fetch_id"),
-        F.lag("_digest").over(w).alias("_pd"),
-        F.lag("_len").over(w).alias("_pl"),
+        F.lag("fetch_id").over(in_day).alias("_pid"),
+        F.lag("_c").over(in_day).alias("_pc"),
+    )
+    version = F.struct("fetched_at", "fetch_id")
+    days = ok.groupBy("page_key", "_day").agg(
+        F.max_by(F.struct("fetch_id", "_c"), version).alias("_last")
+    )
+    by_day = Window.partitionBy("page_key").orderBy("_day")
+    before = days.select("page_key", "_day", F.lag("_last").over(by_day).alias("_prev_day_last"))
+    joined = rows.join(before, ["page_key", "_day"])
+    prev_id = F.coalesce(F.col("_pid"), F.col("_prev_day_last.fetch_id"))
+    prev_c = F.coalesce(F.col("_pc"), F.col("_prev_day_last._c"))
+    return joined.filter(prev_id.isNotNull() & (F.col("_c") != prev_c)).select(
+        "page_key", "fetch_id", "fetched_at", prev_id.alias("previous_fetch_id")
     )
-    changed = F.col("previous_fetch_id").isNotNull() & ((F.col("_digest") != F.col("_pd")) | (F.col("_len") != F.col("_pl")))
-    return prev.filter(changed).select("page_key", "fetch_id", "fetched_at", "previous_fetch_id")
