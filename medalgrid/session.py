@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -20,10 +21,14 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach (for example an object-store prefix)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach (for example an object-store prefix)"
+            )
+        # A local session runs on one machine, so a scratch folder is shared by all its tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="medalgrid-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
