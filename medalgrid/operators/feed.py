@@ -280,3 +280,30 @@ def approx_distinct_medalists_by_nation(awards: DataFrame, rsd: float = 0.01) ->
         .groupBy("nation")
         .agg(F.approx_count_distinct("medalist", rsd).cast("bigint").alias("medalists"))
     )
+
+
+def podium_mismatches(feed_medals: DataFrame, line_medals: DataFrame) -> DataFrame:
+    """Editions whose podiums differ between two medal tables.
+
+    Both tables are reduced to their distinct (Year, Sport, Discipline,
+    podium) rows, tagged by side and counted once per key: one shuffle of
+    distinct podiums, whatever the table sizes.  One row per edition key
+    present on both sides whose podium sets differ.
+    """
+    key = ["Year", "Sport", "Discipline"]
+    podium = F.struct(*MEDALIST_COLUMNS, *NATION_COLUMNS).alias("podium")
+    a = feed_medals.select(*key, podium).distinct().withColumn("_feed", F.lit(True))
+    b = line_medals.select(*key, podium).distinct().withColumn("_lines", F.lit(True))
+    both = a.unionByName(b, allowMissingColumns=True).groupBy(*key, "podium").agg(
+        F.max(F.coalesce("_feed", F.lit(False))).alias("_f"),
+        F.max(F.coalesce("_lines", F.lit(False))).alias("_l"),
+    )
+    per_key = both.groupBy(*key).agg(
+        F.count(F.when(F.col("_f"), 1)).alias("feed_versions"),
+        F.count(F.when(F.col("_l"), 1)).alias("lines_versions"),
+        F.count(F.when(F.col("_f") & F.col("_l"), 1)).alias("shared_versions"),
+    )
+    return per_key.filter(
+        (F.col("feed_versions") > 0) & (F.col("lines_versions") > 0)
+        & ((F.col("shared_versions") < F.col("feed_versions")) | (F.col("shared_versions") < F.col("lines_versions")))
+    )

@@ -51,3 +51,54 @@ def approx_html_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     """Median and tail html sizes of the stored pages per page kind."""
     pages = latest_pages(load(spark, tables_dir, "site_pages")).select("kind", F.length("html").alias("length"))
     return sketches.size_quantiles(pages, "kind", "length")
+
+
+def nation_medal_table_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold, silver and bronze per nation counted from the crawled result pages.
+
+    Every winner of the newest stored page of each discipline is one medal,
+    so a tie gives each tied winner a medal, as in the feed's medal table.
+    """
+    from medalgrid.operators import feed
+
+    awards = extract.awards_from_podiums(extract.podiums(classified_rows(spark, tables_dir)))
+    return feed.nation_medal_table(awards)
+
+
+def feed_vs_lines_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Editions whose podium in the results feed differs from the exported result lines."""
+    from medalgrid.operators import feed
+
+    feed_medals = feed.awards_to_medals(load(spark, tables_dir, "award_rows"))
+    return feed.podium_mismatches(feed_medals, medals_from_lines(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------
+
+def _feed_vs_lines_sql() -> str:
+    from medalgrid.plans.feed import AWARDS_TO_MEDALS_SQL
+    from medalgrid.plans.results import LOAD_RESULTS_JSON_SQL
+
+    pod = ("struct_pack(a := Gold_Medalist, b := Silver_Medalist, c := Bronze_Medalist, "
+           "d := Gold_Nation, e := Silver_Nation, f := Bronze_Nation)")
+    return f"""
+WITH f AS (SELECT DISTINCT Year, Sport, Discipline, {pod} AS p FROM ({AWARDS_TO_MEDALS_SQL})),
+l AS (SELECT DISTINCT Year, Sport, Discipline, {pod} AS p FROM ({LOAD_RESULTS_JSON_SQL})),
+k AS (
+  SELECT Year, Sport, Discipline,
+    (SELECT count(*) FROM f WHERE f.Year IS NOT DISTINCT FROM x.Year AND f.Sport IS NOT DISTINCT FROM x.Sport
+       AND f.Discipline IS NOT DISTINCT FROM x.Discipline) AS feed_versions,
+    (SELECT count(*) FROM l WHERE l.Year IS NOT DISTINCT FROM x.Year AND l.Sport IS NOT DISTINCT FROM x.Sport
+       AND l.Discipline IS NOT DISTINCT FROM x.Discipline) AS lines_versions,
+    (SELECT count(*) FROM f JOIN l ON f.p IS NOT DISTINCT FROM l.p
+       AND f.Year IS NOT DISTINCT FROM l.Year AND f.Sport IS NOT DISTINCT FROM l.Sport
+       AND f.Discipline IS NOT DISTINCT FROM l.Discipline
+     WHERE f.Year IS NOT DISTINCT FROM x.Year AND f.Sport IS NOT DISTINCT FROM x.Sport
+       AND f.Discipline IS NOT DISTINCT FROM x.Discipline) AS shared_versions
+  FROM (SELECT DISTINCT Year, Sport, Discipline FROM f) x
+)
+SELECT * FROM k WHERE lines_versions > 0 AND (shared_versions < feed_versions OR shared_versions < lines_versions)
+"""
+
+
+FEED_VS_LINES_MISMATCHES_SQL = _feed_vs_lines_sql()

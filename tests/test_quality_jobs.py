@@ -82,3 +82,26 @@ def test_identities_group_spellings(spark, sf001):
         assert identity_key_text(r["medalist"]) == r["identity"]
     assert all(len(v) >= 2 for v in by_id.values())
     assert all(r["spellings"] == len(by_id[r["identity"]]) for r in rows)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_feed_vs_lines_matches_sql(spark, request, which):
+    from tests.oracle import assert_same
+
+    t = request.getfixturevalue(which)
+    assert_same(quality.feed_vs_lines_mismatches(spark, t), t, quality.FEED_VS_LINES_MISMATCHES_SQL)
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_page_medal_table(spark, request, which):
+    t = request.getfixturevalue(which)
+    want: dict = {}
+    for r in brute.classify(t):
+        if r["reason"]:
+            continue
+        for place, ws in enumerate(r["slots"], start=1):
+            for _, nation in ws:
+                if nation is not None:
+                    want.setdefault(nation, [0, 0, 0])[place - 1] += 1
+    got = {r["nation"]: [r["gold"], r["silver"], r["bronze"]] for r in quality.nation_medal_table_from_pages(spark, t).collect()}
+    assert got == want
