@@ -71,3 +71,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     shuffle join; adaptive execution may still broadcast it at run time.
     """
     return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def cluster_conf(input_bytes: int, executor_cores_total: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Suggested session settings for a job reading ``input_bytes``.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    before adaptive execution coalesces small ones, and never fewer than
+    twice the cores; skewed partitions are split by adaptive execution.
+    """
+    partitions = max(2 * executor_cores_total, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
