@@ -145,20 +145,6 @@ def first_results(
 
 # --- saved searches ------------------------------------------------------------
 
-SEARCH_KINDS = ("podium_nation", "podium_medalist", "any_order", "medalist")
-
-
-def saved_search_predicate(kind: Column, t1: Column, t2: Column, t3: Column) -> Column:
-    """Match rule of a stored search; a null term counts as blank."""
-    terms = [t1, t2, t3]
-    return (
-        F.when(kind == "podium_nation", podium_predicate(NATION_COLUMNS, terms))
-        .when(kind == "podium_medalist", podium_predicate(MEDALIST_COLUMNS, terms))
-        .when(kind == "any_order", any_order_predicate(NATION_COLUMNS, terms))
-        .when(kind == "medalist", any_slot_predicate(MEDALIST_COLUMNS, t1))
-    )
-
-
 # At most this many saved searches are evaluated in one scan of the medals table;
 # a longer list is split into passes of this size.
 SEARCHES_PER_PASS = 2_000
