@@ -8,6 +8,7 @@ Results are not capped here; :func:`first_results` makes a capped, ordered page.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -198,25 +199,37 @@ def _spread(df: DataFrame) -> DataFrame:
 def _matched_ids(medals: DataFrame, searches: list) -> DataFrame:
     """Rows with the ids of the given searches they match.
 
-    Every distinct (column, term) test is computed once, as a literal LIKE
-    (a plain substring test when the term has no wildcard), into its own
-    column; one SQL expression over those columns then lists the ids of the
-    matching searches.  Terms never enter SQL text.
+    Every distinct (column, term) test is computed once into its own column,
+    then one expression over those columns lists the ids of the matching
+    searches.  The statement is built in one call: the terms are bound as
+    named parameters, so they become literal values (each LIKE pattern
+    compiled once, wildcard-free terms turned into substring tests) and never
+    become SQL text.
     """
+    from medalgrid.functions.terms import like_pattern
+
+    spark = medals.sparkSession
     tests, plans = _search_tests(searches)
     names = [f"_m{i}" for i in range(len(tests))]
-    tested = _spread(medals.select(*MEDAL_COLUMNS)).select(
-        *MEDAL_COLUMNS, *[term_matches(c, term).alias(n) for (c, term), n in zip(tests, names)]
+    view = f"_medals_{uuid.uuid4().hex}"
+    _spread(medals.select(*MEDAL_COLUMNS)).createOrReplaceTempView(view)
+    cols = ", ".join(MEDAL_COLUMNS)
+    test_sql = ", ".join(
+        f"(CAST({c} AS STRING) LIKE :p{i}) AS {n}" for i, ((c, _), n) in enumerate(zip(tests, names))
     )
-    cases = [
+    cases = ", ".join(
         f"CASE WHEN {_search_condition_sql(kind, [names[i] for i in idx])} THEN CAST({int(sid)} AS BIGINT) END"
         for sid, kind, idx in plans
-    ]
-    if not cases:
-        ids = F.array().cast("array<bigint>")
-    else:
-        ids = F.expr("filter(array(" + ", ".join(cases) + "), x -> x IS NOT NULL)")
-    return tested.select(F.explode(ids).alias("search_id"), *MEDAL_COLUMNS)
+    ) or "CAST(NULL AS BIGINT)"
+    sql = (
+        f"SELECT explode(filter(array({cases}), x -> x IS NOT NULL)) AS search_id, {cols} "
+        f"FROM (SELECT {cols}{', ' + test_sql if test_sql else ''} FROM {view})"
+    )
+    args = {f"p{i}": like_pattern(term) for i, (_, term) in enumerate(tests)}
+    try:
+        return spark.sql(sql, args=args) if args else spark.sql(sql)
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def batch_saved_searches(medals: DataFrame, searches: DataFrame) -> DataFrame:

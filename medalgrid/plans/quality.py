@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalgrid.operators import extract, names, sketches
+from medalgrid.operators import extract, feed, names, sketches
 from medalgrid.operators.pages import latest_pages
 from medalgrid.plans.common import load, medals_from_lines
 from medalgrid.plans.pages import classified_rows
@@ -59,16 +59,12 @@ def nation_medal_table_from_pages(spark: SparkSession, tables_dir: str) -> DataF
     Every winner of the newest stored page of each discipline is one medal,
     so a tie gives each tied winner a medal, as in the feed's medal table.
     """
-    from medalgrid.operators import feed
-
     awards = extract.awards_from_podiums(extract.podiums(classified_rows(spark, tables_dir)))
     return feed.nation_medal_table(awards)
 
 
 def feed_vs_lines_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Editions whose podium in the results feed differs from the exported result lines."""
-    from medalgrid.operators import feed
-
     feed_medals = feed.awards_to_medals(load(spark, tables_dir, "award_rows"))
     return feed.podium_mismatches(feed_medals, medals_from_lines(spark, tables_dir))
 

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medalgrid.functions.terms import criterion
 from medalgrid.operators import quality, ranking, search
+from medalgrid.operators import sql as sql_ops
 from medalgrid.plans.common import load, medals_from_lines, written
 from medalgrid.schema import NATION_COLUMNS
+from medalgrid.session import new_run_dir
+from medalgrid.sources.csv import read_csv_records, write_results_csv
 
 
 def common_podiums_by_nation(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -74,9 +77,7 @@ def run_sql(
 
     The result is optionally sorted (ties broken on the other columns) and capped.
     """
-    from medalgrid.operators.sql import run_sql as run
-
-    return run(spark, medals_from_lines(spark, tables_dir), sql, args=args, order_by=order_by, limit=limit)
+    return sql_ops.run_sql(spark, medals_from_lines(spark, tables_dir), sql, args=args, order_by=order_by, limit=limit)
 
 
 def first_results(spark: SparkSession, tables_dir: str, order_by: str = "Year", limit: int | None = 1000) -> DataFrame:
@@ -114,6 +115,13 @@ def events_per_year_sport(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.events_per_year_sport(medals_from_lines(spark, tables_dir))
 
 
+def export_results_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the medals table as CSV and return the written data records as text lines."""
+    path = out_dir or new_run_dir(spark, "medals-csv")
+    write_results_csv(medals_from_lines(spark, tables_dir), path)
+    return read_csv_records(spark, path)
+
+
 # --- reference SQL (DuckDB dialect, tables registered as views by name) --------
 # Each constant states in plain SQL what the job of the same name returns; the
 # tests run both and compare the rows.
@@ -248,13 +256,3 @@ FROM medals GROUP BY Year, Sport, Discipline HAVING versions >= 2
 EVENTS_PER_YEAR_SPORT_SQL = _medals_cte() + """
 SELECT Year, Sport, count(*) AS events FROM medals GROUP BY Year, Sport
 """
-
-
-def export_results_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the medals table as CSV and return the written data records as text lines."""
-    from medalgrid.session import new_run_dir
-    from medalgrid.sources.csv import read_csv_records, write_results_csv
-
-    path = out_dir or new_run_dir(spark, "medals-csv")
-    write_results_csv(medals_from_lines(spark, tables_dir), path)
-    return read_csv_records(spark, path)
