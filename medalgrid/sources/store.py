@@ -5,8 +5,9 @@ readers keep, per key, the rows of the newest version.  Nothing is read and
 overwritten in the same job, so a batch costs one write of its own size.
 Rewriting the folder of a batch id makes a replayed batch a no-op, and
 versions decide what is current, so batches arriving late or out of order
-change only what the version rule says.  ``compact`` rewrites the current
-rows into one folder when the history has grown.
+change only what the version rule says.  ``compact`` writes the current
+rows as the first batch of a new store when the history has grown; the old
+folder is left for its owner to retire.
 """
 
 from __future__ import annotations
@@ -64,6 +65,14 @@ class KeyedTable:
             return None
         return newest_per_key(df, self.keys, [F.col(BATCH).desc()]).drop(BATCH)
 
+    def compact(self, new_path: str) -> "KeyedTable":
+        """A store at ``new_path`` holding only the current rows, as batch 0."""
+        out = KeyedTable(self.folders.spark, new_path, self.keys)
+        cur = self.current()
+        if cur is not None:
+            out.upsert(cur, 0)
+        return out
+
 
 def _version() -> Column:
     return F.struct("fetched_at", "fetch_id")
@@ -97,6 +106,14 @@ class PageStore:
             return None
         return latest_pages(df.drop(BATCH).withColumn("status", F.lit(200))).select(*self.COLUMNS)
 
+    def compact(self, new_root: str) -> "PageStore":
+        """A store under ``new_root`` holding only the current pages (raw log not copied)."""
+        out = PageStore(self.spark, new_root)
+        cur = self.pages()
+        if cur is not None:
+            out.store.write(cur, 0)
+        return out
+
 
 class PageDerivedStore:
     """Rows derived from the newest successful fetch of each page.
@@ -137,14 +154,24 @@ class PageDerivedStore:
         markers = versions.withColumn("_marker", F.lit(True))
         self.folders.write(derived.unionByName(markers, allowMissingColumns=True), batch_id)
 
-    def rows(self) -> DataFrame | None:
+    def _current(self) -> DataFrame | None:
+        """Current rows and markers, with their versions."""
         df = self.folders.read()
         if df is None:
             return None
         current = df.filter(F.col("_marker")).groupBy("page_key").agg(F.max(_version()).alias("_cur"))
-        return (
-            df.filter(~F.col("_marker"))
-            .join(current, "page_key")
-            .filter(_version() == F.col("_cur"))
-            .drop("_cur", "_marker", BATCH, "fetched_at", "fetch_id")
-        )
+        return df.join(current, "page_key").filter(_version() == F.col("_cur")).drop("_cur", BATCH)
+
+    def rows(self) -> DataFrame | None:
+        cur = self._current()
+        if cur is None:
+            return None
+        return cur.filter(~F.col("_marker")).drop("_marker", "fetched_at", "fetch_id")
+
+    def compact(self, new_path: str) -> "PageDerivedStore":
+        """A store at ``new_path`` holding only the current rows and markers, as batch 0."""
+        out = PageDerivedStore(self.spark, new_path, self.derive, self.kinds)
+        cur = self._current()
+        if cur is not None:
+            out.folders.write(cur, 0)
+        return out

@@ -99,3 +99,21 @@ def test_medals_upsert_equals_full_build(spark, request, which, tmp_path):
     assert same_rows(rows_of_spark(stores.store_medals(store, spark)), want)
     rejects = rows_of_spark(stores.store_rejects(store))
     assert same_rows(rejects, rows_of_spark(pages.rejected_result_rows(spark, t)))
+
+
+def test_compaction_keeps_current_state(spark, sf001, tmp_path):
+    sports = read_table(spark, sf001, "sport_codes")
+    fetches = read_table(spark, sf001, "site_pages")
+    store = stores.medals_store(spark, str(tmp_path / "m"), sports)
+    pstore = PageStore(spark, str(tmp_path / "p"))
+    for i, b in stores.monthly_batches(fetches):
+        store.apply(b, i)
+        pstore.apply(b, i)
+    small = store.compact(str(tmp_path / "m2"))
+    assert same_rows(rows_of_spark(small.rows()), rows_of_spark(store.rows()))
+    psmall = pstore.compact(str(tmp_path / "p2"))
+    assert same_rows(rows_of_spark(psmall.pages()), rows_of_spark(pstore.pages()))
+    # the compacted store keeps taking batches: replaying everything changes nothing
+    for i, b in stores.monthly_batches(fetches):
+        small.apply(b, i + 100)
+    assert same_rows(rows_of_spark(small.rows()), rows_of_spark(store.rows()))
