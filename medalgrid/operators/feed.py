@@ -73,7 +73,7 @@ def nation_podium_pairs(awards: DataFrame) -> DataFrame:
         .distinct()
     )
     a = en.select("event_id", F.col("nation").alias("nation_a"))
-    b = en.select("event_id", F.col("nation").alias("nation_b"))
+    b = en.select("event_id", F.col("nation").alias("nation_b")).hint("shuffle_hash")
     return (
         a.join(b, "event_id")
         .filter(F.col("nation_a") < F.col("nation_b"))
@@ -219,10 +219,12 @@ def late_arrivals(awards: DataFrame, hours: float = 24.0) -> DataFrame:
     """Distinct feed rows that arrived more than ``hours`` after their event's first row.
 
     The first arrival per event is a partial aggregate joined back on
-    event_id; adaptive execution splits a hot event across tasks.
+    event_id.  That table grows with the number of events, so it is joined
+    by shuffle, never broadcast; adaptive execution splits a hot event of
+    the large side across tasks.
     """
     d = awards.dropDuplicates()
-    first = d.groupBy("event_id").agg(F.min("received_at").alias("_first"))
+    first = d.groupBy("event_id").agg(F.min("received_at").alias("_first")).hint("shuffle_hash")
     delay_us = F.unix_micros("received_at") - F.unix_micros("_first")
     return (
         d.join(first, "event_id")
