@@ -41,11 +41,17 @@ def identity_key_text(s: str | None) -> str | None:
     return " ".join(words)
 
 
-@F.pandas_udf(T.StringType())
-def canonical_nation(s: pd.Series) -> pd.Series:
+def _canonical_nation(s: pd.Series) -> pd.Series:
     return s.map(canonical_nation_text)
 
 
-@F.pandas_udf(T.StringType())
-def identity_key(s: pd.Series) -> pd.Series:
+def _identity_key(s: pd.Series) -> pd.Series:
     return s.map(identity_key_text)
+
+
+# Marked nondeterministic so the optimizer keeps them where they are written:
+# after the aggregation to distinct spellings.  A deterministic UDF lets a
+# filter on its result be pushed below that aggregation, running Python once
+# per row instead of once per spelling.
+canonical_nation = F.pandas_udf(_canonical_nation, T.StringType()).asNondeterministic()
+identity_key = F.pandas_udf(_identity_key, T.StringType()).asNondeterministic()

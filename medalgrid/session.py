@@ -79,12 +79,18 @@ def cluster_conf(input_bytes: int, executor_cores_total: int, target_partition_b
     Shuffle partitions are sized so each holds about ``target_partition_bytes``
     before adaptive execution coalesces small ones, and never fewer than
     twice the cores; skewed partitions are split by adaptive execution.
+    Joins are never broadcast on the planner's estimates (compressed file
+    sizes understate rows); adaptive execution may still broadcast a side
+    whose measured size at run time is under 64 MB, and jobs broadcast
+    dimension tables only after counting them.
     """
     partitions = max(2 * executor_cores_total, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(256 << 20),
