@@ -136,12 +136,29 @@ def first_results(
     ordered = df.orderBy(*keys)
     if limit is not None:
         ordered = ordered.limit(limit)
-    spark = df.sparkSession
-    indexed = ordered.rdd.zipWithIndex().map(lambda r: (r[1] + 1,) + tuple(r[0]))
-    schema = "`" + rank_col + "` int, " + ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
+    return number_sorted(ordered, rank_col).select(F.col(rank_col).cast("int"), *columns)
+
+
+def number_sorted(ordered: DataFrame, rank_col: str = "rank") -> DataFrame:
+    """Number the rows of a sorted DataFrame 1, 2, ... without one-task windows.
+
+    The sorted rows are checkpointed so their partition layout is fixed;
+    each partition's row count (one small row per partition) gives its
+    offset, and rows are numbered inside their partition from that offset.
+    """
+    from medalgrid.session import cut_lineage
+
+    fixed = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()))
+    local = fixed.withColumn("_mid", F.monotonically_increasing_id())
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    offsets = sizes.select(
+        "_pid", "_first",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+    )
+    numbered = local.join(F.broadcast(offsets), "_pid").withColumn(
+        rank_col, F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_mid") - F.col("_first")) + 1
     )
-    return spark.createDataFrame(indexed, schema)
+    return numbered.drop("_pid", "_mid", "_first", "_before")
 
 
 # --- saved searches ------------------------------------------------------------

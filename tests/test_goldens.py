@@ -244,3 +244,14 @@ def test_awards_round_trip_to_medals(site):
     assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, want.collect()))
     both = reshape.combine_results(rebuilt, rebuilt)
     assert both.count() == 2 * rebuilt.count()
+
+
+def test_unbounded_page_numbering(spark, sf001):
+    from medalgrid.plans.common import medals_from_lines
+
+    medals = medals_from_lines(spark, sf001).repartition(7)
+    page = search.first_results(medals, order_by="Discipline", limit=None).collect()
+    assert sorted(r["rank"] for r in page) == list(range(1, len(page) + 1))
+    small = search.first_results(medals, order_by="Discipline", limit=len(page)).collect()
+    key = lambda r: r["rank"]
+    assert [tuple(r) for r in sorted(page, key=key)] == [tuple(r) for r in sorted(small, key=key)]
