@@ -115,7 +115,7 @@ def sort_results(df: DataFrame, order_by: str | Column) -> DataFrame:
 
 # Above this many rows a page is numbered with per-partition offsets instead of
 # one window over the capped rows.
-_WINDOW_RANK_MAX = 1_000_000
+_WINDOW_RANK_MAX = 100_000
 
 
 def first_results(

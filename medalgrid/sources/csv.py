@@ -27,7 +27,7 @@ CSV_OPTIONS = {
 CSV_RECORD = r'((?:[^"\r\n]++|"(?:[^"]++|"")*+")*+)\r\n'
 
 
-def write_results_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
+def write_results_csv(df: DataFrame, path: str, max_records_per_file: int = 200_000) -> None:
     """Write the nine medal columns as a folder of CSV part files."""
     (
         df.select(*MEDAL_COLUMNS).write.mode("overwrite")
