@@ -93,13 +93,15 @@ def pending_fetches(links: DataFrame, stored: DataFrame) -> DataFrame:
     return targets.join(stored, "page_key", "left_anti")
 
 
-def reachability(site_pages: DataFrame, layout: Layout = DEFAULT_LAYOUT, max_depth: int = 64) -> DataFrame:
+def reachability(site_pages: DataFrame, layout: Layout = DEFAULT_LAYOUT, max_depth: int | None = None) -> DataFrame:
     """Depth of every stored page reachable from the stored seed pages.
 
     A level-synchronous breadth-first search: each level joins the frontier
     with the link table, keeps stored pages not seen before and is
     checkpointed to the shared folder, so lineage stays short and a lost
-    executor only repeats one level.
+    executor only repeats one level.  Every level adds pages not seen
+    before, so the search ends after at most as many levels as there are
+    stored pages; ``max_depth`` optionally stops it earlier.
     """
     stored = latest_pages(site_pages).select("page_key", "kind")
     seeds = stored.filter(F.col("kind") == "seed")
@@ -113,9 +115,13 @@ def reachability(site_pages: DataFrame, layout: Layout = DEFAULT_LAYOUT, max_dep
     stored = cut_lineage(stored)
     frontier = cut_lineage(seeds.select("page_key", F.lit(0).alias("depth")))
     levels = [frontier]
-    seen = frontier.select("page_key")
-    for depth in range(1, max_depth + 1):
-        nxt = (
+    depth = 0
+    while max_depth is None or depth < max_depth:
+        depth += 1
+        seen = levels[0].select("page_key")
+        for lv in levels[1:]:
+            seen = seen.unionByName(lv.select("page_key"))
+        nxt = cut_lineage(
             frontier.join(edges, frontier["page_key"] == edges["source_key"])
             .select(F.col("target").alias("page_key"))
             .distinct()
@@ -123,11 +129,9 @@ def reachability(site_pages: DataFrame, layout: Layout = DEFAULT_LAYOUT, max_dep
             .join(seen, "page_key", "left_anti")
             .select("page_key", F.lit(depth).alias("depth"))
         )
-        nxt = cut_lineage(nxt)
         if nxt.isEmpty():
             break
         levels.append(nxt)
-        seen = cut_lineage(seen.unionByName(nxt.select("page_key")))
         frontier = nxt
     out = levels[0]
     for lv in levels[1:]:
