@@ -163,24 +163,28 @@ def _dirs(spark: SparkSession, name: str, out_dir: str | None, checkpoint_dir: s
 
 
 def run_result_lines_to_medals(spark: SparkSession, tables_dir: str, out_dir=None, checkpoint_dir=None) -> DataFrame:
+    """Stream the result lines into the normalised medals table, exactly once; return it."""
     out, ck = _dirs(spark, "stream-lines", out_dir, checkpoint_dir)
     _drain(start_result_lines_to_medals(stream_table(spark, tables_dir, "result_lines"), out, ck, True))
     return spark.read.parquet(out).select(*MEDAL_COLUMNS)
 
 
 def run_dedupe_award_rows(spark: SparkSession, tables_dir: str, out_dir=None, checkpoint_dir=None) -> DataFrame:
+    """Stream the feed on with re-delivered identical rows removed; return the deduplicated feed."""
     out, ck = _dirs(spark, "stream-dedupe", out_dir, checkpoint_dir)
     _drain(start_dedupe_award_rows(stream_table(spark, tables_dir, "award_rows"), out, ck, True))
     return spark.read.schema(AWARD_ROWS).parquet(out)
 
 
 def run_nation_medal_counts(spark: SparkSession, tables_dir: str, out_dir=None, checkpoint_dir=None) -> DataFrame:
+    """Running gold, silver and bronze counts per nation over the streamed feed; return the final counts."""
     out, ck = _dirs(spark, "stream-nations", out_dir, checkpoint_dir)
     _drain(start_nation_medal_counts(stream_table(spark, tables_dir, "award_rows"), out, ck, True))
     return _read_or_empty(spark, out, "nation string, gold bigint, silver bigint, bronze bigint, total bigint", ["nation"])
 
 
 def run_fetch_stats(spark: SparkSession, tables_dir: str, out_dir=None, checkpoint_dir=None) -> DataFrame:
+    """Per host and day request statistics kept current from the streamed request log."""
     out, ck = _dirs(spark, "stream-fetch-stats", out_dir, checkpoint_dir)
     _drain(start_fetch_stats(stream_table(spark, tables_dir, "fetch_log"), out, ck, True))
     return _read_or_empty(
@@ -192,6 +196,7 @@ def run_fetch_stats(spark: SparkSession, tables_dir: str, out_dir=None, checkpoi
 
 
 def run_award_rows_to_medals(spark: SparkSession, tables_dir: str, out_dir=None, checkpoint_dir=None) -> DataFrame:
+    """Per-event medal rows kept current while the feed streams in, late rows included."""
     out, ck = _dirs(spark, "stream-event-medals", out_dir, checkpoint_dir)
     _drain(start_award_rows_to_medals(stream_table(spark, tables_dir, "award_rows"), out, ck, True))
     return _read_or_empty(
@@ -202,6 +207,7 @@ def run_award_rows_to_medals(spark: SparkSession, tables_dir: str, out_dir=None,
 
 
 def run_pages_to_medals(spark: SparkSession, tables_dir: str, out_dir=None, checkpoint_dir=None) -> DataFrame:
+    """Page-derived medals kept current while fetched pages stream in; return the medal rows."""
     out, ck = _dirs(spark, "stream-page-medals", out_dir, checkpoint_dir)
     sports = read_table(spark, tables_dir, "sport_codes")
     _drain(start_pages_to_medals(stream_table(spark, tables_dir, "site_pages"), sports, out, ck, True))
@@ -209,6 +215,7 @@ def run_pages_to_medals(spark: SparkSession, tables_dir: str, out_dir=None, chec
 
 
 def run_pending_fetches(spark: SparkSession, tables_dir: str, out_dir=None, checkpoint_dir=None) -> DataFrame:
+    """Crawl frontier kept current while fetched pages stream in; return the pending pages."""
     out, ck = _dirs(spark, "stream-frontier", out_dir, checkpoint_dir)
     _drain(start_pending_fetches(stream_table(spark, tables_dir, "site_pages"), out, ck, True))
     return Frontier(spark, out).pending()
