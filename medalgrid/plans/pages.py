@@ -22,15 +22,18 @@ def page_medals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nine-column medal rows of the stored result pages (not written)."""
     return extract.medals_from_podiums(extract.podiums(classified_rows(spark, tables_dir)))
 
-def build_medals_from_pages(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, rejects_dir: str | None = None
+def write_medals_from_pages(
+    pages: DataFrame, sports: DataFrame, out_dir: str | None = None, rejects_dir: str | None = None
 ) -> DataFrame:
-    """Whole extraction: stored pages in, medals table and quarantine written.
+    """Extract and write the medals table and its quarantine from stored pages.
 
-    The rows are classified once and kept while both tables are written: the
+    ``pages`` holds one page per key, such as the rows of a page store; the
+    rows are classified once and kept while both tables are written: the
     accepted rows become the medals table, the others the quarantine.
     """
-    classified = classified_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = pages.sparkSession
+    classified = extract.classify_rows(pages.filter(F.col("kind") == "discipline"), sports)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         medals = extract.medals_from_podiums(extract.podiums(classified))
         rejects_dir = rejects_dir or new_run_dir(spark, "rejected-rows")
@@ -39,6 +42,15 @@ def build_medals_from_pages(
     finally:
         classified.unpersist()
 
+
+def build_medals_from_pages(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, rejects_dir: str | None = None
+) -> DataFrame:
+    """Whole extraction: newest stored page per key in, medals table and quarantine written."""
+    pages = latest_pages(load(spark, tables_dir, "site_pages"), ["discipline"])
+    return write_medals_from_pages(pages, load(spark, tables_dir, "sport_codes"), out_dir, rejects_dir)
+
+
 def rejected_result_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine of left-out candidate rows with their reason, written."""
     return written(extract.rejected_rows(classified_rows(spark, tables_dir)), "rejected-rows", out_dir)

@@ -117,3 +117,11 @@ def test_compaction_keeps_current_state(spark, sf001, tmp_path):
     for i, b in stores.monthly_batches(fetches):
         small.apply(b, i + 100)
     assert same_rows(rows_of_spark(small.rows()), rows_of_spark(store.rows()))
+
+
+def test_medals_from_page_store(spark, sf001, tmp_path):
+    store = PageStore(spark, str(tmp_path / "s"))
+    for i, b in stores.monthly_batches(read_table(spark, sf001, "site_pages")):
+        store.apply(b, i)
+    got = pages.write_medals_from_pages(store.pages(), read_table(spark, sf001, "sport_codes"), str(tmp_path / "m"))
+    assert same_rows(rows_of_spark(got), rows_of_spark(pages.page_medals(spark, sf001)))
