@@ -26,9 +26,28 @@ def normalise_results(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_results_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON lines with the declared all-text schema and normalise them."""
-    return normalise_results(spark.read.schema(RESULT_LINES).json(path))
+def read_results_json(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Read JSON lines and normalise them into the medals table.
+
+    By default the all-text schema is declared, so no inference pass runs
+    and a quoted year is never silently nulled.  ``infer=True`` lets Spark
+    infer the types first (one extra pass over the input); list-valued
+    fields are then turned back into JSON text and everything else into
+    text, so the same normalisation applies.
+    """
+    if not infer:
+        return normalise_results(spark.read.schema(RESULT_LINES).json(path))
+    raw = spark.read.json(path)
+    types = dict(raw.dtypes)
+
+    def as_text(c: str) -> F.Column:
+        if c not in types:
+            return F.lit(None).cast("string").alias(c)
+        if types[c].startswith(("array", "struct", "map")):
+            return F.to_json(F.col(c)).alias(c)
+        return F.col(c).cast("string").alias(c)
+
+    return normalise_results(raw.select(*[as_text(c) for c in MEDAL_COLUMNS]))
 
 
 def write_medals(df: DataFrame, path: str, fmt: str = "parquet") -> None:

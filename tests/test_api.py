@@ -39,3 +39,18 @@ def test_cluster_conf_sizes_partitions():
     conf = cluster_conf(100 * 2**40, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert int(cluster_conf(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_json_inference_mode(spark, tmp_path):
+    # Made-up lines: a tie written as a real JSON array, a numeric year, a missing field.
+    lines = [
+        '{"Year": 2012, "Sport": "Swimming", "Discipline": "d", "Gold_Medalist": "A", '
+        '"Silver_Medalist": ["B", "C"], "Gold_Nation": "X", "Silver_Nation": ["Y", "Z"]}',
+        '{"Year": " 1996 ", "Sport": "Athletics", "Discipline": "e", "Gold_Medalist": "", '
+        '"Silver_Medalist": "[\\"D\\"]", "Gold_Nation": null, "Silver_Nation": "W"}',
+    ]
+    (tmp_path / "in.jsonl").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    got = {r["Discipline"]: r for r in read_results_json(spark, str(tmp_path / "in.jsonl"), infer=True).collect()}
+    assert got["d"]["Year"] == 2012 and got["d"]["Silver_Medalist"] == "B; C" and got["d"]["Silver_Nation"] == "Y; Z"
+    assert got["d"]["Bronze_Medalist"] is None
+    assert got["e"]["Year"] == 1996 and got["e"]["Gold_Medalist"] is None and got["e"]["Silver_Medalist"] == "D"
