@@ -260,15 +260,17 @@ def batch_saved_searches(medals: DataFrame, searches: DataFrame) -> DataFrame:
     """
     cols = ["search_id"] + MEDAL_COLUMNS
     ordered = searches.select("search_id", "kind", "term1", "term2", "term3").orderBy("search_id")
-    total = ordered.count()
     out = None
-    for start in range(0, total, SEARCHES_PER_PASS):
-        page = (
-            ordered.offset(start).limit(SEARCHES_PER_PASS).collect()
-            if total > SEARCHES_PER_PASS else ordered.collect()
-        )
-        part = _matched_ids(medals, [tuple(r) for r in page]).select(*cols)
+    start = 0
+    while True:
+        page = [tuple(r) for r in ordered.offset(start).limit(SEARCHES_PER_PASS + 1).collect()]
+        if not page:
+            break
+        part = _matched_ids(medals, page[:SEARCHES_PER_PASS]).select(*cols)
         out = part if out is None else out.unionByName(part)
+        if len(page) <= SEARCHES_PER_PASS:
+            break
+        start += SEARCHES_PER_PASS
     if out is None:
         schema = medals.select(F.lit(0).cast("bigint").alias("search_id"), *MEDAL_COLUMNS).schema
         return medals.sparkSession.createDataFrame([], schema)
