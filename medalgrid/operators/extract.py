@@ -57,23 +57,34 @@ def parse_rows(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     )
 
 
-def with_sport_name(df: DataFrame, sports: DataFrame, code_col: str = "code") -> DataFrame:
+SPORTS_BROADCAST_MAX = 100_000
+
+
+def with_sport_name(df: DataFrame, sports: DataFrame, code_col: str = "code", broadcast: bool | None = None) -> DataFrame:
     """Add ``Sport``, the full name of each row's sport code (null when unknown).
 
-    The sport dimension is broadcast after a row-count check; a larger one is
-    joined by the optimizer's choice.
+    The sport dimension is broadcast when it has at most
+    ``SPORTS_BROADCAST_MAX`` rows, checked by counting unless the caller
+    already knows (``broadcast``); a larger one is joined by the optimizer's
+    choice.
     """
-    names = broadcast_if_small(sports.select(F.col("code").alias(code_col), F.col("name").alias("Sport")), 100_000)
+    names = sports.select(F.col("code").alias(code_col), F.col("name").alias("Sport"))
+    if broadcast is None:
+        names = broadcast_if_small(names, SPORTS_BROADCAST_MAX)
+    elif broadcast:
+        names = F.broadcast(names)
     return df.join(names, code_col, "left")
 
 
-def classify_rows(pages: DataFrame, sports: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def classify_rows(
+    pages: DataFrame, sports: DataFrame, layout: Layout = DEFAULT_LAYOUT, broadcast_sports: bool | None = None
+) -> DataFrame:
     """Parsed candidate rows with the sport name and a reject reason.
 
     ``reason`` is null for accepted rows, else the first that applies of
     ``bad_key``, ``unknown_sport`` and ``missing_cells``.
     """
-    joined = with_sport_name(parse_rows(candidate_rows(pages, layout), layout), sports)
+    joined = with_sport_name(parse_rows(candidate_rows(pages, layout), layout), sports, broadcast=broadcast_sports)
     reason = (
         F.when(~F.col("key_ok"), "bad_key")
         .when(F.col("Sport").isNull(), "unknown_sport")

@@ -11,7 +11,7 @@ from medalgrid.functions.markup import join_slot
 from medalgrid.operators import extract
 from medalgrid.plans.common import load
 from medalgrid.schema import MEDALIST_COLUMNS, NATION_COLUMNS, PAGE_MEDALS_COLUMNS, PAGE_MEDALS_DDL
-from medalgrid.session import new_run_dir
+from medalgrid.session import fits, new_run_dir
 from medalgrid.sources.store import PageDerivedStore, PageStore
 
 
@@ -27,10 +27,14 @@ def monthly_batches(fetches: DataFrame) -> Iterator[tuple[int, DataFrame]]:
 
 
 def medal_rows(sports: DataFrame):
-    """Derivation used by the medals store: accepted rows and rejects of the given pages."""
+    """Derivation used by the medals store: accepted rows and rejects of the given pages.
+
+    The size check of the sport dimension runs once here, not once per batch.
+    """
+    small = fits(sports, extract.SPORTS_BROADCAST_MAX)
 
     def derive(pages: DataFrame) -> DataFrame:
-        c = extract.classify_rows(pages, sports)
+        c = extract.classify_rows(pages, sports, broadcast_sports=small)
         return c.select(
             "page_key", "row_pos", "Year", "Sport", "Discipline",
             *[join_slot(F.col(s), "medalist").alias(m) for s, m in zip(extract.SLOTS, MEDALIST_COLUMNS)],
