@@ -139,36 +139,37 @@ def reachability(site_pages: DataFrame, layout: Layout = DEFAULT_LAYOUT, max_dep
     return out.join(stored, "page_key").select("page_key", F.col("depth").cast("int"), "kind")
 
 
-def page_changes(site_pages: DataFrame) -> DataFrame:
+def page_changes(site_pages: DataFrame, bucket_hours: int = 1) -> DataFrame:
     """Successful refetches whose html differs from the previous successful fetch.
 
     Only a SHA-256 digest and the length of each page travel through the
     shuffles, not the html; equal digests and lengths stand for equal text.
     A page fetched very often must not land in one task, so fetches are
-    ordered within (page, UTC day) first; the first fetch of each page-day is
-    then compared with the last fetch of the page's previous fetched day,
-    which a second, small window over one row per page-day finds.
+    ordered within (page, time bucket of ``bucket_hours``) first; the first
+    fetch of each bucket is then compared with the last fetch of the page's
+    previous non-empty bucket, which a second, small window over one row per
+    page and bucket finds.
     """
     ok = successful(site_pages).select(
         "page_key", "fetch_id", "fetched_at",
         F.struct(F.sha2(F.col("html"), 256).alias("d"), F.length("html").alias("n")).alias("_c"),
-        F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)).alias("_day"),
+        F.floor(F.unix_micros("fetched_at") / F.lit(bucket_hours * 3_600_000_000)).alias("_bucket"),
     )
-    in_day = Window.partitionBy("page_key", "_day").orderBy("fetched_at", "fetch_id")
+    in_bucket = Window.partitionBy("page_key", "_bucket").orderBy("fetched_at", "fetch_id")
     rows = ok.select(
         "*",
-        F.lag("fetch_id").over(in_day).alias("_pid"),
-        F.lag("_c").over(in_day).alias("_pc"),
+        F.lag("fetch_id").over(in_bucket).alias("_pid"),
+        F.lag("_c").over(in_bucket).alias("_pc"),
     )
     version = F.struct("fetched_at", "fetch_id")
-    days = ok.groupBy("page_key", "_day").agg(
+    buckets = ok.groupBy("page_key", "_bucket").agg(
         F.max_by(F.struct("fetch_id", "_c"), version).alias("_last")
     )
-    by_day = Window.partitionBy("page_key").orderBy("_day")
-    before = days.select("page_key", "_day", F.lag("_last").over(by_day).alias("_prev_day_last"))
-    joined = rows.join(before, ["page_key", "_day"])
-    prev_id = F.coalesce(F.col("_pid"), F.col("_prev_day_last.fetch_id"))
-    prev_c = F.coalesce(F.col("_pc"), F.col("_prev_day_last._c"))
+    by_bucket = Window.partitionBy("page_key").orderBy("_bucket")
+    before = buckets.select("page_key", "_bucket", F.lag("_last").over(by_bucket).alias("_prev_last"))
+    joined = rows.join(before, ["page_key", "_bucket"])
+    prev_id = F.coalesce(F.col("_pid"), F.col("_prev_last.fetch_id"))
+    prev_c = F.coalesce(F.col("_pc"), F.col("_prev_last._c"))
     return joined.filter(prev_id.isNotNull() & (F.col("_c") != prev_c)).select(
         "page_key", "fetch_id", "fetched_at", prev_id.alias("previous_fetch_id")
     )

@@ -146,3 +146,27 @@ def test_common_podiums_from_pages(spark, request, which):
     want = [(*k, n) for k, n in sorted(counts.items(), key=key)[:100]]
     got = rows_of_spark(pages.common_podiums_from_pages(spark, t))
     assert got == want
+
+
+def test_change_history_of_a_page_fetched_often(spark):
+    # Made-up fetches of one page: many per hour over several days, content flipping at times.
+    import datetime as dt
+    from medalgrid.operators.crawl import page_changes
+
+    start = dt.datetime(2026, 3, 1)
+    rows, prev, want = [], None, []
+    for i in range(400):
+        html = "A" if (i // 7) % 3 else "B"
+        ts = start + dt.timedelta(minutes=17 * i)
+        status = 500 if i % 11 == 5 else 200
+        rows.append((i, "h/p", None, "discipline", ts, status, html))
+        if status != 200:
+            continue
+        if prev is not None and prev[1] != html:
+            want.append(("h/p", i, ts, prev[0]))
+        prev = (i, html)
+    df = spark.createDataFrame(rows, "fetch_id bigint, page_key string, url string, kind string, "
+                                     "fetched_at timestamp, status int, html string")
+    for hours in (1, 24):
+        got = sorted(tuple(r) for r in page_changes(df, hours).collect())
+        assert got == sorted(want)
