@@ -7,8 +7,8 @@ Results are not capped here; :func:`first_results` makes a capped, ordered page.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 import uuid
+from collections.abc import Sequence
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,7 +79,8 @@ def any_slot_predicate(columns: Sequence[str], term: str | Column, **flags) -> C
 def podium_by_nation(df: DataFrame, gold: str, silver: str, bronze: str, **flags) -> DataFrame:
     """Editions whose gold, silver and bronze nations match the terms in order.
 
-    Returns the medalist columns, like the original template.
+    The nations are the question and the winners the answer, so the medalist
+    columns are returned.
     """
     return search(df, podium_predicate(NATION_COLUMNS, [gold, silver, bronze], **flags), MEDALIST_VIEW)
 
@@ -123,9 +124,10 @@ def first_results(
 ) -> DataFrame:
     """The first ``limit`` rows in a deterministic order, numbered from 1.
 
-    A bounded limit runs as a distributed top-k (each task keeps its best
-    ``limit`` rows) and numbers the few survivors; an unbounded page is range
-    sorted and numbered with per-partition offsets, never in one task.
+    A small limit runs as a distributed top-k (each task keeps its best
+    ``limit`` rows) and numbers the few survivors; a larger or no limit range
+    sorts everything, numbers rows with per-partition offsets and keeps the
+    first ``limit``, so no single task holds the page.
     """
     columns = df.columns
     keys = sort_keys(order_by, columns)
@@ -133,10 +135,10 @@ def first_results(
         top = df.orderBy(*keys).limit(limit)
         ranked = top.withColumn(rank_col, F.row_number().over(Window.orderBy(*keys)))
         return ranked.select(F.col(rank_col).cast("int"), *columns)
-    ordered = df.orderBy(*keys)
+    numbered = number_sorted(df.orderBy(*keys), rank_col)
     if limit is not None:
-        ordered = ordered.limit(limit)
-    return number_sorted(ordered, rank_col).select(F.col(rank_col).cast("int"), *columns)
+        numbered = numbered.filter(F.col(rank_col) <= limit)
+    return numbered.select(F.col(rank_col).cast("int"), *columns)
 
 
 def number_sorted(ordered: DataFrame, rank_col: str = "rank") -> DataFrame:

@@ -255,3 +255,19 @@ def test_unbounded_page_numbering(spark, sf001):
     small = search.first_results(medals, order_by="Discipline", limit=len(page)).collect()
     key = lambda r: r["rank"]
     assert [tuple(r) for r in sorted(page, key=key)] == [tuple(r) for r in sorted(small, key=key)]
+
+
+def test_large_limit_is_numbered_across_tasks(spark, sf001):
+    import medalgrid.operators.search as search_ops
+    from medalgrid.plans.common import medals_from_lines
+
+    medals = medals_from_lines(spark, sf001)
+    small = search_ops.first_results(medals, "Sport", 50).collect()
+    bound = search_ops._WINDOW_RANK_MAX
+    try:
+        search_ops._WINDOW_RANK_MAX = 10
+        big = search_ops.first_results(medals, "Sport", 50).collect()
+    finally:
+        search_ops._WINDOW_RANK_MAX = bound
+    key = lambda r: r["rank"]
+    assert [tuple(r) for r in sorted(big, key=key)] == [tuple(r) for r in sorted(small, key=key)]
