@@ -1,8 +1,8 @@
 """The medals table as CSV in the original exporter's dialect, and back.
 
 Dialect: comma separated, a field quoted only when it holds a comma, quote
-or line break, inner quotes doubled, null as an empty field, records ending
-in CR LF, UTF-8, nothing trimmed, a header in every part file.
+or line break, inner quotes doubled, null and '' as an empty field, records
+ending in CR LF, UTF-8, nothing trimmed, a header in every part file.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",

@@ -53,7 +53,7 @@ def test_csv_keeps_quotes_and_spaces(spark, tmp_path):
     text = "".join(open(os.path.join(tmp_path / "c", f), encoding="utf-8", newline="").read()
                    for f in sorted(os.listdir(tmp_path / "c")) if f.startswith("part-"))
     assert text.startswith("Year,Sport,Discipline,Gold_Medalist")
-    assert '2000," Sp, ort ","say ""hi""",,"",é,a; b,,x\r\n' in text
+    assert csv_line(rows[0]) + "\r\n" in text
 
 
 @pytest.mark.parametrize("which", WHICH)
