@@ -1,4 +1,4 @@
-"""The medals table as CSV in the original exporter's dialect, and back.
+"""The medals table as CSV in the default dialect of Python's csv module, and back.
 
 Dialect: comma separated, a field quoted only when it holds a comma, quote
 or line break, inner quotes doubled, null and '' as an empty field, records
@@ -12,53 +12,65 @@ from pyspark.sql import functions as F
 
 from medalgrid.schema import MEDAL_COLUMNS, MEDALS
 
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
 
 # One CSV record: unquoted runs and quoted fields (with doubled quotes), up to CR LF.
 CSV_RECORD = r'((?:[^"\r\n]++|"(?:[^"]++|"")*+")*+)\r\n'
 
 
-def write_results_csv(df: DataFrame, path: str, max_records_per_file: int = 200_000) -> None:
-    """Write the nine medal columns as a folder of CSV part files."""
-    (
-        df.select(*MEDAL_COLUMNS).write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .option("lineSep", "\r\n")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .csv(path)
-    )
+def csv_field(value: F.Column) -> F.Column:
+    """One field in the dialect: quoted only when it holds a comma, quote, CR or LF."""
+    v = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(v.isNull(), F.lit("")).when(v.rlike('[,"\r\n]'), quoted).otherwise(v)
+
+
+def write_results_csv(df: DataFrame, path: str) -> None:
+    """Write the nine medal columns as a folder of CSV part files.
+
+    Records are built with column expressions and written by the text
+    writer, so field text (line breaks inside quoted fields included) is
+    written exactly.  Each task writes one part file; its first record
+    carries the header line, recognised by the record number that
+    ``monotonically_increasing_id`` keeps in its low 33 bits.
+    """
+    record = F.concat_ws(",", *[csv_field(F.col(c)) for c in MEDAL_COLUMNS])
+    first_in_task = (F.monotonically_increasing_id() % F.lit(1 << 33)) == 0
+    header = ",".join(MEDAL_COLUMNS) + "\r\n"
+    text = F.when(first_in_task, F.concat(F.lit(header), record)).otherwise(record)
+    df.select(text.alias("value")).write.mode("overwrite").option("lineSep", "\r\n").text(path)
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The data records of a written CSV folder as text, headers left out.
 
-    Each part file is read whole (part files are bounded by the writer's
-    records-per-file limit) and cut into records at CR LF outside quotes.
+    Each part file is read whole (it holds the rows of one writing task) and
+    cut into records at CR LF outside quotes.
     """
     files = spark.read.text(path, wholetext=True)
     recs = F.posexplode(F.regexp_extract_all(F.col("value"), F.lit(CSV_RECORD), 1)).alias("_i", "line")
     return files.select(recs).filter(F.col("_i") > 0).select("line")
 
 
+# A comma outside quotes: an even number of quote characters follows it up to the end.
+FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+
+
+def csv_value(field: F.Column) -> F.Column:
+    """A field's value: quotes removed and doubled quotes undone; an empty field is null."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field == "", F.lit(None).cast("string")).when(field.startswith('"'), inner).otherwise(field)
+
+
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported CSV (header, quoted fields, CR LF) into the medals schema."""
-    return (
-        spark.read.schema(MEDALS)
-        .options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    """Read exported CSV (header, quoted fields, CR LF records) into the medals schema.
+
+    Records are cut at CR LF outside quotes and fields at commas outside
+    quotes, so line breaks inside quoted fields come back exactly; the
+    header record of every part file is skipped.
+    """
+    rows = read_csv_records(spark, path).select(F.split(F.col("line"), FIELD_SEPARATOR, -1).alias("_fs"))
+    values = rows.select(*[csv_value(F.get(F.col("_fs"), i)).alias(c) for i, c in enumerate(MEDAL_COLUMNS)])
+    return values.select(F.col("Year").try_cast("int").alias("Year"), *MEDAL_COLUMNS[1:])
 
 
 def convert_results(spark: SparkSession, src: str, json_dir: str, parquet_dir: str) -> DataFrame:

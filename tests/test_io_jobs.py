@@ -45,7 +45,8 @@ def test_csv_round_trip(spark, request, which, tmp_path):
 
 
 def test_csv_keeps_quotes_and_spaces(spark, tmp_path):
-    rows = [(2000, " Sp, ort ", 'say "hi"', None, "", "é", "a; b", None, "x")]
+    rows = [(2000, " Sp, ort ", 'say "hi"', None, "", "é", "a; b", None, "x"),
+            (2001, "line\nbreak", "carriage\rreturn", "both\r\n", "plain", None, None, None, None)]
     df = spark.createDataFrame(rows, "Year int, Sport string, Discipline string, Gold_Medalist string, "
                                      "Silver_Medalist string, Bronze_Medalist string, Gold_Nation string, "
                                "Silver_Nation string, Bronze_Nation string")
@@ -53,7 +54,13 @@ def test_csv_keeps_quotes_and_spaces(spark, tmp_path):
     text = "".join(open(os.path.join(tmp_path / "c", f), encoding="utf-8", newline="").read()
                    for f in sorted(os.listdir(tmp_path / "c")) if f.startswith("part-"))
     assert text.startswith("Year,Sport,Discipline,Gold_Medalist")
-    assert csv_line(rows[0]) + "\r\n" in text
+    assert text.count("Year,Sport,Discipline") == len([f for f in os.listdir(tmp_path / "c") if f.startswith("part-") and os.path.getsize(tmp_path / "c" / f)])
+    for r in rows:
+        assert csv_line(r) + "\r\n" in text
+    back = convert_results(spark, str(tmp_path / "c"), str(tmp_path / "j"), str(tmp_path / "p"))
+    # The dialect writes null and '' alike, so '' reads back as null.
+    want = [tuple(None if v == "" else v for v in r) for r in rows]
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(want, key=repr)
 
 
 @pytest.mark.parametrize("which", WHICH)
