@@ -51,7 +51,11 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 class KeyedTable:
-    """Rows keyed by ``keys``; the row of the latest batch holding a key is current."""
+    """Rows keyed by ``keys``; the row of the latest batch holding a key is current.
+
+    Batch ids must grow with time, as Structured Streaming's micro-batch ids
+    do; replaying a batch id rewrites its folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.folders, self.keys = BatchFolders(spark, path), list(keys)
@@ -142,7 +146,8 @@ class PageDerivedStore:
             return None
         return df.filter(F.col("_marker")).groupBy("page_key").agg(F.max(_version()).alias("_held"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add the rows of the batch's newer fetches; return those pages' keys."""
         upd = latest_pages(batch, self.kinds)
         held = self._held_versions(exclude_batch=batch_id)
         if held is not None:
@@ -153,6 +158,13 @@ class PageDerivedStore:
         derived = self.derive(upd).join(versions, "page_key").withColumn("_marker", F.lit(False))
         markers = versions.withColumn("_marker", F.lit(True))
         self.folders.write(derived.unionByName(markers, allowMissingColumns=True), batch_id)
+        written = self.folders.read()
+        return written.filter(F.col("_marker") & (F.col(BATCH) == F.lit(int(batch_id)))).select("page_key")
+
+    def all_rows(self) -> DataFrame | None:
+        """Rows of every version, markers excluded (for finding what a change touched)."""
+        df = self.folders.read()
+        return None if df is None else df.filter(~F.col("_marker"))
 
     def _current(self) -> DataFrame | None:
         """Current rows and markers, with their versions."""

@@ -149,27 +149,65 @@ def _link_rows(pages: DataFrame) -> DataFrame:
 
 
 class Frontier:
-    """Stores behind the streaming crawl frontier: links per source page and stored keys."""
+    """Stores behind the streaming crawl frontier.
+
+    ``links`` holds the links of the newest fetch of every seed and sport
+    page, ``stored`` the keys with a successful fetch and ``state`` one row
+    per link target that was ever decided, with a pending flag.  A batch only
+    re-decides the targets it can change: those linked from pages that got a
+    newer fetch (by their old or new links) and those it stored.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.links = PageDerivedStore(spark, root + "/links", _link_rows, kinds=["seed", "sport"])
         self.stored = KeyedTable(spark, root + "/stored", ["page_key"])
-        self.pending_path = root + "/pending"
+        self.state = KeyedTable(spark, root + "/pending", ["page_key"])
         self.spark = spark
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.links.apply(batch, batch_id)
-        self.stored.upsert(successful(batch).select("page_key").distinct(), batch_id)
-        self.pending().write.mode("overwrite").parquet(f"{self.pending_path}/{batch_id}")
-
-    def pending(self) -> DataFrame:
+        changed_sources = self.links.apply(batch, batch_id)
+        newly_stored = successful(batch).select("page_key").distinct()
+        self.stored.upsert(newly_stored, batch_id)
+        every_link = self.links.all_rows()
+        touched = newly_stored
+        if every_link is not None:
+            by_changed = every_link.join(changed_sources, "page_key", "left_semi")
+            touched = touched.unionByName(by_changed.select(F.col("target_key").alias("page_key")))
+        touched = touched.distinct()
+        self.state.upsert(self._decide(touched), batch_id)
+
+    def _decide(self, targets: DataFrame) -> DataFrame:
+        """Pending flag, smallest url and kind of each given target, from the current stores."""
         links = self.links.rows()
-        stored = self.stored.current()
         if links is None:
+            links = self.spark.createDataFrame([], "target_key string, url string, kind string")
+        linked = links.select(F.col("target_key").alias("page_key"), "url", "kind").join(
+            targets, "page_key", "left_semi"
+        )
+        found = linked.groupBy("page_key").agg(
+            F.min("url").alias("url"),
+            F.when(F.max(F.col("kind") == "sport"), "sport").otherwise("discipline").alias("kind"),
+        )
+        stored = self.stored.folders.read()
+        stored_keys = (
+            stored.select("page_key").join(targets, "page_key", "left_semi").distinct()
+            if stored is not None else self.spark.createDataFrame([], "page_key string")
+        )
+        is_stored = stored_keys.withColumn("_stored", F.lit(True))
+        return (
+            targets.join(found, "page_key", "left")
+            .join(is_stored, "page_key", "left")
+            .select(
+                "page_key", "url", "kind",
+                (F.col("url").isNotNull() & F.col("_stored").isNull()).alias("pending"),
+            )
+        )
+
+    def pending(self) -> DataFrame:
+        state = self.state.current()
+        if state is None:
             return self.spark.createDataFrame([], "page_key string, url string, kind string")
-        links = links.select(F.col("target_key").alias("page_key"), "url", "kind")
-        keys = stored.select("page_key") if stored is not None else self.spark.createDataFrame([], "page_key string")
-        return crawl.pending_fetches(links, keys)
+        return state.filter(F.col("pending")).select("page_key", "url", "kind")
 
 
 def start_pending_fetches(fetches: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:

@@ -92,3 +92,17 @@ def test_fetch_stats_with_generous_lateness_matches_batch(spark, sf001, tmp_path
         "host string, day date, requests bigint, ok bigint, client_errors bigint, "
         "server_errors bigint, no_response bigint, bytes bigint", ["host", "day"])
     same(got, fetches.fetch_stats_by_host_day(spark, sf001))
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_frontier_batch_by_batch(spark, request, which, tmp_path):
+    from medalgrid.plans import stores
+
+    t = request.getfixturevalue(which)
+    frontier = jobs.Frontier(spark, str(tmp_path / "f"))
+    batches = list(stores.monthly_batches(read_table(spark, t, "site_pages")))
+    for i, b in batches:
+        frontier.apply(b, i)
+    mid = len(batches) // 2
+    frontier.apply(batches[mid][1], batches[mid][0])
+    same(frontier.pending(), pages.pending_page_fetches(spark, t))
