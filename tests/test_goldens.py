@@ -271,3 +271,17 @@ def test_large_limit_is_numbered_across_tasks(spark, sf001):
         search_ops._WINDOW_RANK_MAX = bound
     key = lambda r: r["rank"]
     assert [tuple(r) for r in sorted(big, key=key)] == [tuple(r) for r in sorted(small, key=key)]
+
+
+def test_plans_limit_hot_groups_before_the_shuffle(spark, sf001):
+    from medalgrid.operators import feed
+    from medalgrid.operators.pages import latest_pages
+    from medalgrid.sources.tables import read_table
+
+    awards = read_table(spark, sf001, "award_rows")
+    for df in [latest_pages(read_table(spark, sf001, "site_pages")),
+               feed.top_medalists_per_nation(feed.clean_awards(awards))]:
+        p = plan_of(df)
+        assert "WindowGroupLimit" in p and "Partial" in p
+    late = plan_of(feed.late_arrivals(awards))
+    assert "BroadcastHashJoin" not in late and "BroadcastNestedLoopJoin" not in late
