@@ -106,3 +106,52 @@ def test_frontier_batch_by_batch(spark, request, which, tmp_path):
     mid = len(batches) // 2
     frontier.apply(batches[mid][1], batches[mid][0])
     same(frontier.pending(), pages.pending_page_fetches(spark, t))
+
+
+RESTARTS = {
+    "pages": ("site_pages", jobs.start_pages_to_medals),
+    "events": ("award_rows", jobs.start_award_rows_to_medals),
+    "lines": ("result_lines", jobs.start_result_lines_to_medals),
+    "dedupe": ("award_rows", jobs.start_dedupe_award_rows),
+}
+
+
+@pytest.mark.parametrize("kind", sorted(RESTARTS))
+def test_restart_of_each_stream(spark, sf001, tmp_path, kind):
+    from medalgrid.plans.stores import medals_store, store_medals
+
+    table, start = RESTARTS[kind]
+    df = read_table(spark, sf001, table)
+    halves = df.randomSplit([0.5, 0.5], seed=11)
+    src, out, ck = tmp_path / "src", str(tmp_path / "out"), str(tmp_path / "ck")
+    halves[0].write.parquet(str(src / "a"))
+    sports = read_table(spark, sf001, "sport_codes")
+
+    def run():
+        stream = spark.readStream.schema(df.schema).option("recursiveFileLookup", "true").parquet(str(src))
+        if kind == "pages":
+            q = start(stream, sports, out, ck, available_now=True)
+        else:
+            q = start(stream, out, ck, available_now=True)
+        jobs._drain(q)
+
+    run()
+    run()
+    halves[1].write.parquet(str(src / "b"))
+    run()
+    if kind == "pages":
+        same(store_medals(medals_store(spark, out, sports), spark), pages.page_medals(spark, sf001))
+    elif kind == "events":
+        got = jobs._read_or_empty(spark, out, "event_id bigint, Year int, Sport string, Discipline string, "
+                                  + ", ".join(f"{c} string" for c in feed_cols()), ["event_id"])
+        same(got, feed.awards_to_medals(df))
+    elif kind == "lines":
+        same(spark.read.parquet(out).select(*medals_from_lines(spark, sf001).columns), medals_from_lines(spark, sf001))
+    else:
+        same(spark.read.parquet(out).select(*df.columns), df.distinct())
+
+
+def feed_cols():
+    from medalgrid.schema import MEDAL_COLUMNS
+
+    return MEDAL_COLUMNS[3:]
