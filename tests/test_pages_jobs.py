@@ -170,3 +170,30 @@ def test_change_history_of_a_page_fetched_often(spark):
     for hours in (1, 24):
         got = sorted(tuple(r) for r in page_changes(df, hours).collect())
         assert got == sorted(want)
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_coverage_per_host(spark, request, which):
+    t = request.getfixturevalue(which)
+    host = lambda k: k.split("/")[0]
+    want: dict = {}
+
+    def bump(k, i):
+        want.setdefault(host(k), [0] * 6)[i] += 1
+
+    for p in brute.table(t, "site_pages"):
+        want.setdefault(host(p["page_key"]), [0] * 6)
+    for l in brute.sport_links(t):
+        bump(l[0], 0)
+    latest = brute.latest(brute.table(t, "site_pages"))
+    for k, p in latest.items():
+        if p["kind"] == "sport":
+            bump(k, 1)
+        if p["kind"] == "discipline":
+            bump(k, 3)
+    for l in brute.discipline_links(t):
+        bump(l[0], 2)
+    for r in brute.classify(t):
+        bump(r["page_key"], 5 if r["reason"] else 4)
+    got = {r["host"]: list(r)[1:] for r in pages.crawl_coverage_by_host(spark, t).collect()}
+    assert got == want
