@@ -197,3 +197,21 @@ def test_coverage_per_host(spark, request, which):
         bump(r["page_key"], 5 if r["reason"] else 4)
     got = {r["host"]: list(r)[1:] for r in pages.crawl_coverage_by_host(spark, t).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_awards_and_podiums_row_for_row(spark, request, which):
+    t = request.getfixturevalue(which)
+    accepted = [r for r in brute.classify(t) if not r["reason"]]
+    want_awards = [
+        (r["page_key"], r["row_pos"], r["Year"], r["Sport"], r["Discipline"], place, tie, name, nation)
+        for r in accepted
+        for place, winners in enumerate(r["slots"], start=1)
+        for tie, (name, nation) in enumerate(winners, start=1)
+    ]
+    check(pages.extract_awards(spark, t), want_awards)
+    want_pods = [
+        (r["page_key"], r["row_pos"], r["Year"], r["Sport"], r["Discipline"], *[tuple(s) for s in r["slots"]])
+        for r in accepted
+    ]
+    check(pages.extract_podiums(spark, t), want_pods)
