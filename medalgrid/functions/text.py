@@ -15,6 +15,9 @@ JSON_STRING_ARRAY = (
 
 TIE_SEPARATOR = "; "
 
+# Cheap anchored test that lets most values skip the full list pattern.
+LIST_START = rf"^{_WS}\["
+
 
 def parse_year(text: Column) -> Column:
     """Year text to int: spaces trimmed, digits only, anything else null."""
@@ -31,6 +34,7 @@ def normalise_slot(text: Column) -> Column:
     as_list = F.array_join(F.from_json(text, "array<string>"), TIE_SEPARATOR)
     return (
         F.when(text.isNull() | (text == ""), F.lit(None).cast("string"))
+        .when(~text.rlike(LIST_START), text)
         .when(text.rlike(JSON_STRING_ARRAY), as_list)
         .otherwise(text)
     )
