@@ -50,9 +50,16 @@ def read_results_json(spark: SparkSession, path: str, infer: bool = False) -> Da
     return normalise_results(raw.select(*[as_text(c) for c in MEDAL_COLUMNS]))
 
 
-def write_medals(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write the nine medal columns as Parquet or JSON lines."""
-    df.select(*MEDAL_COLUMNS).write.mode("overwrite").format(fmt).save(path)
+def write_medals(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Write the nine medal columns as Parquet or JSON lines.
+
+    ``partition_by=["Year"]`` lays a large table out by year, so searches
+    with a year filter read only the matching folders.
+    """
+    writer = df.select(*MEDAL_COLUMNS).write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
 
 
 def register_results(df: DataFrame, name: str = "Medals") -> DataFrame:

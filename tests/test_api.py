@@ -54,3 +54,13 @@ def test_json_inference_mode(spark, tmp_path):
     assert got["d"]["Year"] == 2012 and got["d"]["Silver_Medalist"] == "B; C" and got["d"]["Silver_Nation"] == "Y; Z"
     assert got["d"]["Bronze_Medalist"] is None
     assert got["e"]["Year"] == 1996 and got["e"]["Gold_Medalist"] is None and got["e"]["Silver_Medalist"] == "D"
+
+
+def test_year_partitioned_medals_prune(spark, sf001, tmp_path):
+    medals = medals_from_lines(spark, sf001)
+    write_medals(medals, str(tmp_path / "by_year"), partition_by=["Year"])
+    back = spark.read.parquet(str(tmp_path / "by_year"))
+    one = back.filter("Year = 1996")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Year" in plan
+    assert one.count() == medals.filter("Year = 1996").count()
