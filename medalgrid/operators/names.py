@@ -28,25 +28,29 @@ def nation_name_variants(values: DataFrame) -> DataFrame:
 def medalist_identities(names: DataFrame, min_spellings: int = 2) -> DataFrame:
     """Group differently written medalist names into identities.
 
-    ``names`` has ``medalist`` and ``source`` columns, one row per
-    occurrence.  Each distinct spelling gets an identity key (entities
+    ``names`` has ``medalist``, ``nation`` and ``source`` columns, one row
+    per occurrence.  Each distinct spelling gets an identity key (entities
     decoded, accents dropped, case folded, words sorted); spellings that
     share a key are one athlete or team.  Output, per spelling of an
     identity with at least ``min_spellings`` spellings: the spelling, the
     key, the identity's preferred spelling (its most frequent, ties by code
-    point), the number of spellings and this spelling's occurrences per
-    source.
+    point), the number of spellings, this spelling's occurrences and
+    sources, and the nations seen with any spelling of the identity (one
+    nation supports the match; several point to namesakes).
     """
     per_spelling = names.filter(F.col("medalist").isNotNull()).groupBy("medalist").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.sort_array(F.collect_set("source")).alias("sources"),
+        F.collect_set("nation").alias("_nations"),
     )
     keyed = per_spelling.withColumn("identity", identity_key(F.col("medalist"))).filter(F.col("identity") != "")
     w = Window.partitionBy("identity")
     best = F.first("medalist").over(w.orderBy(F.col("occurrences").desc(), F.col("medalist")))
+    nations = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_nations").over(w))))
     return (
         keyed.withColumn("spellings", F.count(F.lit(1)).over(w))
         .withColumn("preferred", best)
+        .withColumn("nations", nations)
         .filter(F.col("spellings") >= min_spellings)
-        .select("medalist", "identity", "preferred", "spellings", "occurrences", "sources")
+        .select("medalist", "identity", "preferred", "spellings", "occurrences", "sources", "nations")
     )

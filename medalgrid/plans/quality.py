@@ -30,16 +30,24 @@ def nation_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def medalist_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Medalist spellings grouped into identities across the feed, the lines and the pages.
 
-    Tie slots of the result lines are split into single names first.
+    Tie slots of the result lines are split into single names, each paired
+    with the nation at the same position of the nation slot.
     """
-    feed = load(spark, tables_dir, "award_rows").select("medalist", F.lit("feed").alias("source"))
-    lines = medals_from_lines(spark, tables_dir).select(
-        F.explode(F.array(*MEDALIST_COLUMNS)).alias("slot")
-    ).select(F.explode(F.split(F.col("slot"), "; ")).alias("medalist"), F.lit("lines").alias("source"))
-    pages = extract.awards_from_podiums(extract.podiums(classified_rows(spark, tables_dir))).select(
-        "medalist", F.lit("pages").alias("source")
+    feed_names = load(spark, tables_dir, "award_rows").select("medalist", "nation", F.lit("feed").alias("source"))
+    slots = medals_from_lines(spark, tables_dir).select(
+        F.explode(F.arrays_zip(
+            F.array(*MEDALIST_COLUMNS).alias("m"), F.array(*NATION_COLUMNS).alias("n")
+        )).alias("slot")
     )
-    return names.medalist_identities(feed.unionByName(lines).unionByName(pages))
+    pairs = slots.select(F.explode(F.arrays_zip(
+        F.split(F.col("slot.m"), "; ").alias("medalist"), F.split(F.col("slot.n"), "; ").alias("nation")
+    )).alias("p"))
+    line_names = pairs.select(F.col("p.medalist").alias("medalist"), F.col("p.nation").alias("nation"),
+                              F.lit("lines").alias("source"))
+    page_names = extract.awards_from_podiums(extract.podiums(classified_rows(spark, tables_dir))).select(
+        "medalist", "nation", F.lit("pages").alias("source")
+    )
+    return names.medalist_identities(feed_names.unionByName(line_names).unionByName(page_names))
 
 
 def approx_common_podiums(spark: SparkSession, tables_dir: str) -> DataFrame:
