@@ -1,0 +1,39 @@
+"""Term matching against a plain statement of the rule, on generated text."""
+
+from __future__ import annotations
+
+import re
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from medalgrid.functions.terms import term_matches
+
+ALPHABET = st.sampled_from(list("aAbB _%\\'\"é;ß\n") + ["中"])
+TEXT = st.text(ALPHABET, max_size=8)
+
+
+def rule(value: str | None, term: str, literal: bool) -> bool | None:
+    """Some substring of value matches term; % is any run, _ one character."""
+    if value is None:
+        return None
+    if literal:
+        return term in value
+    body = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in term)
+    return re.search(body, value, re.DOTALL) is not None
+
+
+@settings(max_examples=25, deadline=None)
+@given(pairs=st.lists(st.tuples(st.one_of(st.none(), TEXT), TEXT), min_size=1, max_size=20),
+       literal=st.booleans())
+def test_term_matches_rule(spark, pairs, literal):
+    df = spark.createDataFrame([(i, v, t) for i, (v, t) in enumerate(pairs)], "i int, v string, t string")
+    by_value = df.select("i", term_matches("v", F.col("t"), literal=literal).alias("m")).collect()
+    got = {r["i"]: r["m"] for r in by_value}
+    for i, (v, t) in enumerate(pairs):
+        assert got[i] == rule(v, t, literal), (v, t, literal)
+    # string terms take the literal-pattern path
+    for i, (v, t) in enumerate(pairs[:3]):
+        one = df.filter(F.col("i") == i).select(term_matches("v", t, literal=literal).alias("m")).first()["m"]
+        assert one == rule(v, t, literal), (v, t, literal)
