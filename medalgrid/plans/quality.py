@@ -77,6 +77,13 @@ def feed_vs_lines_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.podium_mismatches(feed_medals, medals_from_lines(spark, tables_dir))
 
 
+def feed_vs_pages_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Editions whose podium in the results feed differs from the newest crawled result pages."""
+    feed_medals = feed.awards_to_medals(load(spark, tables_dir, "award_rows"))
+    page_medals = extract.medals_from_podiums(extract.podiums(classified_rows(spark, tables_dir)))
+    return feed.podium_mismatches(feed_medals, page_medals).withColumnRenamed("lines_versions", "pages_versions")
+
+
 # --- reference SQL (DuckDB dialect) ---------------------------------------------
 
 def _feed_vs_lines_sql() -> str:

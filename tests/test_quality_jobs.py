@@ -105,3 +105,23 @@ def test_page_medal_table(spark, request, which):
                     want.setdefault(nation, [0, 0, 0])[place - 1] += 1
     got = {r["nation"]: [r["gold"], r["silver"], r["bronze"]] for r in quality.nation_medal_table_from_pages(spark, t).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_feed_vs_pages_against_plain_rules(spark, request, which):
+    t = request.getfixturevalue(which)
+    from medalgrid.plans.feed import AWARDS_TO_MEDALS_SQL
+
+    feed_sets: dict = {}
+    for r in rows_of_sql(t, AWARDS_TO_MEDALS_SQL):
+        feed_sets.setdefault(tuple(r[1:4]), set()).add(tuple(r[4:]))
+    page_sets: dict = {}
+    for r in brute.medals(t):
+        page_sets.setdefault(tuple(r[2:5]), set()).add(tuple(r[5:]))
+    want = []
+    for k in feed_sets.keys() & page_sets.keys():
+        f, p = feed_sets[k], page_sets[k]
+        if f != p:
+            want.append((*k, len(f), len(p), len(f & p)))
+    got = [tuple(r) for r in quality.feed_vs_pages_mismatches(spark, t).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
