@@ -41,6 +41,20 @@ def identity_key_text(s: str | None) -> str | None:
     return " ".join(words)
 
 
+def nation_key_text(s: str | None) -> str | None:
+    """A spelling-insensitive key for a nation name, word order kept.
+
+    HTML entities are decoded, accents removed, case folded and runs of
+    white space collapsed, so 'C&ocirc;te  Nord', 'cote nord' and
+    'CÔTE NORD ' share one key.
+    """
+    if s is None:
+        return None
+    t = html.unescape(s)
+    t = "".join(ch for ch in unicodedata.normalize("NFKD", t) if not unicodedata.combining(ch))
+    return " ".join(_SPACE.split(t.casefold().strip()))
+
+
 def _canonical_nation(s: pd.Series) -> pd.Series:
     return s.map(canonical_nation_text)
 
@@ -49,9 +63,14 @@ def _identity_key(s: pd.Series) -> pd.Series:
     return s.map(identity_key_text)
 
 
+def _nation_key(s: pd.Series) -> pd.Series:
+    return s.map(nation_key_text)
+
+
 # Marked nondeterministic so the optimizer keeps them where they are written:
 # after the aggregation to distinct spellings.  A deterministic UDF lets a
 # filter on its result be pushed below that aggregation, running Python once
 # per row instead of once per spelling.
 canonical_nation = F.pandas_udf(_canonical_nation, T.StringType()).asNondeterministic()
 identity_key = F.pandas_udf(_identity_key, T.StringType()).asNondeterministic()
+nation_key = F.pandas_udf(_nation_key, T.StringType()).asNondeterministic()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medalgrid.functions.names import canonical_nation, identity_key
+from medalgrid.functions.names import canonical_nation, identity_key, nation_key
 
 
 def nation_name_variants(values: DataFrame) -> DataFrame:
@@ -54,3 +54,27 @@ def medalist_identities(names: DataFrame, min_spellings: int = 2) -> DataFrame:
         .filter(F.col("spellings") >= min_spellings)
         .select("medalist", "identity", "preferred", "spellings", "occurrences", "sources", "nations")
     )
+
+
+def nation_identities(values: DataFrame, min_spellings: int = 2) -> DataFrame:
+    """Group nation spellings (entities, accents, case, spacing) into one nation key.
+
+    ``values`` has ``nation`` and ``source`` columns, one row per occurrence.
+    Output, per spelling of a key with at least ``min_spellings`` spellings:
+    the spelling, the key, the key's preferred spelling (most frequent, ties
+    by code point), the number of spellings, and this spelling's occurrences
+    and sources.
+    """
+    per_spelling = values.filter(F.col("nation").isNotNull()).groupBy("nation").agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        F.sort_array(F.collect_set("source")).alias("sources"),
+    )
+    keyed = per_spelling.withColumn("identity", nation_key(F.col("nation"))).filter(F.col("identity") != "")
+    w = Window.partitionBy("identity")
+    best = F.first("nation").over(w.orderBy(F.col("occurrences").desc(), F.col("nation")))
+    return (
+        keyed.withColumn("spellings", F.count(F.lit(1)).over(w))
+        .withColumn("preferred", best)
+        .filter(F.col("spellings") >= min_spellings)
+        .select("nation", "identity", "preferred", "spellings", "occurrences", "sources")
+    )

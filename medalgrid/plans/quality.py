@@ -50,6 +50,21 @@ def medalist_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFr
     return names.medalist_identities(feed_names.unionByName(line_names).unionByName(page_names))
 
 
+def nation_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nation spellings grouped into one nation key across the feed, the lines and the pages.
+
+    Tie slots of the result lines are split into single nations; page
+    nations are the title attributes of the extracted winners.
+    """
+    feed_values = load(spark, tables_dir, "award_rows").select("nation", F.lit("feed").alias("source"))
+    slots = medals_from_lines(spark, tables_dir).select(F.explode(F.array(*NATION_COLUMNS)).alias("slot"))
+    line_values = slots.select(F.explode(F.split(F.col("slot"), "; ")).alias("nation"), F.lit("lines").alias("source"))
+    page_values = extract.awards_from_podiums(extract.podiums(classified_rows(spark, tables_dir))).select(
+        "nation", F.lit("pages").alias("source")
+    )
+    return names.nation_identities(feed_values.unionByName(line_values).unionByName(page_values))
+
+
 def approx_common_podiums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered nation podiums holding at least 0.1% of the lines, approximate counts."""
     return sketches.frequent_items(load(spark, tables_dir, "result_lines"), NATION_COLUMNS, 0.001, 0.0005)

@@ -125,3 +125,27 @@ def test_feed_vs_pages_against_plain_rules(spark, request, which):
             want.append((*k, len(f), len(p), len(f & p)))
     got = [tuple(r) for r in quality.feed_vs_pages_mismatches(spark, t).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_nation_key_rules():
+    from medalgrid.functions.names import nation_key_text
+
+    # Made-up nation names for the test.
+    assert nation_key_text("C&ocirc;te  Nord") == nation_key_text("cote nord") == nation_key_text("CÔTE NORD ")
+    assert nation_key_text("Nord Cote") != nation_key_text("Cote Nord")
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_nation_identities_group_by_key(spark, request, which):
+    from medalgrid.functions.names import nation_key_text
+
+    t = request.getfixturevalue(which)
+    rows = quality.nation_identity_resolution(spark, t).collect()
+    by_key: dict = {}
+    for r in rows:
+        assert nation_key_text(r["nation"]) == r["identity"]
+        by_key.setdefault(r["identity"], set()).add(r["nation"])
+    assert all(len(v) >= 2 for v in by_key.values())
+    assert all(r["spellings"] == len(by_key[r["identity"]]) for r in rows)
+    if which == "odd":
+        assert rows
