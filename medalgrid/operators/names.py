@@ -78,3 +78,32 @@ def nation_identities(values: DataFrame, min_spellings: int = 2) -> DataFrame:
         .filter(F.col("spellings") >= min_spellings)
         .select("nation", "identity", "preferred", "spellings", "occurrences", "sources")
     )
+
+
+def sport_name_variants(values: DataFrame, sports: DataFrame) -> DataFrame:
+    """Sport values that are not names of the sport dimension, mapped where possible.
+
+    ``values`` has one ``Sport`` column, one row per occurrence.  A value
+    maps to a dimension name when it equals a code (``how`` = 'code'), or
+    else equals a name ignoring case and surrounding spaces ('case'); other
+    values keep a null ``name`` ('unmatched').  The dimension is small and
+    joined by broadcast after a size check.
+    """
+    from medalgrid.session import broadcast_if_small
+
+    per_value = values.filter(F.col("Sport").isNotNull()).groupBy("Sport").agg(
+        F.count(F.lit(1)).alias("occurrences")
+    )
+    dim = broadcast_if_small(sports.select("code", "name"), 100_000)
+    exact = dim.select(F.col("name").alias("Sport"), F.lit(True).alias("_is_name"))
+    by_code = dim.select(F.col("code").alias("Sport"), F.col("name").alias("_by_code"))
+    by_case = dim.select(F.lower(F.trim(F.col("name"))).alias("_k"), F.col("name").alias("_by_case"))
+    out = (
+        per_value.join(exact, "Sport", "left").filter(F.col("_is_name").isNull())
+        .join(by_code, "Sport", "left")
+        .withColumn("_k", F.lower(F.trim(F.col("Sport"))))
+        .join(by_case, "_k", "left")
+    )
+    name = F.coalesce("_by_code", "_by_case")
+    how = F.when(F.col("_by_code").isNotNull(), "code").when(F.col("_by_case").isNotNull(), "case").otherwise("unmatched")
+    return out.select("Sport", "occurrences", name.alias("name"), how.alias("how"))

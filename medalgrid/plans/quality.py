@@ -65,6 +65,24 @@ def nation_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFram
     return names.nation_identities(feed_values.unionByName(line_values).unionByName(page_values))
 
 
+def sport_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sport values of the result lines that are not dimension names, mapped by code or case."""
+    values = medals_from_lines(spark, tables_dir).select("Sport")
+    return names.sport_name_variants(values, load(spark, tables_dir, "sport_codes"))
+
+
+SPORT_NAME_VARIANTS_SQL = """
+WITH v AS (SELECT Sport, count(*) AS occurrences FROM result_lines WHERE Sport IS NOT NULL AND Sport <> ''
+           GROUP BY Sport),
+c AS (SELECT DISTINCT lower(trim(name, ' ')) AS k, name FROM sport_codes)
+SELECT v.Sport, v.occurrences, coalesce(bc.name, c.name) AS name,
+  CASE WHEN bc.name IS NOT NULL THEN 'code' WHEN c.name IS NOT NULL THEN 'case' ELSE 'unmatched' END AS how
+FROM v LEFT JOIN sport_codes bc ON bc.code = v.Sport
+LEFT JOIN c ON c.k = lower(trim(v.Sport, ' '))
+WHERE v.Sport NOT IN (SELECT name FROM sport_codes)
+"""
+
+
 def approx_common_podiums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered nation podiums holding at least 0.1% of the lines, approximate counts."""
     return sketches.frequent_items(load(spark, tables_dir, "result_lines"), NATION_COLUMNS, 0.001, 0.0005)

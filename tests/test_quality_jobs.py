@@ -149,3 +149,11 @@ def test_nation_identities_group_by_key(spark, request, which):
     assert all(r["spellings"] == len(by_key[r["identity"]]) for r in rows)
     if which == "odd":
         assert rows
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_sport_name_variants_match_sql(spark, request, which):
+    from tests.oracle import assert_same
+
+    t = request.getfixturevalue(which)
+    assert_same(quality.sport_name_variants(spark, t), t, quality.SPORT_NAME_VARIANTS_SQL)
