@@ -1,4 +1,4 @@
-"""Jobs that reconcile spellings and summarise approximately across sources."""
+"""Jobs that reconcile spellings and podiums across sources, and approximate summaries."""
 
 from __future__ import annotations
 
