@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from medalgrid.functions.markup import (
     DEFAULT_LAYOUT, EVENT_HREF, Layout, after_first, cell_winners, join_slot,
-    split_on, starts_after_space, text_before,
+    starts_after_space, text_before,
 )
 from medalgrid.functions.text import host_of
 from medalgrid.schema import MEDALIST_COLUMNS, NATION_COLUMNS

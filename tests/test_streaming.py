@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from medalgrid.operators import feed
 from medalgrid.plans import feed as feed_jobs
