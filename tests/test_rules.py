@@ -1,4 +1,4 @@
-"""Term matching and event medal rows against plain statements of their rules, on generated input."""
+"""Matching, event medal rows, ties and nation pairs against plain statements of their rules, on generated input."""
 
 from __future__ import annotations
 
@@ -81,3 +81,46 @@ def test_awards_to_medals_rule(spark, rows):
                                      "tie_pos int, medalist string, nation string, received_at timestamp")
     got = sorted((tuple(r) for r in awards_to_medals(df).collect()), key=repr)
     assert got == sorted(awards_rule(full), key=repr)
+
+
+def ties_rule(rows):
+    distinct = set(rows)
+    out = []
+    for eid in {r[0] for r in rows}:
+        counts = {p: sum(1 for r in distinct if r[0] == eid and r[4] == p) for p in (1, 2, 3)}
+        tied = [p for p in (1, 2, 3) if counts[p] >= 2]
+        missing = [p for p in (1, 2, 3) if counts[p] == 0]
+        if tied or missing:
+            out.append((eid, tied, missing))
+    return out
+
+
+def pairs_rule(rows):
+    by_event: dict = {}
+    for r in set(rows):
+        if r[4] in (1, 2, 3) and r[7] is not None:
+            by_event.setdefault(r[0], set()).add(r[7])
+    counts: dict = {}
+    for ns in by_event.values():
+        for a in ns:
+            for b in ns:
+                if a.encode() < b.encode():
+                    counts[(a, b)] = counts.get((a, b), 0) + 1
+    return [(a, b, n) for (a, b), n in counts.items()]
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=st.lists(AWARD, min_size=1, max_size=25))
+def test_ties_and_pairs_rules(spark, rows):
+    import datetime as dt
+
+    from medalgrid.operators.feed import nation_podium_pairs, tie_and_vacancy_report
+
+    base = dt.datetime(2026, 1, 1)
+    full = [(*r[:8], base + dt.timedelta(days=r[8])) for r in rows + rows[:2]]
+    df = spark.createDataFrame(full, "event_id bigint, Year int, Sport string, Discipline string, place int, "
+                                     "tie_pos int, medalist string, nation string, received_at timestamp")
+    got = sorted(((r[0], list(r[1]), list(r[2])) for r in tie_and_vacancy_report(df).collect()), key=repr)
+    assert got == sorted(ties_rule(full), key=repr)
+    got_pairs = sorted((tuple(r) for r in nation_podium_pairs(df).collect()), key=repr)
+    assert got_pairs == sorted(pairs_rule(full), key=repr)
