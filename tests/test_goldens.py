@@ -285,3 +285,17 @@ def test_plans_limit_hot_groups_before_the_shuffle(spark, sf001):
         assert "WindowGroupLimit" in p and "Partial" in p
     late = plan_of(feed.late_arrivals(awards))
     assert "BroadcastHashJoin" not in late and "BroadcastNestedLoopJoin" not in late
+
+
+def test_scan_reads_only_needed_columns(spark, sf001):
+    from medalgrid.plans import results
+
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        p = plan_of(results.common_podiums_by_nation(spark, sf001))
+        q = plan_of(results.podium_by_nation(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    assert "ReadSchema: struct<Gold_Nation:string,Silver_Nation:string,Bronze_Nation:string>" in p
+    assert "StringContains(Gold_Nation,Dorwenia)" in q
