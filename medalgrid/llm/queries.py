@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalgrid.llm import quality_rules
+from medalgrid.llm import quality_rules, repeated_passages, sentence_pieces
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,3 +18,25 @@ def rate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality-rule measurements and verdict of every document."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     return quality_rules.apply_rules(docs).drop("text", "lang")
+
+
+def tokenize_documents(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document into piece ids, decode them again, and return digests of both."""
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = sentence_pieces.encode_texts(docs, model_path).drop("text")
+    digests = encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        "ids",
+    )
+    return sentence_pieces.decode_ids(digests, model_path).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that are left without passages of earlier documents, as a digest."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
