@@ -39,6 +39,16 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum((steps >> 1) ^ -(steps & 1))
 
 
+def pack_all(*columns: np.ndarray) -> bytes:
+    """Columns of one length as one value."""
+    return b"".join(map(pack, columns))
+
+
+def unpack_all(data: bytes, n: int) -> tuple[np.ndarray, ...]:
+    size = len(data) // n
+    return tuple(unpack(data[k * size : (k + 1) * size]) for k in range(n))
+
+
 def by_shard(shards: int, shard_of: np.ndarray) -> list[np.ndarray]:
     """Indices of the items of each shard, in their order."""
     order = np.argsort(shard_of, kind="stable")

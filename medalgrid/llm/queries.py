@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalgrid.llm import quality_rules, repeated_passages, repeated_strings, sentence_pieces
+from medalgrid.llm import line_templates, quality_rules, repeated_passages, repeated_strings, sentence_pieces
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,9 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document that are left without 50-byte strings of earlier documents, as a digest."""
     kept = repeated_strings.remove_repeated_strings(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the boilerplate lines that other documents have too."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs).withColumnRenamed("text", "kept_text")

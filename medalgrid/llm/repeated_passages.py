@@ -80,7 +80,7 @@ def _send(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
                 "first": exchange.pack(first[runs[r]]),
                 "sizes": exchange.pack(sizes[r]),
                 "prints": prints[f].tobytes(),
-                "decided": b"".join(exchange.pack(x[d]) for x in decided),
+                "decided": exchange.pack_all(*(x[d] for x in decided)),
             }
             for k, (r, f, d) in enumerate(rows)
             if len(r) or len(d)
@@ -103,17 +103,11 @@ def _answer(table: pa.Table) -> pa.Table:
     first = np.repeat(runs - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(len(prints)) if len(sizes) else runs
     owner, _ = exchange.smallest_owner(textarrays.mix(anchors ^ textarrays.mix(prints.astype(np.uint64))), docs)
     found = docs > owner
-    decided = [_spans_of(v) for v in joined["decided"]]
+    decided = [exchange.unpack_all(v, 3) for v in joined["decided"]]
     spans = [np.concatenate([own, *(d[k] for d in decided)]) for k, own in enumerate((docs[found], first[found], first[found] + FRAME))]
     return pa.Table.from_batches([exchange.span_rows(*spans)])
 
 
-def _spans_of(data: bytes) -> tuple[np.ndarray, ...]:
-    """Documents, starts and ends of packed spans."""
-    third = len(data) // 3
-    return tuple(exchange.unpack(data[k * third : (k + 1) * third]) for k in range(3))
-
-
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         total, gone, kept = [], [], []

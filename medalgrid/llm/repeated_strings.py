@@ -50,15 +50,6 @@ _SEEDS = pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in ("anchors
 _SEEDS_DDL = "shard int, anchors binary, docs binary, first binary, sizes binary, decided binary"
 
 
-def _pack_all(*columns: np.ndarray) -> bytes:
-    return b"".join(map(exchange.pack, columns))
-
-
-def _unpack_all(data: bytes, n: int) -> tuple[np.ndarray, ...]:
-    size = len(data) // n
-    return tuple(exchange.unpack(data[k * size : (k + 1) * size]) for k in range(n))
-
-
 def _send_anchors(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Anchors that a block knows from one document only have to ask the other blocks."""
     for ids, texts in exchange.text_blocks(batches, BLOCK_BYTES):
@@ -80,7 +71,7 @@ def _send_anchors(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa
                 "docs": exchange.pack(docs[r]),
                 "first": exchange.pack(first[r]),
                 "sizes": exchange.pack(sizes[r]),
-                "decided": _pack_all(*(x[d] for x in decided)),
+                "decided": exchange.pack_all(*(x[d] for x in decided)),
             }
             for k, (r, d) in enumerate(rows)
             if len(r) or len(d)
@@ -96,7 +87,7 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     low, high = exchange.smallest_owner(anchors, docs)
     shared = high > low
     own = (docs[shared], first[shared], first[shared] + sizes[shared])
-    decided = [_unpack_all(v, 3) for v in joined["decided"]]
+    decided = [exchange.unpack_all(v, 3) for v in joined["decided"]]
     return pa.Table.from_batches([exchange.span_rows(*(np.concatenate([x, *(d[k] for d in decided)]) for k, x in enumerate(own)))])
 
 
@@ -141,7 +132,7 @@ def _send_stretches(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[
                     "first": exchange.pack(inside[r]),
                     "sizes": exchange.pack((ends - first)[r]),
                     "strings": b"".join([data[a:b] for a, b in zip(first[r].tolist(), ends[r].tolist())]),
-                    "decided": _pack_all(*(x[d] for x in decided)),
+                    "decided": exchange.pack_all(*(x[d] for x in decided)),
                 }
                 for k, (r, d) in enumerate((kept[r], d) for r, d in rows)
                 if len(r) or len(d)
@@ -177,7 +168,7 @@ def _order_shard(table: pa.Table) -> pa.Table:
     ends = np.cumsum(sizes)
     data = b"".join(joined["strings"])
     strings = [data[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
-    found = [_unpack_all(v, 3) for v in joined["decided"]]
+    found = [exchange.unpack_all(v, 3) for v in joined["decided"]]
 
     # Equal stretches: the smallest document speaks for all, the others lose the whole stretch.
     known: dict[bytes, int] = {}
