@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalgrid.llm import line_templates, quality_rules, repeated_passages, repeated_strings, sentence_pieces
+from medalgrid.llm import line_templates, near_duplicates, quality_rules, repeated_passages, repeated_strings, sentence_pieces
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def drop_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the boilerplate lines that other documents have too."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs).withColumnRenamed("text", "kept_text")
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.link_near_duplicates(_table(spark, tables_dir, "documents"))
