@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalgrid.llm import line_templates, near_duplicates, quality_rules, repeated_passages, repeated_strings, sentence_pieces
+from medalgrid.llm import line_templates, near_duplicates, quality_rules, repeated_passages, repeated_strings, sentence_pieces, warc
+from medalgrid.session import new_run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +58,9 @@ def drop_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.link_near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages into compressed archives and report every record as read back from them."""
+    archives = warc.write_archives(_table(spark, tables_dir, "pages"), out_dir or new_run_dir(spark, "archives"))
+    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

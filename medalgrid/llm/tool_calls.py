@@ -32,10 +32,11 @@ from medalgrid.session import cut_lineage
 KEY = ["conv_id", "call_id"]
 COLUMNS = ["conv_id", "turn", "slot", "kind", "call_id", "name", "payload", "after"]
 
-#: JSON types by the Spark types that parsed values report.
-_TYPES = {
+#: The names of Spark's types for parsed values, by JSON type.
+TYPES = {
     "string": ["STRING"],
     "integer": ["BIGINT"],
+    "number": ["BIGINT", "DECIMAL", "DOUBLE", "FLOAT"],
     "boolean": ["BOOLEAN"],
     "array": ["ARRAY"],
     "object": ["OBJECT"],
@@ -94,18 +95,10 @@ def order_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-def _argument_valid(arguments: Column, parameter: Column) -> Column:
-    """Whether one declared parameter is there if required, and has its type.
-
-    The arguments' schema text names each key with its type, so a type is found without parsing
-    the payload once for every parameter.
-    """
-    kind = F.element_at(arguments, parameter["name"])
-    right = reduce(
-        lambda found, item: found | ((parameter["type"] == item[0]) & kind.isin(item[1])),
-        _TYPES.items(),
-        (parameter["type"] == "number") & (kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")),
-    )
+def _argument_valid(kinds: Column, parameter: Column) -> Column:
+    """Whether one declared parameter is there if required, and has its type."""
+    kind = F.regexp_extract(F.element_at(kinds, parameter["name"]), "^[A-Z]+", 0)
+    right = reduce(lambda found, item: found | ((parameter["type"] == item[0]) & kind.isin(item[1])), TYPES.items(), F.lit(False))
     return F.when(kind.isNull(), ~parameter["required"]).otherwise(right)
 
 
@@ -117,35 +110,21 @@ def check_arguments(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     'number', 'boolean', 'array' and 'object'. Undeclared arguments and unknown
     tools are not valid.
     """
-    parsed = F.try_parse_json("payload")
-    # One entry per key of the object, its value parsed on its own for its type.
-    entries = F.from_json("payload", "map<string,string>")
-    typed = calls.withColumns({"_parsed": parsed, "_entries": entries})
-    kinds = F.map_from_arrays(
-        F.map_keys("_entries"),
-        F.transform(
-            F.map_keys("_entries"),
-            lambda key: F.regexp_extract(
-                F.expr("schema_of_variant(_parsed)"), F.concat(F.lit(r"(?:OBJECT<|, )`?\Q"), key, F.lit(r"\E`?: ([A-Z]+)")), 1
-            ),
-        ),
-    )
+    kinds = F.expr("transform_values(try_cast(_parsed AS map<string, variant>), (key, value) -> schema_of_variant(value))")
+    typed = calls.withColumn("_parsed", F.try_parse_json("payload")).withColumn("_kinds", kinds)
     tools = schemas.dropDuplicates(["name"]).select("name", "parameters")
-    is_object = F.coalesce(F.expr("schema_of_variant(_parsed)").startswith("OBJECT"), F.lit(False))
     declared = F.transform("parameters", lambda p: p["name"])
     return (
-        typed.withColumn("_kinds", F.when(is_object, kinds))
-        .join(tools, "name", "left")
+        typed.join(tools, "name", "left")
         .withColumn(
             "valid",
             F.coalesce(
-                is_object
-                & F.forall("parameters", lambda p: _argument_valid(F.col("_kinds"), p))
-                & (F.size(F.array_except(F.map_keys("_entries"), declared)) == 0),
+                F.forall("parameters", lambda p: _argument_valid(F.col("_kinds"), p))
+                & (F.size(F.array_except(F.map_keys("_kinds"), declared)) == 0),
                 F.lit(False),
             ),
         )
-        .drop("_parsed", "_entries", "_kinds", "parameters")
+        .drop("_parsed", "_kinds", "parameters")
     )
 
 
