@@ -1,6 +1,6 @@
 """Group near-duplicate documents: MinHash candidates, exact links, components.
 
-A document's set holds its distinct 2-word shingles, A to Z in lower case. Two
+A document's set holds its distinct shingles (runs of words), A to Z in lower case. Two
 documents are linked when 80 % or more of their joint shingles are common.
 
 150 universal hash functions give each set 150 minima, in 30 bands of 5; a pair
@@ -12,8 +12,8 @@ components are compared too, so no link is lost and large groups of copies
 never give all their pairs.
 
 Defined results for odd input: a null text or one without words has an empty
-set and is linked with nothing; a text of one word has that word as its only
-shingle; a document without ``doc_id`` stays alone, with a null component, and
+set and is linked with nothing; a text shorter than a shingle has all its words
+as its only one; a document without ``doc_id`` stays alone, with a null component, and
 is kept; rows that share a ``doc_id`` have to be copies of each other. Only ``doc_id``
 and ``text`` are read.
 """
@@ -31,7 +31,7 @@ from medalgrid.llm import textarrays
 from medalgrid.llm.components import components
 from medalgrid.session import cut_lineage
 
-SHINGLE = 2
+SHINGLE = 5
 MIN_PERCENT = 80
 BANDS = 30
 ROWS = 5
@@ -47,15 +47,15 @@ _FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint
 _OFFSETS = _random.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
 
 
-def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """By slice: first text, all distinct shingles text by text, and each text's bounds in them."""
     for piece in textarrays.text_slices(texts):
         words = textarrays.words_of(piece._replace(data=_LOWER[piece.data]))
         sizes = np.diff(words.bounds)
-        first = textarrays.full_windows(words.bounds, SHINGLE)
-        alone = words.bounds[:-1][sizes == 1]
-        shingles = np.r_[textarrays.span_hashes(words.hashes, first, first + SHINGLE), textarrays.mix(words.hashes[alone])]
-        owner = textarrays.owners(words.bounds, np.r_[first, alone])
+        short = (sizes > 0) & (sizes < width)
+        first = np.r_[textarrays.full_windows(words.bounds, width), words.bounds[:-1][short]]
+        owner = textarrays.owners(words.bounds, first)
+        shingles = textarrays.span_hashes(words.hashes, first, np.minimum(first + width, words.bounds[owner + 1]))
         order = np.lexsort((shingles, owner))
         shingles, owner = shingles[order], owner[order]
         new = np.r_[True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])][: len(order)]
@@ -63,12 +63,12 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield piece.first, shingles, np.searchsorted(owner, np.arange(len(sizes) + 1))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n = len(batch)
         sizes, total, crossed = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.uint64)
         keys = np.zeros((n, BANDS), dtype=np.uint64)
-        for first, shingles, bounds in _sets(batch.column("text")):
+        for first, shingles, bounds in _sets(batch.column("text"), width):
             filled = np.flatnonzero(np.diff(bounds))
             if not len(filled):
                 continue
@@ -88,10 +88,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [b""] * len(batch)
-        for first, shingles, bounds in _sets(batch.column("text")):
+        for first, shingles, bounds in _sets(batch.column("text"), width):
             for k in range(len(bounds) - 1):
                 sets[first + k] = shingles[bounds[k] : bounds[k + 1]].tobytes()
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
@@ -108,15 +108,15 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _named_sets(named: DataFrame, docs: DataFrame) -> DataFrame:
+def _named_sets(named: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Full shingle sets of the documents in ``named``."""
     chosen = docs.join(named.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return cut_lineage(chosen.mapInArrow(_full_sets, "doc_id long, shingles binary"))
+    return cut_lineage(chosen.mapInArrow(lambda batches: _full_sets(batches, width), "doc_id long, shingles binary"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Links among candidate pairs (a, b), decided on full shingle sets."""
-    sets = _named_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
+    sets = _named_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs, width)
     joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return cut_lineage(joined.select("a", "b", "left", "right").mapInArrow(_similar, "a long, b long"))
 
@@ -155,7 +155,7 @@ def _links_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
 
-def _links_across(placed: DataFrame, docs: DataFrame) -> DataFrame:
+def _links_across(placed: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Links between components that share a band, from ``band``, ``class_id`` and ``component``.
 
     Members outside a band's largest component are compared with all others, a
@@ -164,7 +164,7 @@ def _links_across(placed: DataFrame, docs: DataFrame) -> DataFrame:
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     bands = sizes.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
     left = cut_lineage(placed.join(bands.where("parts > 1"), "band"))
-    sets = _named_sets(left.select(F.col("class_id").alias("doc_id")), docs).toDF("class_id", "shingles")
+    sets = _named_sets(left.select(F.col("class_id").alias("doc_id")), docs, width).toDF("class_id", "shingles")
     block = F.pmod(F.xxhash64("class_id"), F.ceil(F.col("n") / BLOCK))
     member = F.collect_list(F.struct("class_id", "component", "shingles"))
     held = left.join(sets, "class_id").withColumn("block", block)
@@ -173,10 +173,13 @@ def _links_across(placed: DataFrame, docs: DataFrame) -> DataFrame:
     return cut_lineage(outside.join(every, "band").select("left", "right").mapInArrow(_links_of_blocks, "a long, b long").distinct())
 
 
-def link_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (its smallest document) and ``kept`` for every document."""
+def link_near_duplicates(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` (its smallest document) and ``kept`` for every document.
+
+    ``width`` is the number of words in a shingle.
+    """
     docs = docs.select("doc_id", "text")
-    sketches = cut_lineage(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, total long, crossed long, bands array<long>"))
+    sketches = cut_lineage(docs.mapInArrow(lambda batches: _sketch(batches, width), "doc_id long, n_shingles long, total long, crossed long, bands array<long>"))
     same = ["n_shingles", "total", "crossed"]
     classes = cut_lineage(
         sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
@@ -193,14 +196,14 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     star = members.select(F.col("class_id").alias("a"), F.col("low").alias("b"))
     local = members.withColumn("part", spread).join(nearby, ["band", "part"]).select(F.col("class_id").alias("a"), F.col("near").alias("b"))
     tested = cut_lineage(star.union(local).where("a > b").distinct())
-    links = _confirmed(tested, docs)
+    links = _confirmed(tested, docs, width)
     grouped = cut_lineage(components(links))
 
     # Bands that still hold several components: all pairs across these.
     placed = members.join(grouped.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "band", "class_id", F.coalesce("component", "class_id").alias("component")
     )
-    more = _links_across(placed, docs)
+    more = _links_across(placed, docs, width)
     if not more.isEmpty():
         grouped = components(links.union(more))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalgrid.llm import line_templates, near_duplicates, quality_rules, repeated_passages, repeated_strings, sentence_pieces, warc
+from medalgrid.llm import decontamination, language_model, line_templates, near_duplicates, quality_rules, repeated_passages, repeated_strings, sentence_pieces, warc
 from medalgrid.session import new_run_dir
 
 
@@ -56,11 +56,24 @@ def drop_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near copies that each document belongs to."""
-    return near_duplicates.link_near_duplicates(_table(spark, tables_dir, "documents"))
+    """The group of near copies that each document belongs to, by 2-word shingles."""
+    return near_duplicates.link_near_duplicates(_table(spark, tables_dir, "documents"), width=2)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all pages into compressed archives and report every record as read back from them."""
     archives = warc.write_archives(_table(spark, tables_dir, "pages"), out_dir or new_run_dir(spark, "archives"))
     return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "item_ids", (F.size("item_ids") > 0).alias("contaminated"))
+
+
+def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the texts labelled as good."""
+    trusted = _table(spark, tables_dir, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0")
+    return language_model.classify(_table(spark, tables_dir, "documents"), trusted)
