@@ -163,4 +163,7 @@ def apply_rules(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS)
     their words inside 5-word windows that repeat; those are never kept.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return measure(docs).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & compile_rules(thresholds))
+    # The optimizer moves filters on plain expressions below the projections and then repeats
+    # every count inside them; it leaves an expression that names its partition in place.
+    here = F.spark_partition_id() >= 0
+    return measure(docs).withColumn("base_failed", failed).withColumn("kept", here & ~F.col("base_failed") & compile_rules(thresholds))
