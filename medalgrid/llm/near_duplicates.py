@@ -114,9 +114,8 @@ def _named_sets(named: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     return cut_lineage(chosen.mapInArrow(lambda batches: _full_sets(batches, width), "doc_id long, shingles binary"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Links among candidate pairs (a, b), decided on full shingle sets."""
-    sets = _named_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs, width)
     joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return cut_lineage(joined.select("a", "b", "left", "right").mapInArrow(_similar, "a long, b long"))
 
@@ -155,7 +154,7 @@ def _links_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
 
-def _links_across(placed: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+def _links_across(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between components that share a band, from ``band``, ``class_id`` and ``component``.
 
     Members outside a band's largest component are compared with all others, a
@@ -164,10 +163,9 @@ def _links_across(placed: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     bands = sizes.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
     left = cut_lineage(placed.join(bands.where("parts > 1"), "band"))
-    sets = _named_sets(left.select(F.col("class_id").alias("doc_id")), docs, width).toDF("class_id", "shingles")
     block = F.pmod(F.xxhash64("class_id"), F.ceil(F.col("n") / BLOCK))
     member = F.collect_list(F.struct("class_id", "component", "shingles"))
-    held = left.join(sets, "class_id").withColumn("block", block)
+    held = left.join(sets.toDF("class_id", "shingles"), "class_id").withColumn("block", block)
     every = held.groupBy("band", "block").agg(member.alias("right")).drop("block")
     outside = held.where("component != main").groupBy("band", "block").agg(member.alias("left")).drop("block")
     return cut_lineage(outside.join(every, "band").select("left", "right").mapInArrow(_links_of_blocks, "a long, b long").distinct())
@@ -196,14 +194,15 @@ def link_near_duplicates(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     star = members.select(F.col("class_id").alias("a"), F.col("low").alias("b"))
     local = members.withColumn("part", spread).join(nearby, ["band", "part"]).select(F.col("class_id").alias("a"), F.col("near").alias("b"))
     tested = cut_lineage(star.union(local).where("a > b").distinct())
-    links = _confirmed(tested, docs, width)
+    sets = _named_sets(members.select(F.col("class_id").alias("doc_id")), docs, width)
+    links = _confirmed(tested, sets)
     grouped = cut_lineage(components(links))
 
     # Bands that still hold several components: all pairs across these.
     placed = members.join(grouped.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "band", "class_id", F.coalesce("component", "class_id").alias("component")
     )
-    more = _links_across(placed, docs, width)
+    more = _links_across(placed, sets)
     if not more.isEmpty():
         grouped = components(links.union(more))
 
