@@ -80,7 +80,9 @@ def winner_struct(piece: Column, layout: Layout = DEFAULT_LAYOUT) -> Column:
     athlete = text_before(
         F.substring(piece, link_at + F.lit(len(layout.athlete_link_end)), F.lit(1 << 30)), "<"
     )
-    team = text_before(F.get(F.split(piece, ">", -1), 2), "<")
+    # Only the markup's own two '>' are skipped; a name may hold more.
+    after_tags = F.substring(piece, F.length(F.substring_index(piece, ">", 2)) + 2, F.lit(1 << 30))
+    team = F.when(F.size(F.split(piece, ">", 3)) == 3, text_before(after_tags, "<"))
     medalist = F.when(link_at > 0, athlete).otherwise(team)
     return F.struct(medalist.alias("medalist"), nation.alias("nation"))
 

@@ -17,6 +17,11 @@ from pyspark.sql import types as T
 _SPACE = re.compile(r"\s+")
 
 
+def _without_accents(text: str) -> str:
+    """``text`` without accents; marks that belong to a letter, as in Indic scripts, stay."""
+    return "".join(ch for ch in unicodedata.normalize("NFKD", text) if unicodedata.combining(ch) < 200)
+
+
 def canonical_nation_text(s: str | None) -> str | None:
     """White space trimmed, NFC form, lower case by Unicode rules."""
     if s is None:
@@ -27,16 +32,13 @@ def canonical_nation_text(s: str | None) -> str | None:
 def identity_key_text(s: str | None) -> str | None:
     """A spelling-insensitive key for a person or team name.
 
-    HTML entities are decoded, accents removed (NFKD without combining
-    marks), case folded, punctuation turned into spaces and the words sorted,
+    HTML entities are decoded, accents removed, case folded, punctuation turned into spaces and the words sorted,
     so 'Müller, Cy', 'cy  MULLER' and 'Cy M&#252;ller' share one key.
     """
     if s is None:
         return None
-    t = html.unescape(s)
-    t = "".join(ch for ch in unicodedata.normalize("NFKD", t) if not unicodedata.combining(ch))
-    t = t.casefold()
-    t = re.sub(r"[^\w]+", " ", t)
+    t = _without_accents(html.unescape(s))
+    t = "".join(ch if ch.isalnum() or unicodedata.category(ch)[0] == "M" else " " for ch in t.casefold())
     words = sorted(w for w in _SPACE.split(t) if w)
     return " ".join(words)
 
@@ -50,8 +52,7 @@ def nation_key_text(s: str | None) -> str | None:
     """
     if s is None:
         return None
-    t = html.unescape(s)
-    t = "".join(ch for ch in unicodedata.normalize("NFKD", t) if not unicodedata.combining(ch))
+    t = _without_accents(html.unescape(s))
     return " ".join(_SPACE.split(t.casefold().strip()))
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 # A JSON array of strings: optional JSON white space, '[', zero or more JSON
 # string literals separated by commas, ']', optional white space.
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
+# Repeats are possessive: a matcher that could step back keeps a stack frame per character.
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _WS = r"[ \t\n\r]*"
 JSON_STRING_ARRAY = (
-    rf"^{_WS}\[{_WS}(?:{_JSON_STRING}{_WS}(?:,{_WS}{_JSON_STRING}{_WS})*)?\]{_WS}\z"
+    rf"^{_WS}\[{_WS}(?:{_JSON_STRING}{_WS}(?:,{_WS}{_JSON_STRING}{_WS})*+)?\]{_WS}\z"
 )
 
 TIE_SEPARATOR = "; "
@@ -47,4 +48,10 @@ def host_of(page_key: Column) -> Column:
 
 def host_of_url(url: Column) -> Column:
     """The text between '://' and the next '/'."""
-    return F.substring_index(F.substring_index(url, "://", -1), "/", 1)
+    return F.regexp_extract(url, "://([^/]*)", 1)
+
+
+def tied_names(slot: Column) -> Column:
+    """The names in a slot: ``A; B`` or the list text ``['A', 'B']``."""
+    listed = F.split(F.substring(slot, F.lit(3), F.length(slot) - 4), r"['\"], ['\"]")
+    return F.when(slot.rlike(r"^\[['\"].*['\"]\]\z"), listed).otherwise(F.split(slot, TIE_SEPARATOR))

@@ -93,7 +93,7 @@ def pending_fetches(links: DataFrame, stored: DataFrame) -> DataFrame:
     return targets.join(stored, "page_key", "left_anti")
 
 
-def reachability(site_pages: DataFrame, layout: Layout = DEFAULT_LAYOUT, max_depth: int | None = None) -> DataFrame:
+def reachability(site_pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Depth of every stored page reachable from the stored seed pages.
 
     A level-synchronous breadth-first search: each level joins the frontier
@@ -101,7 +101,7 @@ def reachability(site_pages: DataFrame, layout: Layout = DEFAULT_LAYOUT, max_dep
     checkpointed to the shared folder, so lineage stays short and a lost
     executor only repeats one level.  Every level adds pages not seen
     before, so the search ends after at most as many levels as there are
-    stored pages; ``max_depth`` optionally stops it earlier.
+    stored pages.
     """
     stored = latest_pages(site_pages).select("page_key", "kind")
     seeds = stored.filter(F.col("kind") == "seed")
@@ -116,7 +116,7 @@ def reachability(site_pages: DataFrame, layout: Layout = DEFAULT_LAYOUT, max_dep
     frontier = cut_lineage(seeds.select("page_key", F.lit(0).alias("depth")))
     levels = [frontier]
     depth = 0
-    while max_depth is None or depth < max_depth:
+    while True:
         depth += 1
         seen = levels[0].select("page_key")
         for lv in levels[1:]:

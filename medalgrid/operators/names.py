@@ -31,20 +31,23 @@ def medalist_identities(names: DataFrame, min_spellings: int = 2) -> DataFrame:
     ``names`` has ``medalist``, ``nation`` and ``source`` columns, one row
     per occurrence.  Each distinct spelling gets an identity key (entities
     decoded, accents dropped, case folded, words sorted); spellings that
-    share a key are one athlete or team.  Output, per spelling of an
+    share a key and a nation, however that is spelt, are one athlete or team.  Output, per spelling of an
     identity with at least ``min_spellings`` spellings: the spelling, the
     key, the identity's preferred spelling (its most frequent, ties by code
     point), the number of spellings, this spelling's occurrences and
-    sources, and the nations seen with any spelling of the identity (one
-    nation supports the match; several point to namesakes).
+    sources, and the spellings of the identity's nation. Namesakes of two
+    nations are two identities, and so is a person who changed nation.
     """
-    per_spelling = names.filter(F.col("medalist").isNotNull()).groupBy("medalist").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.sort_array(F.collect_set("source")).alias("sources"),
+    per_spelling = names.filter(F.col("medalist").isNotNull()).groupBy("medalist", "nation").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.collect_set("source").alias("sources")
+    )
+    by_nation = per_spelling.withColumn("_nation", nation_key(F.col("nation"))).groupBy("medalist", "_nation").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("sources"),
         F.collect_set("nation").alias("_nations"),
     )
-    keyed = per_spelling.withColumn("identity", identity_key(F.col("medalist"))).filter(F.col("identity") != "")
-    w = Window.partitionBy("identity")
+    keyed = by_nation.withColumn("identity", identity_key(F.col("medalist"))).filter(F.col("identity") != "")
+    w = Window.partitionBy("identity", "_nation")
     best = F.first("medalist").over(w.orderBy(F.col("occurrences").desc(), F.col("medalist")))
     nations = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_nations").over(w))))
     return (

@@ -26,14 +26,19 @@ def select_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.select(*(columns or MEDAL_COLUMNS))
 
 
-def search(df: DataFrame, predicate: Column, columns: Sequence[str] | None = None) -> DataFrame:
+def search(
+    df: DataFrame, predicate: Column, columns: Sequence[str] | None = None, order_by: str | Column | None = None
+) -> DataFrame:
     """Rows for which ``predicate`` is true, projected to ``columns``.
 
+    ``order_by`` sorts before the projection, so it may name a column that isn't returned.
+
     Build ``predicate`` from :func:`medalgrid.functions.terms.criterion` with
     ``&``, ``|`` and ``~``; SQL three-valued logic applies, so a criterion on a
     null value is unknown and the row is dropped under both it and its negation.
     """
-    return select_columns(df.filter(predicate), columns)
+    found = df.filter(predicate)
+    return select_columns(found if order_by is None else sort_results(found, order_by), columns)
 
 
 def _all_match(columns: Sequence[str], terms: Sequence[str | Column], **flags) -> Column:
@@ -76,28 +81,28 @@ def any_slot_predicate(columns: Sequence[str], term: str | Column, **flags) -> C
     return cond
 
 
-def podium_by_nation(df: DataFrame, gold: str, silver: str, bronze: str, **flags) -> DataFrame:
+def podium_by_nation(df: DataFrame, gold: str, silver: str, bronze: str, order_by: str | Column | None = None, **flags) -> DataFrame:
     """Editions whose gold, silver and bronze nations match the terms in order.
 
     The nations are the question and the winners the answer, so the medalist
     columns are returned.
     """
-    return search(df, podium_predicate(NATION_COLUMNS, [gold, silver, bronze], **flags), MEDALIST_VIEW)
+    return search(df, podium_predicate(NATION_COLUMNS, [gold, silver, bronze], **flags), MEDALIST_VIEW, order_by)
 
 
-def podium_by_medalist(df: DataFrame, gold: str, silver: str, bronze: str, **flags) -> DataFrame:
+def podium_by_medalist(df: DataFrame, gold: str, silver: str, bronze: str, order_by: str | Column | None = None, **flags) -> DataFrame:
     """Editions whose gold, silver and bronze winners match the terms in order."""
-    return search(df, podium_predicate(MEDALIST_COLUMNS, [gold, silver, bronze], **flags), MEDALIST_VIEW)
+    return search(df, podium_predicate(MEDALIST_COLUMNS, [gold, silver, bronze], **flags), MEDALIST_VIEW, order_by)
 
 
-def podium_any_order(df: DataFrame, nations: Sequence[str], **flags) -> DataFrame:
+def podium_any_order(df: DataFrame, nations: Sequence[str], order_by: str | Column | None = None, **flags) -> DataFrame:
     """Editions where the three nation terms fill the podium in any order."""
-    return search(df, any_order_predicate(NATION_COLUMNS, list(nations), **flags), NATION_VIEW)
+    return search(df, any_order_predicate(NATION_COLUMNS, list(nations), **flags), NATION_VIEW, order_by)
 
 
-def medals_of(df: DataFrame, name: str, **flags) -> DataFrame:
+def medals_of(df: DataFrame, name: str, order_by: str | Column | None = None, **flags) -> DataFrame:
     """Editions in which ``name`` appears in any medal slot, once per edition."""
-    return search(df, any_slot_predicate(MEDALIST_COLUMNS, name, **flags), MEDALIST_VIEW)
+    return search(df, any_slot_predicate(MEDALIST_COLUMNS, name, **flags), MEDALIST_VIEW, order_by)
 
 
 # --- ordered, capped result pages -------------------------------------------

@@ -13,7 +13,7 @@ def run_sql(
     sql: str,
     args: dict | None = None,
     order_by: str | Column | None = None,
-    limit: int | None = 1000,
+    limit: int | None = None,
     view: str = "Medals",
 ) -> DataFrame:
     """Register ``medals`` as ``view`` and run the user's SQL.
@@ -21,7 +21,7 @@ def run_sql(
     Parameters are bound as values (``:name`` markers with ``args``) instead of
     being pasted into the text.  When ``order_by`` is given the result is sorted
     on it with the other columns breaking ties; ``limit`` caps the rows
-    (``None`` lifts the cap).
+    where it is given.
     """
     medals.createOrReplaceTempView(view)
     out = spark.sql(sql, args=args) if args else spark.sql(sql)

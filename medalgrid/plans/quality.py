@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalgrid.operators import extract, feed, names, sketches
+from medalgrid.functions.text import tied_names
 from medalgrid.operators.pages import latest_pages
 from medalgrid.plans.common import load, medals_from_lines
 from medalgrid.plans.pages import classified_rows
@@ -40,7 +41,7 @@ def medalist_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFr
         )).alias("slot")
     )
     pairs = slots.select(F.explode(F.arrays_zip(
-        F.split(F.col("slot.m"), "; ").alias("medalist"), F.split(F.col("slot.n"), "; ").alias("nation")
+        tied_names(F.col("slot.m")).alias("medalist"), tied_names(F.col("slot.n")).alias("nation")
     )).alias("p"))
     line_names = pairs.select(F.col("p.medalist").alias("medalist"), F.col("p.nation").alias("nation"),
                               F.lit("lines").alias("source"))
@@ -90,8 +91,9 @@ def approx_common_podiums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_html_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and tail html sizes of the stored pages per page kind."""
-    pages = latest_pages(load(spark, tables_dir, "site_pages")).select("kind", F.length("html").alias("length"))
-    return sketches.size_quantiles(pages, "kind", "length")
+    # The html column is replaced by its length first, so that no page text is shuffled.
+    sizes = load(spark, tables_dir, "site_pages").withColumn("html", F.length("html"))
+    return sketches.size_quantiles(latest_pages(sizes), "kind", "html")
 
 
 def nation_medal_table_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

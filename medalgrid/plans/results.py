@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from medalgrid.functions.terms import criterion
 from medalgrid.operators import quality, ranking, search
@@ -54,14 +56,23 @@ def medals_of(spark: SparkSession, tables_dir: str, name: str = "O'") -> DataFra
     return search.medals_of(load(spark, tables_dir, "result_lines"), name)
 
 
-def custom_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An example ad hoc search: ((Year has 19 and Sport has Lift) or gold nation
-    has Dorwenia) and not bronze nation has Isfanuvik, all nine columns."""
-    lines = load(spark, tables_dir, "result_lines")
-    predicate = (
-        (criterion("Year", "19") & criterion("Sport", "Lift")) | criterion("Gold_Nation", "Dorwenia")
-    ) & ~criterion("Bronze_Nation", "Isfanuvik")
-    return search.search(lines, predicate)
+def custom_search(
+    spark: SparkSession,
+    tables_dir: str,
+    predicate: Column | None = None,
+    columns: Sequence[str] | None = None,
+    order_by: str | Column | None = None,
+) -> DataFrame:
+    """Chosen columns of the result lines for which ``predicate`` is true.
+
+    Without a predicate, an example: ((Year has 19 and Sport has Lift) or gold
+    nation has Dorwenia) and not bronze nation has Isfanuvik.
+    """
+    if predicate is None:
+        predicate = (
+            (criterion("Year", "19") & criterion("Sport", "Lift")) | criterion("Gold_Nation", "Dorwenia")
+        ) & ~criterion("Bronze_Nation", "Isfanuvik")
+    return search.search(load(spark, tables_dir, "result_lines"), predicate, columns, order_by)
 
 
 def run_sql(
@@ -70,7 +81,7 @@ def run_sql(
     sql: str = "SELECT Sport, count(*) AS editions, count(DISTINCT Discipline) AS disciplines "
                "FROM Medals GROUP BY Sport",
     order_by: str | None = "editions",
-    limit: int | None = 1000,
+    limit: int | None = None,
     args: dict | None = None,
 ) -> DataFrame:
     """Run user SQL over the normalised medals table registered as ``Medals``.
@@ -144,7 +155,8 @@ def _medals_cte() -> str:
     from medalgrid.functions.text import JSON_STRING_ARRAY
     from medalgrid.schema import TEXT_COLUMNS
 
-    rx = JSON_STRING_ARRAY.replace("'", "''")
+    # DuckDB's patterns have no possessive repeats and need none.
+    rx = JSON_STRING_ARRAY.replace("++", "+").replace("*+", "*").replace("'", "''")
     slots = ",\n  ".join(_SLOT_SQL.format(c=c, rx=rx) for c in TEXT_COLUMNS)
     return "WITH medals AS (" + MEDALS_FROM_LINES_SQL.format(slots=slots) + ")\n"
 

@@ -23,7 +23,9 @@ def monthly_batches(fetches: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     month = F.date_trunc("month", F.col("fetched_at"))
     months = [r[0] for r in fetches.select(month.alias("m")).distinct().orderBy("m").collect()]
     for i, m in enumerate(months):
-        yield i, fetches.filter(month == F.lit(m))
+        # A range on the stored column, unlike a test of its month, lets the scan skip files and row groups.
+        end = F.lit(m) + F.expr("INTERVAL 1 MONTH")
+        yield i, fetches.filter((F.col("fetched_at") >= F.lit(m)) & (F.col("fetched_at") < end))
 
 
 def medal_rows(sports: DataFrame):

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from medalgrid.schema import MEDAL_COLUMNS, MEDALS
 
 
-# One CSV record: unquoted runs and quoted fields (with doubled quotes), up to CR LF.
-CSV_RECORD = r'((?:[^"\r\n]++|"(?:[^"]++|"")*+")*+)\r\n'
-
-
 def csv_field(value: F.Column) -> F.Column:
     """One field in the dialect: quoted only when it holds a comma, quote, CR or LF."""
     v = value.cast("string")
@@ -31,46 +27,37 @@ def write_results_csv(df: DataFrame, path: str) -> None:
     writer, so field text (line breaks inside quoted fields included) is
     written exactly.  Each task writes one part file; its first record
     carries the header line, recognised by the record number that
-    ``monotonically_increasing_id`` keeps in its low 33 bits.
+    ``monotonically_increasing_id`` keeps in its low 33 bits. An empty table
+    gives one file with the header alone.
     """
     record = F.concat_ws(",", *[csv_field(F.col(c)) for c in MEDAL_COLUMNS])
     first_in_task = (F.monotonically_increasing_id() % F.lit(1 << 33)) == 0
     header = ",".join(MEDAL_COLUMNS) + "\r\n"
     text = F.when(first_in_task, F.concat(F.lit(header), record)).otherwise(record)
-    df.select(text.alias("value")).write.mode("overwrite").option("lineSep", "\r\n").text(path)
-
-
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The data records of a written CSV folder as text, headers left out.
-
-    Each part file is read whole (it holds the rows of one writing task) and
-    cut into records at CR LF outside quotes.
-    """
-    files = spark.read.text(path, wholetext=True)
-    recs = F.posexplode(F.regexp_extract_all(F.col("value"), F.lit(CSV_RECORD), 1)).alias("_i", "line")
-    return files.select(recs).filter(F.col("_i") > 0).select("line")
+    lines = df.select(text.alias("value"))
+    if df.isEmpty():
+        lines = df.sparkSession.createDataFrame([(header.rstrip(),)], "value string").coalesce(1)
+    # A session limit on records per file would start files without a header.
+    lines.write.mode("overwrite").options(lineSep="\r\n", maxRecordsPerFile=0).text(path)
 
 
-# A comma outside quotes: an even number of quote characters follows it up to the end.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """The nine columns as text; records are read one by one, line breaks in quotes included."""
+    schema = ", ".join(f"{column} string" for column in MEDAL_COLUMNS)
+    return spark.read.schema(schema).csv(
+        path, header=True, multiLine=True, lineSep="\r\n", quote='"', escape='"',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
 
 
-def csv_value(field: F.Column) -> F.Column:
-    """A field's value: quotes removed and doubled quotes undone; an empty field is null."""
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field == "", F.lit(None).cast("string")).when(field.startswith('"'), inner).otherwise(field)
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The data records of a written CSV folder as text, headers left out."""
+    return _read_text(spark, path).select(F.concat_ws(",", *[csv_field(F.col(c)) for c in MEDAL_COLUMNS]).alias("line"))
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported CSV (header, quoted fields, CR LF records) into the medals schema.
-
-    Records are cut at CR LF outside quotes and fields at commas outside
-    quotes, so line breaks inside quoted fields come back exactly; the
-    header record of every part file is skipped.
-    """
-    rows = read_csv_records(spark, path).select(F.split(F.col("line"), FIELD_SEPARATOR, -1).alias("_fs"))
-    values = rows.select(*[csv_value(F.get(F.col("_fs"), i)).alias(c) for i, c in enumerate(MEDAL_COLUMNS)])
-    return values.select(F.col("Year").try_cast("int").alias("Year"), *MEDAL_COLUMNS[1:])
+    """Read exported CSV (header, quoted fields, CR LF records) into the medals schema."""
+    return _read_text(spark, path).withColumn("Year", F.col("Year").try_cast("int"))
 
 
 def convert_results(spark: SparkSession, src: str, json_dir: str, parquet_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from medalgrid.functions.text import host_of_url
 from medalgrid.operators import crawl, feed, fetchlog
 from medalgrid.operators.pages import successful
 from medalgrid.plans.stores import medals_store, store_medals
@@ -74,36 +73,16 @@ def start_nation_medal_counts(awards: DataFrame, out: str, checkpoint: str, avai
     return _trigger(w.foreachBatch(lambda df, bid: table.upsert(df, bid)), available_now).start()
 
 
-def start_fetch_stats(
-    log: DataFrame, out: str, checkpoint: str, available_now: bool = False, allowed_lateness: str | None = None
-) -> StreamingQuery:
+def start_fetch_stats(log: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Per host and day request statistics; a line logged twice counts once.
 
-    By default no line is ever too late, so the state keeps every request id
-    and every (host, day).  With ``allowed_lateness`` (for example
-    ``"2 days"``) a watermark on ``requested_at`` bounds the state: copies and
-    days older than the watermark are forgotten, and later lines for them are
-    dropped.
+    No line is ever too late, so the state keeps every request id and every (host, day).
     """
-    if allowed_lateness is None:
-        stats = (
-            fetchlog.host_day_columns(log.dropDuplicates(["request_id"]))
-            .groupBy("host", "day")
-            .agg(*fetchlog.stats_aggregates())
-        )
-    else:
-        timed = log.withWatermark("requested_at", allowed_lateness).dropDuplicatesWithinWatermark(["request_id"])
-        day_window = F.window("requested_at", "1 day")
-        stats = (
-            timed.select(
-                "request_id", host_of_url(F.col("url")).alias("host"), day_window.alias("_w"),
-                "status", "bytes",
-            )
-            .groupBy("host", "_w")
-            .agg(*fetchlog.stats_aggregates())
-            .select("host", fetchlog.utc_day(F.col("_w.start")).alias("day"),
-                    "requests", "ok", "client_errors", "server_errors", "no_response", "bytes")
-        )
+    stats = (
+        fetchlog.host_day_columns(log.dropDuplicates(["request_id"]))
+        .groupBy("host", "day")
+        .agg(*fetchlog.stats_aggregates())
+    )
     table = KeyedTable(log.sparkSession, out, ["host", "day"])
     w = stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return _trigger(w.foreachBatch(lambda df, bid: table.upsert(df, bid)), available_now).start()

@@ -34,14 +34,14 @@ def latest(pages: list[dict], kinds=None) -> dict[str, dict]:
     return best
 
 
+ATHLETE = re.compile(r'html">([^<]*)')
+TEAM = re.compile(r"[^>]*>[^>]*>([^<]*)")
+
+
 def winner(piece: str) -> tuple:
-    nation = piece.split('"')[0]
-    if 'html">' in piece:
-        name = piece.split('html">', 1)[1].split("<")[0]
-    else:
-        parts = piece.split(">")
-        name = parts[2].split("<")[0] if len(parts) > 2 else None
-    return (name, nation)
+    """(name, nation): the first athlete link's text, or what follows a team's two tags."""
+    found = ATHLETE.search(piece) or TEAM.match(piece)
+    return (found and found[1], re.match('[^"]*', piece)[0])
 
 
 def classify(tables_dir: str) -> list[dict]:

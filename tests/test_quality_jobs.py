@@ -7,6 +7,7 @@ import unicodedata
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from medalgrid.functions.names import identity_key_text
 from medalgrid.plans import quality
@@ -78,10 +79,36 @@ def test_identities_group_spellings(spark, sf001):
     rows = got.collect()
     by_id: dict = {}
     for r in rows:
-        by_id.setdefault(r["identity"], set()).add(r["medalist"])
-        assert identity_key_text(r["medalist"]) == r["identity"]
+        by_id.setdefault((r["identity"], tuple(r["nations"])), set()).add(r["medalist"])
     assert all(len(v) >= 2 for v in by_id.values())
-    assert all(r["spellings"] == len(by_id[r["identity"]]) for r in rows)
+    assert all(r["spellings"] == len(by_id[r["identity"], tuple(r["nations"])]) for r in rows)
+
+
+def test_identities_against_labelled_names(spark):
+    # Made-up names for the test; the number says which person a spelling stands for.
+    labelled = [
+        ("Ann Lee", "Xandia", 1), ("ann  lee", "XANDIA ", 1), ("Ann Lee", "Ystria", 2), ("ANN LEE", "Ystria", 2),
+        ("Cy M&uuml;ller", "Xandia", 3), ("Müller, Cy", "Xandia", 3), ("राम", "Xandia", 4), ("मार", "Xandia", 5),
+        ("Ann Leeds", "Xandia", 6),
+    ]
+    from medalgrid.operators.names import medalist_identities
+
+    rows = spark.createDataFrame([(m, n, "feed") for m, n, _ in labelled], "medalist string, nation string, source string")
+    got: dict = {}
+    for r in medalist_identities(rows, min_spellings=1).collect():
+        got.setdefault((r["identity"], tuple(r["nations"])), set()).update((r["medalist"], n) for n in r["nations"])
+    people: dict = {}
+    for m, n, who in labelled:
+        people.setdefault(who, set()).add(m)
+    assert sorted(sorted({m for m, _ in group}) for group in got.values()) == sorted(sorted(x) for x in people.values())
+
+
+def test_tied_names(spark):
+    from medalgrid.functions.text import tied_names
+
+    # Made-up slots for the test.
+    rows = spark.createDataFrame([("A; B",), ("['A', 'B']",), ("""["O'Neil", 'B']""",), ("A",)], "s string")
+    assert [r[0] for r in rows.select(tied_names(F.col("s"))).collect()] == [["A", "B"], ["A", "B"], ["O'Neil", "B"], ["A"]]
 
 
 @pytest.mark.parametrize("which", ["odd", "sf001"])

@@ -82,10 +82,10 @@ def test_restart_resumes_without_loss_or_doubling(spark, sf001, tmp_path):
     same(got, feed_jobs.nation_medal_table(spark, sf001))
 
 
-def test_fetch_stats_with_generous_lateness_matches_batch(spark, sf001, tmp_path):
+def test_fetch_stats_match_batch(spark, sf001, tmp_path):
     stream = jobs.stream_table(spark, sf001, "fetch_log")
     out, ck = str(tmp_path / "o"), str(tmp_path / "c")
-    jobs._drain(jobs.start_fetch_stats(stream, out, ck, available_now=True, allowed_lateness="800 days"))
+    jobs._drain(jobs.start_fetch_stats(stream, out, ck, available_now=True))
     got = jobs._read_or_empty(
         spark, out,
         "host string, day date, requests bigint, ok bigint, client_errors bigint, "
