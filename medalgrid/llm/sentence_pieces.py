@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 #: Entries kept in a task's word table and in its table of piece pairs.
-MAX_KNOWN = 1_000_000
+MAX_KNOWN = 500_000
 #: Characters of text that are turned into piece lists at a time.
 SLICE_CHARS = 1 << 21
 
