@@ -20,8 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from medalgrid.llm import exchange, textarrays
 from medalgrid.llm.suffix_order import suffix_order
@@ -108,6 +108,7 @@ def _marked(piece: textarrays.Texts, spans: pa.Array) -> np.ndarray:
 def _send_stretches(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Send the text of candidate stretches; those that a block holds twice are folded there."""
     for batch in batches:
+        batch = batch.filter(pc.is_valid(batch.column("spans")))
         ids, spans = batch.column("doc_id").to_numpy(), batch.column("spans")
         for piece in textarrays.text_slices(batch.column("text"), BLOCK_BYTES):
             anchors, owner, first, sizes = _stretches(piece)
@@ -232,7 +233,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     shards = exchange.shard_count(docs.sparkSession)
     anchors = docs.mapInArrow(lambda batches: _send_anchors(batches, shards), _SEEDS_DDL)
     candidates = exchange.with_spans(docs, anchors.groupBy("shard").applyInArrow(_shared_anchors, exchange.SPANS))
-    stretches = candidates.where(F.col("spans").isNotNull()).mapInArrow(lambda batches: _send_stretches(batches, shards), _TEXTS_DDL)
+    # Documents without candidates are skipped in the task, not by a filter: so both joins read one shuffle of the texts.
+    stretches = candidates.mapInArrow(lambda batches: _send_stretches(batches, shards), _TEXTS_DDL)
     answers = stretches.groupBy("shard").applyInArrow(_order_shard, exchange.SPANS)
     return exchange.with_spans(docs, answers).mapInArrow(
         _finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
