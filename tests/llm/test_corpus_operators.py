@@ -204,7 +204,7 @@ def test_tool_messages_are_linked_ordered_and_checked(spark):
 
 def test_language_model_sums_to_one_and_prefers_its_own_text(spark, docs):
     good = spark.createDataFrame([(k, f"the cat sat on the mat and {w} ran home. " * 5, "en") for k, w in enumerate(["he", "she", "it", "one"])], "doc_id long, text string, lang string")
-    model = language_model.fit(good)
+    model = language_model.fit_letters(good)
     sums = np.exp2(model.astype(np.float64)).reshape(-1, language_model.CLASSES).sum(axis=1)
     assert np.allclose(sums, 1, atol=1e-4)
     junk = spark.createDataFrame([(10, "%%$ XQ ||| ZZ## 99", "en"), (11, None, "en"), (12, good.first().text, None)], "doc_id long, text string, lang string")
@@ -212,6 +212,34 @@ def test_language_model_sums_to_one_and_prefers_its_own_text(spark, docs):
     assert rated == {0: True, 1: True, 2: True, 3: True, 10: False, 11: False, 12: True}
 
 
+def test_known_words_follow_the_other_half_of_the_trusted_text(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice(["sun", "sea", "salt", "sail", f"w{rng.randint(0, 40)}"]) for _ in range(30)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' AS lang")
+    letters = language_model.fit_letters(docs)
+    known, rest = language_model.fit_words(docs, letters)
+    found = {r.doc_id: r.perplexity for r in language_model.score(docs, letters, known, rest).collect()}
+
+    half = language_model.half_of(np.arange(len(texts)))
+    counts = [Counter(w for k, t in enumerate(texts) if half[k] != h for w in t.split()) for h in (0, 1)]
+    kinds = Counter(n for c in counts for n in c.values())
+    share = kinds[1] / (kinds[1] + 2 * kinds[2])
+    discounts = [k - (k + 1) * share * kinds[k + 1] / kinds[k] if kinds[1] and kinds[2] and kinds[3] else (0.5, 0.75, 0.9)[k - 1] for k in (1, 2, 3)]
+    discounts = [min(max(d, 0.05), k) for k, d in enumerate(discounts, 1)]
+    classes = lambda word: [0, 0, 0, *(int(language_model._CLASS[b]) for b in word.encode()), 1]
+    for k, text in enumerate(texts):
+        own = counts[half[k]]
+        total = sum(own.values())
+        held = sum(discounts[min(n, 3) - 1] for n in own.values()) / total
+        bits = 0.0
+        for word in text.split():
+            symbols = classes(word)
+            spelled = sum(letters[((a * 48 + b) * 48 + c) * 48 + d] for a, b, c, d in zip(symbols, symbols[1:], symbols[2:], symbols[3:]))
+            seen = (own[word] - discounts[min(own[word], 3) - 1]) / total if own[word] else 0
+            bits += np.log2(seen + held * 2.0**spelled)
+        assert found[k] == pytest.approx(2 ** (-bits / (len(text) + 1)), rel=1e-4)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (
