@@ -204,7 +204,7 @@ def test_tool_messages_are_linked_ordered_and_checked(spark):
 
 def test_language_model_sums_to_one_and_prefers_its_own_text(spark, docs):
     good = spark.createDataFrame([(k, f"the cat sat on the mat and {w} ran home. " * 5, "en") for k, w in enumerate(["he", "she", "it", "one"])], "doc_id long, text string, lang string")
-    model = language_model.fit_letters(good)
+    model, _, _ = language_model.fit(good, good.select("doc_id"))
     sums = np.exp2(model.astype(np.float64)).reshape(-1, language_model.CLASSES).sum(axis=1)
     assert np.allclose(sums, 1, atol=1e-4)
     junk = spark.createDataFrame([(10, "%%$ XQ ||| ZZ## 99", "en"), (11, None, "en"), (12, good.first().text, None)], "doc_id long, text string, lang string")
@@ -216,8 +216,7 @@ def test_known_words_follow_the_other_half_of_the_trusted_text(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choice(["sun", "sea", "salt", "sail", f"w{rng.randint(0, 40)}"]) for _ in range(30)) for _ in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' AS lang")
-    letters = language_model.fit_letters(docs)
-    known, rest = language_model.fit_words(docs, letters)
+    letters, known, rest = language_model.fit(docs, docs.select("doc_id"))
     found = {r.doc_id: r.perplexity for r in language_model.score(docs, letters, known, rest).collect()}
 
     half = language_model.half_of(np.arange(len(texts)))
