@@ -11,6 +11,7 @@ import re
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +69,10 @@ def _nation_key(s: pd.Series) -> pd.Series:
     return s.map(nation_key_text)
 
 
+def _composed(s: pd.Series) -> pd.Series:
+    return s.map(lambda text: None if text is None else unicodedata.normalize("NFC", text))
+
+
 # Marked nondeterministic so the optimizer keeps them where they are written:
 # after the aggregation to distinct spellings.  A deterministic UDF lets a
 # filter on its result be pushed below that aggregation, running Python once
@@ -75,3 +80,14 @@ def _nation_key(s: pd.Series) -> pd.Series:
 canonical_nation = F.pandas_udf(_canonical_nation, T.StringType()).asNondeterministic()
 identity_key = F.pandas_udf(_identity_key, T.StringType()).asNondeterministic()
 nation_key = F.pandas_udf(_nation_key, T.StringType()).asNondeterministic()
+composed = F.pandas_udf(_composed, T.StringType()).asNondeterministic()
+
+#: Entities in exported names; the ampersand comes last, so that nothing is decoded twice.
+ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
+
+
+def plain_name(name: Column) -> Column:
+    """A name with entities decoded, accents composed and no spaces at its ends; case stays."""
+    for entity, character in ENTITIES.items():
+        name = F.replace(name, F.lit(entity), F.lit(character))
+    return F.trim(composed(name))

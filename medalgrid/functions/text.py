@@ -55,3 +55,23 @@ def tied_names(slot: Column) -> Column:
     """The names in a slot: ``A; B`` or the list text ``['A', 'B']``."""
     listed = F.split(F.substring(slot, F.lit(3), F.length(slot) - 4), r"['\"], ['\"]")
     return F.when(slot.rlike(r"^\[['\"].*['\"]\]\z"), listed).otherwise(F.split(slot, TIE_SEPARATOR))
+
+
+# One string of the exporter's own list text: single or double quotes, a backslash before literal characters.
+_LISTED = r"""(?:'(?:[^'\\]|\\[\s\S])*+'|"(?:[^"\\]|\\[\s\S])*+")"""
+
+
+def slot_names(slot: Column) -> Column:
+    """All names in a medal slot, whatever its spelling; an empty list for null and ``''``.
+
+    Reads a JSON array of strings, list text such as ``['A', "O'B"]``, and ``A; B``.
+    """
+    quoted = F.regexp_extract_all(slot, F.lit(_LISTED), F.lit(0))
+    listed = F.transform(quoted, lambda x: F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), r"\\([\s\S])", "$1"))
+    return (
+        F.when(slot.isNull() | (slot == ""), F.array().cast("array<string>"))
+        .when(~slot.rlike(LIST_START), F.split(slot, TIE_SEPARATOR))
+        .when(slot.rlike(JSON_STRING_ARRAY), F.from_json(slot, "array<string>"))
+        .when(slot.rlike(rf"^\[{_LISTED}(?:, {_LISTED})*+\]\z"), listed)
+        .otherwise(F.split(slot, TIE_SEPARATOR))
+    )

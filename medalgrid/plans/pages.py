@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from medalgrid.functions.text import host_of
 from medalgrid.operators import crawl, extract, ranking
-from medalgrid.operators.pages import latest_pages
+from medalgrid.operators.pages import latest_pages, standing_periods, successful
 from medalgrid.plans.common import load, written
-from medalgrid.schema import NATION_COLUMNS
+from medalgrid.schema import MEDAL_COLUMNS, NATION_COLUMNS
 from medalgrid.session import new_run_dir
 
 def classified_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,6 +107,16 @@ def page_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refetches whose content changed."""
     return crawl.page_changes(load(spark, tables_dir, "site_pages"))
 
+def medal_revision_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every medal row that a result page has ever shown, with the period in which it stood."""
+    fetches = successful(load(spark, tables_dir, "site_pages")).where("kind = 'discipline'")
+    # The extraction carries its page key along unread, so here a key names one fetch.
+    keyed = fetches.select(F.struct("page_key", "fetched_at", "fetch_id").alias("page_key"), "html")
+    medals = extract.medals_from_podiums(extract.podiums(extract.classify_rows(keyed, load(spark, tables_dir, "sport_codes"))))
+    shown = medals.select(F.col("page_key").alias("fetch"), *MEDAL_COLUMNS)
+    return written(standing_periods(shown, fetches), "medal-revisions", out_dir)
+
+
 def crawl_coverage_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: links found, pages stored, result rows kept and rejected.
 

@@ -13,6 +13,7 @@ from medalgrid.plans.common import load, medals_from_lines, written
 from medalgrid.schema import NATION_COLUMNS
 from medalgrid.session import new_run_dir
 from medalgrid.sources.csv import read_csv_records, write_results_csv
+from medalgrid.sources.results import awards_from_lines
 
 
 def common_podiums_by_nation(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -111,6 +112,11 @@ def load_results_json(spark: SparkSession, tables_dir: str, out_dir: str | None
     return written(medals_from_lines(spark, tables_dir), "medals", out_dir)
 
 
+def result_lines_to_awards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write an awards table, one row per winner, from the exported result lines."""
+    return written(awards_from_lines(load(spark, tables_dir, "result_lines")), "line-awards", out_dir)
+
+
 def dedupe_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct result lines with their copy counts."""
     return quality.dedupe_lines(load(spark, tables_dir, "result_lines"))

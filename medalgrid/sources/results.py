@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalgrid.functions.text import normalise_slot, parse_year
-from medalgrid.schema import MEDAL_COLUMNS, RESULT_LINES, TEXT_COLUMNS
+from medalgrid.functions.text import normalise_slot, parse_year, slot_names
+from medalgrid.schema import MEDAL_COLUMNS, MEDALIST_COLUMNS, NATION_COLUMNS, RESULT_LINES, TEXT_COLUMNS
 
 
 def normalise_results(lines: DataFrame) -> DataFrame:
@@ -26,6 +26,27 @@ def normalise_results(lines: DataFrame) -> DataFrame:
     )
 
 
+def awards_from_lines(lines: DataFrame) -> DataFrame:
+    """One row per winner of the distinct result lines.
+
+    ``tie_pos`` numbers the winners of a slot; where its lists of medalists and
+    nations differ in length, the missing side is null.
+    """
+    slots = F.array(
+        *[
+            F.struct(F.lit(place).alias("place"), F.arrays_zip(slot_names(F.col(m)).alias("medalist"), slot_names(F.col(n)).alias("nation")).alias("winners"))
+            for place, (m, n) in enumerate(zip(MEDALIST_COLUMNS, NATION_COLUMNS), 1)
+        ]
+    )
+    event = [parse_year(F.col("Year")).alias("Year"), *[normalise_slot(F.col(c)).alias(c) for c in ("Sport", "Discipline")]]
+    per_slot = lines.select(*MEDAL_COLUMNS).distinct().select(*event, F.explode(slots).alias("slot"))
+    winners = per_slot.select("Year", "Sport", "Discipline", "slot.place", F.posexplode("slot.winners").alias("at", "winner"))
+    return winners.select(
+        "Year", "Sport", "Discipline", "place", (F.col("at") + 1).cast("int").alias("tie_pos"),
+        F.col("winner")["medalist"].alias("medalist"), F.col("winner")["nation"].alias("nation"),
+    )
+
+
 def read_results_json(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Read JSON lines and normalise them into the medals table.
 
