@@ -57,6 +57,11 @@ def _starts(sizes: np.ndarray) -> np.ndarray:
     return np.cumsum(sizes) - sizes
 
 
+def _mostly_fixed(sizes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Whether enough words of each line are fixed for a template."""
+    return np.add.reduceat(tokens != VARIABLE, _starts(sizes), dtype=np.int64) >= FIXED_SHARE * sizes
+
+
 def _leaves(sizes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """The tree's leaf for each line: number of words, then the first words."""
     leaf = textarrays.mix(sizes.astype(np.uint64))
@@ -88,10 +93,13 @@ def _send(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
         if len(docs):
             starts = _starts(sizes)
             rank = _rank_in_line(textarrays.span_hashes(tokens.astype(np.uint64), starts, starts + sizes), docs)
+            fixed = _mostly_fixed(sizes, tokens)
         else:
-            rank = docs
+            rank, fixed = docs, docs > 0
+        # Lines beyond the first ones that are mostly variable stay: they need no answer, and those sent count for them.
         beyond = rank >= MIN_DOCUMENTS
-        decided = exchange.merged_spans(docs[beyond], lines[beyond], lines[beyond] + 1)
+        gone = beyond & fixed
+        decided = exchange.merged_spans(docs[gone], lines[gone], lines[gone] + 1)
         tokens = tokens[np.repeat(~beyond, sizes)]
         docs, lines, sizes = docs[~beyond], lines[~beyond], sizes[~beyond]
         shard_of = (_leaves(sizes, tokens) % np.uint64(shards)).astype(np.int64) if len(docs) else docs
@@ -144,10 +152,9 @@ def _recurring(table: pa.Table) -> pa.Table:
         place = np.arange(len(tokens)) - np.repeat(starts, sizes)
         at = textarrays.mix(np.repeat(leaf, sizes) + place.astype(np.uint64)) ^ tokens
         tokens[_documents_of(at, np.repeat(docs, sizes)) < MIN_DOCUMENTS] = VARIABLE
-        fixed = np.add.reduceat(tokens != VARIABLE, starts)
         template = textarrays.mix(leaf ^ textarrays.span_hashes(tokens.astype(np.uint64), starts, starts + sizes))
         first, _ = exchange.smallest_owner(template, docs)
-        gone = (fixed >= FIXED_SHARE * sizes) & (_documents_of(template, docs) >= MIN_DOCUMENTS) & (docs > first)
+        gone = _mostly_fixed(sizes, tokens) & (_documents_of(template, docs) >= MIN_DOCUMENTS) & (docs > first)
         found.append((docs[gone], lines[gone], lines[gone] + 1))
     found.append((np.zeros(0, dtype=np.int64),) * 3)
     return pa.Table.from_batches([exchange.span_rows(*(np.concatenate(column) for column in zip(*found)))])

@@ -138,6 +138,14 @@ def test_recurring_lines_go_but_for_the_first(spark):
     assert all(texts[k][0].startswith("own text") or texts[k][1] == 2 for k in range(1, 12))
 
 
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_rows_of_numbers_stay_however_documents_fall_into_blocks(spark, blocks):
+    rows = [(k, f"{k} {k + 7} {k * 3} {k + 50} {k * k}\nsee the notes below table {k}") for k in range(30)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, blocks), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {k: text if k == 0 else text.split("\n")[0] for k, text in rows}
+
+
 def test_passages_are_found_with_edits_and_not_without_cause(spark, docs):
     rng = random.Random(1)
     passage = " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(30))
