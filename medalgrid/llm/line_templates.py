@@ -7,8 +7,13 @@ that then read alike share a template, if most of their words are fixed. A
 template found in 10 documents or more is boilerplate: the document with the smallest
 ``doc_id`` keeps its line, the others lose it.
 
-Defined results for odd input: a null text stays null; lines of fewer than 5
-words always stay, since short lines recur by chance; a document without ``doc_id``
+Lines of fewer than 5 words recur by chance too, so they have no variable fields:
+they are boilerplate if all their words are equal in a share of all documents, 1 % for
+one word and a fifth of that for each further word, and in 10 documents at least. Most of
+their words have to be free of digits, and one needs a letter, since numbers are data and
+lone marks such as brackets are structure.
+
+Defined results for odd input: a null text stays null; a document without ``doc_id``
 is kept whole and takes no part in the comparison; rows that share a ``doc_id``
 have to be copies of each other. All columns pass through; existing columns
 named ``n_lines``, ``n_dropped`` or ``spans`` are replaced.
@@ -21,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medalgrid.llm import exchange, textarrays
@@ -31,9 +37,15 @@ MIN_WORDS = 5
 DEPTH = 3
 #: Share of a template's words that have to be fixed.
 FIXED_SHARE = 0.7
+#: Share of all documents that makes a line of one word boilerplate, and what each further word leaves of it.
+SHORT_SHARE = 0.01
+SHARE_PER_WORD = 0.2
 BLOCK_BYTES = 12 << 20
 VARIABLE = np.uint32(1)
 
+_BLANK = r" \t\x0B\f\r"
+_SHORT_LINE = rf"(?md)^[{_BLANK}]*+(?:[^\n{_BLANK}]++[{_BLANK}]*+){{1,{MIN_WORDS - 1}}}$"
+
 _DIGIT = np.zeros(256, dtype=np.int64)
 _DIGIT[ord("0") : ord("9") + 1] = 1
 
@@ -160,16 +172,43 @@ def _recurring(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([exchange.span_rows(*(np.concatenate(column) for column in zip(*found)))])
 
 
-def _finish(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _common_short_lines(docs: DataFrame) -> dict[bytes, int]:
+    """Short boilerplate lines, one space between words, and the first document of each.
+
+    A line needs a share of all documents, so their number doesn't grow with the corpus.
+    """
+    docs = docs.where("doc_id IS NOT NULL")
+    lines = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(_SHORT_LINE), F.lit(0))).alias("line"))
+    lines = lines.select("doc_id", F.trim(F.regexp_replace("line", f"[{_BLANK}]+", " ")).alias("line")).distinct()
+    words = F.split("line", " ")
+    fixed = F.size(F.filter(words, lambda word: ~word.rlike("[0-9]")))
+    share = SHORT_SHARE * F.pow(F.lit(SHARE_PER_WORD), F.size(words) - 1)
+    common = (
+        lines.groupBy("line")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+        .where((F.col("n") >= MIN_DOCUMENTS) & F.col("line").rlike(r"\p{L}") & (fixed >= FIXED_SHARE * F.size(words)))
+        .crossJoin(F.broadcast(docs.agg(F.count_distinct("doc_id").alias("total"))))
+        .where(F.col("n") >= share * F.col("total"))
+    )
+    return {row.line.encode(): row["first"] for row in common.select("line", "first").collect()}
+
+
+def _finish(batches: Iterator[pa.RecordBatch], names: list[str], short: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    def stays(line: str, doc: int) -> bool:
+        words = line.encode().split(None, MIN_WORDS - 1)
+        return len(words) >= MIN_WORDS or doc <= short.get(b" ".join(words), doc)
+
     for batch in batches:
         texts, totals, dropped = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans")):
+        for doc, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("spans")):
             text = text.as_py()
             lines = text.split("\n") if text else []
             totals.append(len(lines))
             starts, ends = exchange.flat_spans(spans)
             for start, end in zip(reversed(starts), reversed(ends)):
                 del lines[start:end]
+            if short and doc is not None:
+                lines = [line for line in lines if stays(line, doc)]
             dropped.append(totals[-1] - len(lines))
             texts.append("\n".join(lines) if text else text)
         new = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(totals, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())}
@@ -183,5 +222,5 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     blocks = docs.select("doc_id", "text").mapInArrow(lambda batches: _send(batches, shards), _BLOCK_DDL)
     answers = blocks.groupBy("shard").applyInArrow(_recurring, exchange.SPANS)
     schema = T.StructType([*docs.schema, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
-    names = schema.names
-    return exchange.with_spans(docs, answers).mapInArrow(lambda batches: _finish(batches, names), schema)
+    names, short = schema.names, _common_short_lines(docs)
+    return exchange.with_spans(docs, answers).mapInArrow(lambda batches: _finish(batches, names, short), schema)

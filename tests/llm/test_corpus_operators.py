@@ -146,6 +146,17 @@ def test_rows_of_numbers_stay_however_documents_fall_into_blocks(spark, blocks):
     assert got == {k: text if k == 0 else text.split("\n")[0] for k, text in rows}
 
 
+def test_short_lines_go_if_a_share_of_documents_has_them(spark):
+    """Of 2000 documents, one word needs 20, two words need 10; numbers and lone marks stay."""
+    lines = {"Menu": 25, "Perhaps": 15, "All  rights\treserved.": 12, "Read more": 9, "}": 500, "12 15": 500, "© 2020 Example Ltd.": 30}
+    rows = [(k, "\n".join([f"own{k}", *(line for line, n in lines.items() if k < n)])) for k in range(2000)]
+    docs = spark.createDataFrame([*rows, (None, "Menu"), rows[1]], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.text, r.n_dropped) for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got[0] == (rows[0][1], 0) and got[None] == ("Menu", 0)
+    assert got[1] == ("own1\nPerhaps\nRead more\n}\n12 15", 3)
+    assert got[28] == ("own28\n}\n12 15", 1) and got[600] == ("own600", 0)
+
+
 def test_passages_are_found_with_edits_and_not_without_cause(spark, docs):
     rng = random.Random(1)
     passage = " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(30))
