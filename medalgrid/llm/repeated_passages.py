@@ -66,7 +66,6 @@ def _send(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
         runs = np.flatnonzero(np.r_[True, ~joined]) if len(frames) else np.zeros(0, dtype=np.int64)
         sizes = np.diff(np.r_[runs, len(frames)])
         shard_of = (anchors[runs] % np.uint64(shards)).astype(np.int64)
-        prints = (frames >> np.uint64(32)).astype(np.uint32)
         rows = zip(
             exchange.by_shard(shards, shard_of),
             exchange.by_shard(shards, np.repeat(shard_of, sizes)),
@@ -75,11 +74,10 @@ def _send(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
         columns = [
             {
                 "shard": k,
-                "anchors": anchors[runs[r]].tobytes(),
                 "docs": exchange.pack(docs[runs[r]]),
                 "first": exchange.pack(first[runs[r]]),
                 "sizes": exchange.pack(sizes[r]),
-                "prints": prints[f].tobytes(),
+                "frames": frames[f].tobytes(),
                 "decided": exchange.pack_all(*(x[d] for x in decided)),
             }
             for k, (r, f, d) in enumerate(rows)
@@ -88,20 +86,22 @@ def _send(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_pylist(columns, schema=_BLOCK)
 
 
-_BLOCK = pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in ("anchors", "docs", "first", "sizes", "prints", "decided"))])
-_BLOCK_DDL = "shard int, anchors binary, docs binary, first binary, sizes binary, prints binary, decided binary"
+_BLOCK = pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in ("docs", "first", "sizes", "frames", "decided"))])
+_BLOCK_DDL = "shard int, docs binary, first binary, sizes binary, frames binary, decided binary"
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Extend the anchors of one shard against each other; return spans that a smaller document has too."""
+    """Extend the anchors of one shard against each other; return spans that a smaller document has too.
+
+    Equal frames have equal anchors, so their whole 64-bit hashes tell them apart, also around one frequent anchor.
+    """
     joined = {name: [v.as_py() for v in table.column(name)] for name in table.column_names[1:]}
     whole = lambda name: np.concatenate([exchange.unpack(v) for v in joined[name]])
     sizes = whole("sizes")
-    anchors = np.repeat(np.frombuffer(b"".join(joined["anchors"]), dtype=np.uint64), sizes)
-    prints = np.frombuffer(b"".join(joined["prints"]), dtype=np.uint32)
+    frames = np.frombuffer(b"".join(joined["frames"]), dtype=np.uint64)
     docs, runs = np.repeat(whole("docs"), sizes), whole("first")
-    first = np.repeat(runs - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(len(prints)) if len(sizes) else runs
-    owner, _ = exchange.smallest_owner(textarrays.mix(anchors ^ textarrays.mix(prints.astype(np.uint64))), docs)
+    first = np.repeat(runs - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(len(frames)) if len(sizes) else runs
+    owner, _ = exchange.smallest_owner(frames, docs)
     found = docs > owner
     decided = [exchange.unpack_all(v, 3) for v in joined["decided"]]
     spans = [np.concatenate([own, *(d[k] for d in decided)]) for k, own in enumerate((docs[found], first[found], first[found] + FRAME))]

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from medalgrid.llm import (
@@ -22,6 +23,7 @@ from medalgrid.llm import (
     repeated_passages,
     repeated_strings,
     sentence_pieces,
+    textarrays,
     tool_calls,
     warc,
 )
@@ -79,6 +81,22 @@ def test_repeated_passages_against_brute_force(docs):
         assert (row.n_words, row.n_removed, row.kept_text) == (len(gone), sum(gone), kept)
 
 
+def test_different_words_around_a_frequent_phrase_stay(spark):
+    """Two passages around one phrase whose hashes agree in their upper half are still different."""
+    phrases = [" ".join(f"p{k}x{j}" for j in range(repeated_passages.ANCHOR)) for k in range(2000)]
+    words = textarrays.words_of(next(textarrays.text_slices(pa.array(phrases))))
+    phrase = phrases[int(np.argmin(textarrays.span_hashes(words.hashes, words.bounds[:-1], words.bounds[1:])))]
+    texts = [f"{phrase} a{k} b{k} c{k} d{k} e{k} f{k}" for k in range(400_000)]
+    frames, anchors, docs, _ = repeated_passages._frames(np.arange(len(texts)), pa.array(texts, pa.large_string()))
+    order = np.lexsort((frames, anchors))
+    frames, anchors, docs = frames[order], anchors[order], docs[order]
+    alike = np.flatnonzero((anchors[1:] == anchors[:-1]) & (frames[1:] >> np.uint64(32) == frames[:-1] >> np.uint64(32)))
+    rows = [(int(k), texts[k]) for k in sorted({*docs[alike], *docs[alike + 1]})]
+    assert rows
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept_text for r in got} == dict(rows)
+
+
 def test_repeated_strings_against_brute_force(docs):
     data = [(text or "").encode() for text in _texts()]
     owner = _owners(data, 50)
