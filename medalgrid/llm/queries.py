@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalgrid.llm import decontamination, language_model, line_templates, near_duplicates, quality_rules, repeated_passages, repeated_strings, sentence_pieces, warc
-from medalgrid.session import new_run_dir
+from medalgrid.llm import decontamination, hard_negatives, language_model, line_templates, near_duplicates, quality_rules, repeated_passages, repeated_strings, sentence_pieces, token_counts, vector_codes, warc
+from medalgrid.session import broadcast_if_small, cut_lineage, new_run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,32 @@ def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the texts labelled as good."""
     trusted = _table(spark, tables_dir, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0")
     return language_model.classify(_table(spark, tables_dir, "documents"), trusted)
+
+
+def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five positives of every 50th vector; every 7th label is shifted to stand for mislabelled rows."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(_table(spark, tables_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte code and squared error of every vector, with the error summed by label."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    codebooks = vector_codes.learn_codebooks(vectors)
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    codes = cut_lineage(vector_codes.encode_vectors(vectors.select("vec_id", "label", "embedding"), codebooks).drop("embedding"))
+    by_label = codes.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"),
+    )
+
+
+def count_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of ``limit`` tokens."""
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
