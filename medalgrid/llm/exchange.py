@@ -10,7 +10,7 @@ different fingerprints and of blocks, not by how often one of them occurs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medalgrid.llm import textarrays
+
 SPANS = "doc_id long, spans array<int>"
 
 
@@ -91,6 +93,17 @@ def span_rows(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Reco
     return pa.RecordBatch.from_arrays([pa.array(docs[first], pa.int64()), lists], names=["doc_id", "spans"])
 
 
+def ask_shards(blocks: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Answers of all shards to the blocks sent to them."""
+
+    def run(table: pa.Table) -> pa.Table:
+        spans = answer(table)
+        textarrays.give_back_memory()
+        return spans
+
+    return blocks.groupBy("shard").applyInArrow(run, SPANS)
+
+
 def with_spans(docs: DataFrame, answers: DataFrame) -> DataFrame:
     """Bring the shards' answers to their documents as one ``spans`` list, null where there are none."""
     gathered = answers.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
@@ -125,3 +138,4 @@ def text_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[
                 ids, texts, held = [], [], 0
     if ids:
         yield np.concatenate(ids), pa.concat_arrays(texts)
+    textarrays.give_back_memory()

@@ -40,7 +40,7 @@ FIXED_SHARE = 0.7
 #: Share of all documents that makes a line of one word boilerplate, and what each further word leaves of it.
 SHORT_SHARE = 0.01
 SHARE_PER_WORD = 0.2
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 VARIABLE = np.uint32(1)
 
 _BLANK = r" \t\x0B\f\r"
@@ -220,7 +220,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_lines", "n_dropped", "spans")
     shards = exchange.shard_count(docs.sparkSession)
     blocks = docs.select("doc_id", "text").mapInArrow(lambda batches: _send(batches, shards), _BLOCK_DDL)
-    answers = blocks.groupBy("shard").applyInArrow(_recurring, exchange.SPANS)
+    answers = exchange.ask_shards(blocks, _recurring)
     schema = T.StructType([*docs.schema, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
     names, short = schema.names, _common_short_lines(docs)
     return exchange.with_spans(docs, answers).mapInArrow(lambda batches: _finish(batches, names, short), schema)

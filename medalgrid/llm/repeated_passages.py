@@ -27,7 +27,7 @@ from medalgrid.llm import exchange, textarrays
 FRAME = 13
 ANCHOR = 7
 #: Bytes of text that a task folds into one block.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def _frames(ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -133,5 +133,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     shards = exchange.shard_count(docs.sparkSession)
     blocks = docs.mapInArrow(lambda batches: _send(batches, shards), _BLOCK_DDL)
-    answers = blocks.groupBy("shard").applyInArrow(_answer, exchange.SPANS)
+    answers = exchange.ask_shards(blocks, _answer)
     return exchange.with_spans(docs, answers).mapInArrow(_finish, "doc_id long, n_words long, n_removed long, kept_text string")

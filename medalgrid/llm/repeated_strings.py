@@ -28,7 +28,7 @@ from medalgrid.llm.suffix_order import suffix_order
 
 LENGTH = 50
 ANCHOR = 24
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Symbols whose suffixes are ordered at a time; one anchor's stretches stay together.
 SORT_SYMBOLS = 1 << 16
 
@@ -232,10 +232,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     shards = exchange.shard_count(docs.sparkSession)
     anchors = docs.mapInArrow(lambda batches: _send_anchors(batches, shards), _SEEDS_DDL)
-    candidates = exchange.with_spans(docs, anchors.groupBy("shard").applyInArrow(_shared_anchors, exchange.SPANS))
+    candidates = exchange.with_spans(docs, exchange.ask_shards(anchors, _shared_anchors))
     # Documents without candidates are skipped in the task, not by a filter: so both joins read one shuffle of the texts.
     stretches = candidates.mapInArrow(lambda batches: _send_stretches(batches, shards), _TEXTS_DDL)
-    answers = stretches.groupBy("shard").applyInArrow(_order_shard, exchange.SPANS)
+    answers = exchange.ask_shards(stretches, _order_shard)
     return exchange.with_spans(docs, answers).mapInArrow(
         _finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -29,9 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from medalgrid.llm import textarrays
+
 SPACE = "▁"
 #: Entries kept in a task's word table and in its table of piece pairs.
-MAX_KNOWN = 500_000
+MAX_KNOWN = 250_000
 #: Characters of text that are turned into piece lists at a time.
 SLICE_CHARS = 1 << 21
 
@@ -207,6 +209,7 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text", ids: str
             flat.append(np.array(waiting, dtype=np.int32))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(flat)))
             yield _with_column(batch, ids, lists)
+        textarrays.give_back_memory()
 
     return docs.mapInArrow(run, _schema(docs, ids, T.ArrayType(T.IntegerType())))
 

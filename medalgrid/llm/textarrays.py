@@ -8,6 +8,7 @@ outside the six ASCII white-space characters, exactly ``bytes.split()``.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _SEED = 20240229
 _RATIO = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_RATIO), -1, 1 << 64))
@@ -53,6 +54,14 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
         first = last
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: workers outlive their tasks and would keep what the largest one took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits (a bijection)."""
     x = x ^ (x >> np.uint64(30))
