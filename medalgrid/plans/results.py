@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from medalgrid.functions.terms import criterion
-from medalgrid.operators import quality, ranking, search
+from medalgrid.operators import custom_searches, quality, ranking, search
 from medalgrid.operators import sql as sql_ops
 from medalgrid.plans.common import load, medals_from_lines, written
 from medalgrid.schema import NATION_COLUMNS
@@ -102,6 +102,13 @@ def batch_saved_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.batch_saved_searches(load(spark, tables_dir, "result_lines"), load(spark, tables_dir, "saved_searches"))
 
 
+def batch_custom_searches(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """All stored custom searches against the whole result lines; searches that can't run are written aside with a reason."""
+    checked = custom_searches.check_searches(load(spark, tables_dir, "custom_searches"))
+    written(checked.where("reason IS NOT NULL").drop("program"), "rejected-searches", rejects_dir)
+    return custom_searches.run_custom_searches(load(spark, tables_dir, "result_lines"), checked)
+
+
 def saved_search_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matching rows per saved search, zero included."""
     return search.saved_search_hit_counts(load(spark, tables_dir, "result_lines"), load(spark, tables_dir, "saved_searches"))

@@ -70,6 +70,15 @@ SAVED_SEARCHES = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+CUSTOM_SEARCHES = T.StructType([
+    T.StructField("search_id", T.LongType()),
+    T.StructField("criteria", T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("term", T.StringType())]))),
+    T.StructField("formula", T.StringType()),
+    T.StructField("fields", T.ArrayType(T.StringType())),
+    T.StructField("sort_field", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+])
+
 WINNER = T.StructType([
     T.StructField("medalist", T.StringType()),
     T.StructField("nation", T.StringType()),
@@ -85,6 +94,7 @@ TABLE_SCHEMAS = {
     "fetch_log": FETCH_LOG,
     "sport_codes": SPORT_CODES,
     "saved_searches": SAVED_SEARCHES,
+    "custom_searches": CUSTOM_SEARCHES,
 }
 
 PAGE_MEDALS_DDL = "page_key string, row_pos int, Year int, " + ", ".join(f"{c} string" for c in TEXT_COLUMNS)
