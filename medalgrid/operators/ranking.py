@@ -54,3 +54,27 @@ def most_common_per_group(df: DataFrame, group: str, keys: Sequence[str]) -> Dat
         .filter(F.col("_rank") == 1)
         .select(group, *keys, "count")
     )
+
+
+def running_counts(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many rows each group has from each ``day`` on that changes it, up to ``until``.
+
+    ``changes`` has the keys, a ``day`` and a signed ``change``, so rows that are corrected later
+    are taken back. Changes are summed per day first: a group costs one row per day at most.
+    """
+    daily = changes.groupBy(*keys, "day").agg(F.sum("change").alias("change")).where("change != 0")
+    in_order = Window.partitionBy(*keys).orderBy("day")
+    return daily.select(*keys, "day", F.lead("day").over(in_order).alias("until"), F.sum("change").over(in_order).alias("count")).where("count > 0")
+
+
+def daily_top_counts(counts: DataFrame, days: DataFrame, keys: Sequence[str], k: int = 100) -> DataFrame:
+    """The ``k`` largest groups on each of ``days``, from the periods of :func:`running_counts`.
+
+    Every task keeps its leaders of each day before the shuffle.
+    """
+    last = days.agg(F.max("day").alias("last"))
+    open_end = F.coalesce(F.date_sub("until", 1), F.col("last"))
+    standing = counts.join(F.broadcast(last)).select(*keys, "count", F.explode(F.sequence("day", open_end)).alias("day"))
+    order = Window.partitionBy("day").orderBy(F.desc("count"), *(F.asc_nulls_first(key) for key in keys))
+    ranked = standing.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.join(days, "day", "left_semi").select("day", "rank", *keys, "count")

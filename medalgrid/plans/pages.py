@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medalgrid.functions.text import host_of
-from medalgrid.operators import crawl, extract, ranking
+from medalgrid.operators import alerts, crawl, extract, ranking
 from medalgrid.operators.pages import latest_pages, standing_periods, successful
 from medalgrid.plans.common import load, written
 from medalgrid.schema import MEDAL_COLUMNS, NATION_COLUMNS
@@ -117,6 +117,30 @@ def medal_revision_history(spark: SparkSession, tables_dir: str, out_dir: str |
     return written(standing_periods(shown, fetches), "medal-revisions", out_dir)
 
 
+def search_change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medal rows matching a saved search that have appeared on result pages, or vanished from them, since it was saved."""
+    return alerts.search_changes(medal_revision_history(spark, tables_dir), load(spark, tables_dir, "saved_searches"))
+
+
+def podium_ranking_history(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ranking of the ``k`` most frequent nation podiums as it stood after each day of the crawl.
+
+    A refetched page takes back what its earlier version had counted. Only the last
+    version of a day is parsed, and only counts per page version are carried on.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
+    fetches = successful(load(spark, tables_dir, "site_pages")).where("kind = 'discipline'").withColumn("day", day)
+    newest_first = Window.partitionBy("page_key", "day").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
+    last = fetches.withColumn("n", F.row_number().over(newest_first)).where("n = 1")
+    next_day = F.lead("day").over(Window.partitionBy("page_key").orderBy("day"))
+    versions = last.select(F.struct("page_key", "day", next_day.alias("next_day")).alias("page_key"), "html")
+    medals = extract.medals_from_podiums(extract.podiums(extract.classify_rows(versions, load(spark, tables_dir, "sport_codes"))))
+    counts = medals.groupBy("page_key.day", "page_key.next_day", *NATION_COLUMNS).agg(F.count("*").alias("n"))
+    signed = F.array(F.struct("day", F.col("n").alias("change")), F.struct(F.col("next_day").alias("day"), (-F.col("n")).alias("change")))
+    changes = counts.select(*NATION_COLUMNS, F.inline(signed)).where("day IS NOT NULL")
+    return ranking.daily_top_counts(ranking.running_counts(changes, NATION_COLUMNS), fetches.select("day").distinct(), NATION_COLUMNS, k)
+
+
 def crawl_coverage_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: links found, pages stored, result rows kept and rejected.
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medalgrid.functions.terms import criterion
-from medalgrid.operators import custom_searches, quality, ranking, search
+from medalgrid.operators import custom_searches, name_search, quality, ranking, search
 from medalgrid.operators import sql as sql_ops
 from medalgrid.plans.common import load, medals_from_lines, written
 from medalgrid.schema import NATION_COLUMNS
-from medalgrid.session import new_run_dir
+from medalgrid.session import cut_lineage, new_run_dir
 from medalgrid.sources.csv import read_csv_records, write_results_csv
 from medalgrid.sources.results import awards_from_lines
 
@@ -114,6 +115,17 @@ def saved_search_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.saved_search_hit_counts(load(spark, tables_dir, "result_lines"), load(spark, tables_dir, "saved_searches"))
 
 
+def forgiving_name_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medalists that the names in saved searches may mean, spelling mistakes included, with their number of awards."""
+    searches = load(spark, tables_dir, "saved_searches").where("kind IN ('medalist', 'podium_medalist')")
+    asked = searches.select("search_id", F.posexplode(F.array("term1", "term2", "term3")).alias("at", "term")).where("term IS NOT NULL")
+    awards = awards_from_lines(load(spark, tables_dir, "result_lines")).where("medalist IS NOT NULL")
+    medalists = cut_lineage(awards.groupBy("medalist").agg(F.count("*").alias("awards")))
+    found = name_search.find_names(asked.select("term").distinct(), medalists.select(F.col("medalist").alias("name")))
+    named = found.join(medalists, F.col("name") == F.col("medalist")).join(asked, "term")
+    return named.select("search_id", (F.col("at") + 1).alias("term_no"), "medalist", "edits", "awards")
+
+
 def load_results_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalise the result lines with the declared text schema and write the medals table."""
     return written(medals_from_lines(spark, tables_dir), "medals", out_dir)
