@@ -74,7 +74,7 @@ def check_searches(searches: DataFrame) -> DataFrame:
     """Add each search's ``program`` and, for one that can't run, the ``reason``."""
     known = lambda name: F.coalesce(name.isin(MEDAL_COLUMNS), F.lit(False))
     names = F.forall("criteria", lambda c: known(c["field"])) & F.forall("fields", known) & known(F.col("sort_field"))
-    program = F.udf(formula_program, "array<string>")("formula", F.coalesce(F.size("criteria"), F.lit(0)))
+    program = F.udf(lambda formula, criteria: formula_program(formula, criteria), "array<string>")("formula", F.coalesce(F.size("criteria"), F.lit(0)))
     checked = searches.withColumn("program", program)
     reason = F.when(~F.coalesce(names, F.lit(False)), "unknown column").when(F.col("program").isNull(), "invalid formula")
     return checked.withColumn("reason", reason)
