@@ -93,21 +93,36 @@ def span_rows(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Reco
     return pa.RecordBatch.from_arrays([pa.array(docs[first], pa.int64()), lists], names=["doc_id", "spans"])
 
 
-def ask_shards(blocks: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Answers of all shards to the blocks sent to them."""
+def part_of(docs: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the corpus that a document's answers are gathered in."""
+    return (textarrays.mix(docs.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
-    def run(table: pa.Table) -> pa.Table:
-        spans = answer(table)
+
+def ask_shards(blocks: DataFrame, answer: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+    """One row per document with the spans that all shards found in it.
+
+    ``answer`` gives documents, starts and ends. They travel packed, one row per shard and
+    part of the corpus, however many shards know something about a document.
+    """
+    parts = shard_count(blocks.sparkSession)
+
+    def ask(table: pa.Table) -> pa.Table:
+        found = merged_spans(*answer(table))
+        rows = enumerate(by_shard(parts, part_of(found[0], parts)))
+        packed = [{"part": k, "spans": pack_all(*(column[r] for column in found))} for k, r in rows if len(r)]
         textarrays.give_back_memory()
-        return spans
+        return pa.Table.from_pylist(packed, schema=pa.schema([("part", pa.int32()), ("spans", pa.binary())]))
+
+    def gather(table: pa.Table) -> pa.Table:
+        found = zip(*(unpack_all(spans.as_py(), 3) for spans in table.column("spans")))
+        return pa.Table.from_batches([span_rows(*map(np.concatenate, found))])
 
-    return blocks.groupBy("shard").applyInArrow(run, SPANS)
+    return blocks.groupBy("shard").applyInArrow(ask, "part int, spans binary").groupBy("part").applyInArrow(gather, SPANS)
 
 
 def with_spans(docs: DataFrame, answers: DataFrame) -> DataFrame:
-    """Bring the shards' answers to their documents as one ``spans`` list, null where there are none."""
-    gathered = answers.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return docs.join(gathered.hint("shuffle_merge"), "doc_id", "left")
+    """Bring the shards' answers to their documents as a ``spans`` list, null where there are none."""
+    return docs.join(answers.hint("shuffle_merge"), "doc_id", "left")
 
 
 def flat_spans(spans: pa.Scalar) -> tuple[list[int], list[int]]:

@@ -147,7 +147,7 @@ def _documents_of(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _recurring(table: pa.Table) -> pa.Table:
+def _recurring(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Lines of a shard's leaves that belong to boilerplate templates, but for each template's first document."""
     joined = {name: [v.as_py() for v in table.column(name)] for name in table.column_names[1:]}
     docs, lines, sizes = (np.concatenate([exchange.unpack(v) for v in joined[n]]) for n in ("docs", "lines", "sizes"))
@@ -169,7 +169,7 @@ def _recurring(table: pa.Table) -> pa.Table:
         gone = _mostly_fixed(sizes, tokens) & (_documents_of(template, docs) >= MIN_DOCUMENTS) & (docs > first)
         found.append((docs[gone], lines[gone], lines[gone] + 1))
     found.append((np.zeros(0, dtype=np.int64),) * 3)
-    return pa.Table.from_batches([exchange.span_rows(*(np.concatenate(column) for column in zip(*found)))])
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def _common_short_lines(docs: DataFrame) -> dict[bytes, int]:

@@ -90,7 +90,7 @@ _BLOCK = pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in ("docs",
 _BLOCK_DDL = "shard int, docs binary, first binary, sizes binary, frames binary, decided binary"
 
 
-def _answer(table: pa.Table) -> pa.Table:
+def _answer(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Extend the anchors of one shard against each other; return spans that a smaller document has too.
 
     Equal frames have equal anchors, so their whole 64-bit hashes tell them apart, also around one frequent anchor.
@@ -105,7 +105,7 @@ def _answer(table: pa.Table) -> pa.Table:
     found = docs > owner
     decided = [exchange.unpack_all(v, 3) for v in joined["decided"]]
     spans = [np.concatenate([own, *(d[k] for d in decided)]) for k, own in enumerate((docs[found], first[found], first[found] + FRAME))]
-    return pa.Table.from_batches([exchange.span_rows(*spans)])
+    return tuple(spans)
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

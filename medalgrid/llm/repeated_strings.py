@@ -67,7 +67,7 @@ def _send_anchors(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa
         columns = [
             {
                 "shard": k,
-                "anchors": anchors[r].tobytes(),
+                "anchors": (anchors[r] // np.uint64(shards)).astype(np.uint32).tobytes(),
                 "docs": exchange.pack(docs[r]),
                 "first": exchange.pack(first[r]),
                 "sizes": exchange.pack(sizes[r]),
@@ -79,16 +79,19 @@ def _send_anchors(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa
         yield pa.RecordBatch.from_pylist(columns, schema=_SEEDS)
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Windows whose anchor occurs in more than one document."""
+def _shared_anchors(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Windows whose anchor occurs in more than one document.
+
+    32 bits tell a shard's anchors apart; where two are taken for one, the next step gets a window in vain.
+    """
     joined = {name: [v.as_py() for v in table.column(name)] for name in table.column_names[1:]}
-    anchors = np.frombuffer(b"".join(joined["anchors"]), dtype=np.uint64)
+    anchors = np.frombuffer(b"".join(joined["anchors"]), dtype=np.uint32)
     docs, first, sizes = (np.concatenate([exchange.unpack(v) for v in joined[n]]) for n in ("docs", "first", "sizes"))
     low, high = exchange.smallest_owner(anchors, docs)
     shared = high > low
     own = (docs[shared], first[shared], first[shared] + sizes[shared])
     decided = [exchange.unpack_all(v, 3) for v in joined["decided"]]
-    return pa.Table.from_batches([exchange.span_rows(*(np.concatenate([x, *(d[k] for d in decided)]) for k, x in enumerate(own)))])
+    return tuple(np.concatenate([x, *(d[k] for d in decided)]) for k, x in enumerate(own))
 
 
 _TEXTS = pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in ("anchors", "docs", "first", "sizes", "strings", "decided"))])
@@ -161,7 +164,7 @@ def _later_windows(strings: list[bytes], owners: np.ndarray) -> tuple[np.ndarray
     return string_of[later], offset[later]
 
 
-def _order_shard(table: pa.Table) -> pa.Table:
+def _order_shard(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Spans of all strings in a shard that a smaller document has too."""
     joined = {name: [v.as_py() for v in table.column(name)] for name in table.column_names[1:]}
     anchors = np.frombuffer(b"".join(joined["anchors"]), dtype=np.uint64)
@@ -207,7 +210,7 @@ def _order_shard(table: pa.Table) -> pa.Table:
             start = first[own] + np.repeat(offset, times)
             found.append((docs[own], start, start + LENGTH))
             chunk, held = [], 0
-    return pa.Table.from_batches([exchange.span_rows(*(np.concatenate(column) for column in zip(*found)))])
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
