@@ -7,6 +7,7 @@ White space inside the markers is significant.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -87,9 +88,17 @@ def winner_struct(piece: Column, layout: Layout = DEFAULT_LAYOUT) -> Column:
     return F.struct(medalist.alias("medalist"), nation.alias("nation"))
 
 
-def cell_winners(cell: Column, layout: Layout = DEFAULT_LAYOUT) -> Column:
+def linked_winner(piece: Column, layout: Layout = DEFAULT_LAYOUT) -> Column:
+    """A winner as in :func:`winner_struct` with ``link``, the athlete link's target; null for a team."""
+    end = layout.athlete_link_end
+    target = F.concat(text_before(piece, end), F.lit(end[: end.index('"')]))
+    link = F.when(F.instr(piece, end) > 0, F.substring_index(target, 'href="', -1))
+    return winner_struct(piece, layout).withField("link", link)
+
+
+def cell_winners(cell: Column, layout: Layout = DEFAULT_LAYOUT, winner: Callable[..., Column] = winner_struct) -> Column:
     """The winners of one medal cell, in page order; an empty cell gives []."""
-    return F.transform(after_first(cell, layout.winner_start), lambda w: winner_struct(w, layout))
+    return F.transform(after_first(cell, layout.winner_start), lambda w: winner(w, layout))
 
 
 def join_slot(winners: Column, field: str, sep: str = "; ") -> Column:

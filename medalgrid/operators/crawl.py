@@ -139,8 +139,8 @@ def reachability(site_pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Data
     return out.join(stored, "page_key").select("page_key", F.col("depth").cast("int"), "kind")
 
 
-def page_changes(site_pages: DataFrame, bucket_hours: int = 1) -> DataFrame:
-    """Successful refetches whose html differs from the previous successful fetch.
+def refetches(site_pages: DataFrame, bucket_hours: int = 1) -> DataFrame:
+    """Successful refetches with the previous successful fetch and whether the html ``changed``.
 
     Only a SHA-256 digest and the length of each page travel through the
     shuffles, not the html; equal digests and lengths stand for equal text.
@@ -151,25 +151,31 @@ def page_changes(site_pages: DataFrame, bucket_hours: int = 1) -> DataFrame:
     page and bucket finds.
     """
     ok = successful(site_pages).select(
-        "page_key", "fetch_id", "fetched_at",
+        "page_key", "kind", "fetch_id", "fetched_at",
         F.struct(F.sha2(F.col("html"), 256).alias("d"), F.length("html").alias("n")).alias("_c"),
         F.floor(F.unix_micros("fetched_at") / F.lit(bucket_hours * 3_600_000_000)).alias("_bucket"),
     )
     in_bucket = Window.partitionBy("page_key", "_bucket").orderBy("fetched_at", "fetch_id")
     rows = ok.select(
         "*",
-        F.lag("fetch_id").over(in_bucket).alias("_pid"),
-        F.lag("_c").over(in_bucket).alias("_pc"),
+        F.lag(F.struct("fetch_id", "fetched_at", "_c")).over(in_bucket).alias("_before"),
     )
     version = F.struct("fetched_at", "fetch_id")
     buckets = ok.groupBy("page_key", "_bucket").agg(
-        F.max_by(F.struct("fetch_id", "_c"), version).alias("_last")
+        F.max_by(F.struct("fetch_id", "fetched_at", "_c"), version).alias("_last")
     )
     by_bucket = Window.partitionBy("page_key").orderBy("_bucket")
     before = buckets.select("page_key", "_bucket", F.lag("_last").over(by_bucket).alias("_prev_last"))
     joined = rows.join(before, ["page_key", "_bucket"])
-    prev_id = F.coalesce(F.col("_pid"), F.col("_prev_last.fetch_id"))
-    prev_c = F.coalesce(F.col("_pc"), F.col("_prev_last._c"))
-    return joined.filter(prev_id.isNotNull() & (F.col("_c") != prev_c)).select(
-        "page_key", "fetch_id", "fetched_at", prev_id.alias("previous_fetch_id")
+    paired = joined.withColumn("_previous", F.coalesce("_before", "_prev_last")).filter(F.col("_previous").isNotNull())
+    return paired.select(
+        "page_key", "kind", "fetch_id", "fetched_at",
+        F.col("_previous.fetch_id").alias("previous_fetch_id"),
+        F.col("_previous.fetched_at").alias("previous_fetched_at"),
+        (F.col("_c") != F.col("_previous._c")).alias("changed"),
     )
+
+
+def page_changes(site_pages: DataFrame, bucket_hours: int = 1) -> DataFrame:
+    """Successful refetches whose html differs from the previous successful fetch."""
+    return refetches(site_pages, bucket_hours).filter("changed").select("page_key", "fetch_id", "fetched_at", "previous_fetch_id")

@@ -8,12 +8,14 @@ size-checked dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medalgrid.functions.markup import (
     DEFAULT_LAYOUT, EVENT_HREF, Layout, after_first, cell_winners, join_slot,
-    starts_after_space, text_before,
+    starts_after_space, text_before, winner_struct,
 )
 from medalgrid.functions.text import host_of
 from medalgrid.schema import MEDALIST_COLUMNS, NATION_COLUMNS
@@ -37,7 +39,7 @@ def candidate_rows(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
     return rows.filter(starts_after_space(F.col("row"), layout.result_row_start))
 
 
-def parse_rows(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def parse_rows(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT, winner: Callable[..., Column] = winner_struct) -> DataFrame:
     """Event key and medal cells of candidate rows.
 
     The first link of a row gives the season, year, sport code and slug; a
@@ -53,7 +55,7 @@ def parse_rows(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
         F.when(key_ok, F.regexp_extract(href, EVENT_HREF, 3)).alias("code"),
         F.when(key_ok, F.regexp_extract(href, EVENT_HREF, 4)).alias("Discipline"),
         F.size(cells).alias("n_cells"),
-        *[cell_winners(F.get(cells, i), layout).alias(s) for i, s in enumerate(SLOTS)],
+        *[cell_winners(F.get(cells, i), layout, winner).alias(s) for i, s in enumerate(SLOTS)],
     )
 
 
@@ -77,14 +79,15 @@ def with_sport_name(df: DataFrame, sports: DataFrame, code_col: str = "code", br
 
 
 def classify_rows(
-    pages: DataFrame, sports: DataFrame, layout: Layout = DEFAULT_LAYOUT, broadcast_sports: bool | None = None
+    pages: DataFrame, sports: DataFrame, layout: Layout = DEFAULT_LAYOUT, broadcast_sports: bool | None = None,
+    winner: Callable[..., Column] = winner_struct,
 ) -> DataFrame:
     """Parsed candidate rows with the sport name and a reject reason.
 
     ``reason`` is null for accepted rows, else the first that applies of
     ``bad_key``, ``unknown_sport`` and ``missing_cells``.
     """
-    joined = with_sport_name(parse_rows(candidate_rows(pages, layout), layout), sports, broadcast=broadcast_sports)
+    joined = with_sport_name(parse_rows(candidate_rows(pages, layout), layout, winner), sports, broadcast=broadcast_sports)
     reason = (
         F.when(~F.col("key_ok"), "bad_key")
         .when(F.col("Sport").isNull(), "unknown_sport")
@@ -113,7 +116,7 @@ def medals_from_podiums(pods: DataFrame) -> DataFrame:
 
 
 def awards_from_podiums(pods: DataFrame) -> DataFrame:
-    """One row per winner: place 1..3 from the cell, tie_pos from the order in it."""
+    """One row per winner: place 1..3 from the cell, tie_pos from the order in it, and the winner's fields."""
     slots = F.array(*[
         F.struct(F.lit(p).alias("place"), F.col(s).alias("w")) for p, s in zip((1, 2, 3), SLOTS)
     ])
@@ -125,8 +128,7 @@ def awards_from_podiums(pods: DataFrame) -> DataFrame:
     ).select(
         "page_key", "row_pos", "Year", "Sport", "Discipline", "place",
         (F.col("_t") + 1).cast("int").alias("tie_pos"),
-        F.col("_w.medalist").alias("medalist"),
-        F.col("_w.nation").alias("nation"),
+        "_w.*",
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medalgrid.operators import feed
+from medalgrid.operators import feed, strength
 from medalgrid.plans.common import load, written
 
 
@@ -77,6 +77,11 @@ def awards_to_medals(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return written(feed.awards_to_medals(load(spark, tables_dir, "award_rows")), "event-medals", out_dir)
 
 
+def nation_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nations rated by whom they beat on the podium, so that golds won against strong nations count for more."""
+    return strength.nation_strength(load(spark, tables_dir, "award_rows"))
+
+
 def approx_distinct_medalists_by_nation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct athletes or teams per nation."""
     return feed.approx_distinct_medalists_by_nation(load(spark, tables_dir, "award_rows"))

@@ -6,8 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from medalgrid.functions.markup import linked_winner
 from medalgrid.functions.text import host_of
-from medalgrid.operators import alerts, crawl, extract, ranking
+from medalgrid.operators import alerts, athletes, crawl, extract, priority, ranking
 from medalgrid.operators.pages import latest_pages, standing_periods, successful
 from medalgrid.plans.common import load, written
 from medalgrid.schema import MEDAL_COLUMNS, NATION_COLUMNS
@@ -103,6 +104,28 @@ def crawl_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Depth of each stored page reachable from the stored seed pages."""
     return crawl.reachability(load(spark, tables_dir, "site_pages"))
 
+def crawl_fetch_priority(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pending pages with the weight of the links that lead to them, written as the fetch list."""
+    pages = load(spark, tables_dir, "site_pages")
+    pending = crawl.pending_fetches(crawl.all_links(pages), crawl.stored_keys(pages))
+    weights = priority.link_weights(*priority.link_graph(pages))
+    weighed = pending.withColumn("node", priority.page_node(F.col("page_key"))).join(weights, "node", "left")
+    return written(weighed.select("page_key", "url", "kind", "weight"), "fetch-list", out_dir)
+
+
+def page_refetch_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each stored page is outdated, from the changes that earlier refetches found."""
+    return priority.refetch_priority(load(spark, tables_dir, "site_pages"))
+
+
+def athlete_register(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Athletes by their links on the stored result pages, written as a register."""
+    pages = latest_pages(load(spark, tables_dir, "site_pages"), ["discipline"])
+    classified = extract.classify_rows(pages, load(spark, tables_dir, "sport_codes"), winner=linked_winner)
+    awards = extract.awards_from_podiums(extract.podiums(classified))
+    return written(athletes.athlete_register(awards), "athlete-register", out_dir)
+
+
 def page_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refetches whose content changed."""
     return crawl.page_changes(load(spark, tables_dir, "site_pages"))

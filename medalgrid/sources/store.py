@@ -32,6 +32,10 @@ class BatchFolders:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
 
+    def read_batch(self, batch_id: int, schema: str) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{BATCH}={int(batch_id)}")
+
     def read(self, exclude_batch: int | None = None) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(self.path)

@@ -22,6 +22,7 @@ from medalgrid.session import new_run_dir
 from medalgrid.sources.results import normalise_results
 from medalgrid.sources.store import KeyedTable, PageDerivedStore
 from medalgrid.sources.tables import read_table
+from medalgrid.streaming.outages import OutageWatch
 from medalgrid.streaming.sources import stream_table
 
 
@@ -196,6 +197,13 @@ def start_pending_fetches(fetches: DataFrame, out: str, checkpoint: str, availab
     return _trigger(w.foreachBatch(lambda df, bid: frontier.apply(df, bid)), available_now).start()
 
 
+def start_fetch_outages(log: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """One alert for every URL that has failed for a whole day without a success."""
+    watch = OutageWatch(log.sparkSession, out)
+    w = log.writeStream.option("checkpointLocation", checkpoint)
+    return _trigger(w.foreachBatch(lambda df, bid: watch.apply(df, bid)), available_now).start()
+
+
 # --- drained runs over a table folder ----------------------------------------
 
 def _dirs(spark: SparkSession, name: str, out_dir: str | None, checkpoint_dir: str | None) -> tuple[str, str]:
@@ -262,6 +270,13 @@ def run_pending_fetches(spark: SparkSession, tables_dir: str, out_dir=None, chec
     return Frontier(spark, out).pending()
 
 
+def run_fetch_outages(spark: SparkSession, tables_dir: str, out_dir=None, checkpoint_dir=None) -> DataFrame:
+    """Alerts for URLs that failed for a whole day, raised from the streamed request log; return all alerts."""
+    out, ck = _dirs(spark, "stream-outages", out_dir, checkpoint_dir)
+    _drain(start_fetch_outages(stream_table(spark, tables_dir, "fetch_log"), out, ck, True))
+    return OutageWatch(spark, out).alerts()
+
+
 def _read_or_empty(spark: SparkSession, path: str, ddl: str, keys: Sequence[str] = ()) -> DataFrame:
     table = KeyedTable(spark, path, list(keys)).current()
     cols = [c.strip().split(" ")[0] for c in ddl.split(",")]
