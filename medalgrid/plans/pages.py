@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from medalgrid.functions.markup import linked_winner
 from medalgrid.functions.text import host_of
-from medalgrid.operators import alerts, athletes, crawl, extract, priority, ranking
+from medalgrid.operators import alerts, athletes, crawl, extract, layouts, priority, ranking
 from medalgrid.operators.pages import latest_pages, standing_periods, successful
 from medalgrid.plans.common import load, written
 from medalgrid.schema import MEDAL_COLUMNS, NATION_COLUMNS
-from medalgrid.session import new_run_dir
+from medalgrid.session import cut_lineage, new_run_dir
 
 def classified_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate result rows of the newest stored discipline pages, with reject reasons."""
@@ -60,6 +60,22 @@ def extract_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per winner of the stored result pages."""
     return extract.awards_from_podiums(extract.podiums(classified_rows(spark, tables_dir)))
 
+def awards_of_changed_layouts(pages: DataFrame, awards: DataFrame, sports: DataFrame) -> DataFrame:
+    """Awards of result pages in unknown layouts, learned from the pages marked as ``example``.
+
+    ``pages`` has ``group`` (pages of one layout), ``page_key``, ``html`` and ``example``;
+    ``awards`` holds the known awards, of which only those of example pages are used.
+    """
+    pages = cut_lineage(pages)
+    examples = pages.where("example")
+    records = layouts.record_rule(examples)
+    found = cut_lineage(layouts.read_records(pages, records))
+    keys = examples.select("page_key")
+    rules = layouts.learn_layouts(found.join(keys, "page_key", "left_semi"), awards.join(keys, "page_key", "left_semi"))
+    rows = extract.awards_from_podiums(layouts.read_podiums(found, rules, sports)).drop("row_pos")
+    return rows.join(pages.select("page_key", "example"), "page_key")
+
+
 def extract_podiums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lossless podium rows of the stored result pages."""
     return extract.podiums(classified_rows(spark, tables_dir))
