@@ -6,8 +6,8 @@ or the result, JSON text) and ``after`` (the identifier of a call whose result
 this call uses, or null).
 
 Calls and results meet in a hash join by conversation and identifier. Order is
-topological: a call follows the call named by ``after``, and a result follows
-its call, even where the log has them the other way round; otherwise the log's
+topological: a call follows all results of the call named by ``after``, and a result
+follows its call, even where the log has them the other way round; otherwise the log's
 order stays. Arguments are checked against the tool's parameters. Everything
 runs on Spark's own functions, and a conversation is never gathered in one row
 or task.
@@ -32,6 +32,14 @@ from medalgrid.session import cut_lineage
 KEY = ["conv_id", "call_id"]
 COLUMNS = ["conv_id", "turn", "slot", "kind", "call_id", "name", "payload", "after"]
 
+#: Sign, whole part, fraction and exponent of a JSON number.
+JSON_NUMBER = r"^(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([+-]?[0-9]++))?$"
+#: A string, a run of characters that may form a number, or any other character of JSON text.
+JSON_PIECE = r'"(?:[^"\\]|\\[\s\S])*+"|[0-9eE.+-]++|[^"0-9eE.+-]++|"'
+#: A character reserved for private use, which JSON text hardly ever holds.
+NUMBER_MARK = "\ue000"
+PLAIN_ZEROS = 30
+
 #: The names of Spark's types for parsed values, by JSON type.
 TYPES = {
     "string": ["STRING"],
@@ -50,14 +58,18 @@ def _first_calls(messages: DataFrame) -> DataFrame:
 
 
 def order_calls(calls: DataFrame) -> DataFrame:
-    """Give each call (``conv_id``, ``call_id``, ``turn``, ``slot``, ``after``) its place in the order.
+    """Give each call (``conv_id``, ``call_id``, ``turn``, ``slot``, ``after``, ``answered``) its place in the order.
 
-    ``place`` is (turn, slot, steps): a call's own log position, or that of the
-    latest call it waits for with the number of steps since. Each round follows pointers
+    ``answered`` is the (turn, slot) of the call's last result, or null. ``place`` is
+    (turn, slot, steps): a call's own log position, or that of the latest call or result
+    it waits for with the number of steps since. Each round follows pointers
     twice as far, so a chain of n calls takes log2(n) rounds.
     """
-    own = F.struct("turn", "slot", F.lit(0).cast("long").alias("steps"))
-    links = calls.select(*KEY, own.alias("place"), "after", F.lit(1).cast("long").alias("jump"))
+    no_steps = F.lit(0).cast("long").alias("steps")
+    own = F.struct("turn", "slot", no_steps)
+    answer = F.when(F.col("answered").isNotNull(), F.struct(F.col("answered.turn").alias("turn"), F.col("answered.slot").alias("slot"), no_steps))
+    # Until the last step a place tells when a call and its results are all done.
+    links = calls.select(*KEY, F.greatest(own, answer).alias("place"), "after", F.lit(1).cast("long").alias("jump"))
     known = calls.select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("known"))
     links = (
         links.join(known, ["conv_id", "after"], "left")
@@ -87,12 +99,57 @@ def order_calls(calls: DataFrame) -> DataFrame:
             )
         )
         reach *= 2
+    waits = links.select("conv_id", F.col("call_id").alias("before"), F.col("place").alias("done"))
+    next_step = F.struct(F.col("done.turn").alias("turn"), F.col("done.slot").alias("slot"), (F.col("done.steps") + 1).alias("steps"))
     circular = F.col("after").isNotNull()
     return (
-        calls.select(*KEY, own.alias("own"))
-        .join(links, KEY)
-        .select(*KEY, F.when(circular, F.col("own")).otherwise(F.col("place")).alias("place"), circular.alias("circular"))
+        calls.select(*KEY, own.alias("own"), F.col("after").alias("before"))
+        .join(links.select(*KEY, "after"), KEY)
+        .join(waits, ["conv_id", "before"], "left")
+        .select(*KEY, F.when(circular, F.col("own")).otherwise(F.greatest("own", F.when(F.col("done").isNotNull(), next_step))).alias("place"), circular.alias("circular"))
+    )
+
+
+def _plain_number(number: Column) -> Column:
+    """A JSON number's exact value, written in one way: ``1e2`` and ``100.0`` both as ``100``.
+
+    All digits stay. Numbers of more than ``PLAIN_ZEROS`` zeros before or after their digits
+    are written as a whole number and a power of ten.
+    """
+    parts = [F.regexp_extract(number, JSON_NUMBER, at) for at in range(1, 5)]
+    digits = F.regexp_replace(F.concat(parts[1], parts[2]), "^0+", "")
+    short = F.regexp_replace(digits, "0+$", "")
+    power = F.coalesce(parts[3].try_cast("int"), F.lit(0)).cast("long") - F.length(parts[2]) + F.length(digits) - F.length(short)
+    point = F.length(short) + power
+    text = (
+        F.when(short == "", "0")
+        .when((power >= 0) & (power <= PLAIN_ZEROS), F.concat(short, F.repeat(F.lit("0"), power.cast("int"))))
+        .when((power < 0) & (point > 0), F.concat(F.left(short, point.cast("int")), F.lit("."), F.substring(short, point.cast("int") + 1, F.length(short))))
+        .when((power < 0) & (point >= -PLAIN_ZEROS), F.concat(F.lit("0."), F.repeat(F.lit("0"), (-point).cast("int")), short))
+        .otherwise(F.concat(short, F.lit("e"), power.cast("string")))
     )
+    huge = (parts[3] != "") & parts[3].try_cast("int").isNull()
+    return F.when(huge, number).otherwise(F.concat(F.when(short == "", "").otherwise(parts[0]), text))
+
+
+def _with_numbers_as_text(payload: Column) -> Column:
+    """JSON text with every number as a string that starts with ``NUMBER_MARK``; other strings never do.
+
+    A parser would round numbers of many digits. Strings that begin with the mark get a second one.
+    """
+    piece = F.regexp_extract_all(payload, F.lit(JSON_PIECE), F.lit(0))
+    marked = F.transform(piece, lambda p: (
+        F.when(p.rlike(JSON_NUMBER), F.concat(F.lit(f'"{NUMBER_MARK}'), _plain_number(p), F.lit('"')))
+        .when(p.startswith(f'"{NUMBER_MARK}'), F.concat(F.lit(f'"{NUMBER_MARK}'), F.substring(p, F.lit(2), F.length(p))))
+        .otherwise(p)
+    ))
+    return F.array_join(marked, "")
+
+
+def _with_numbers(line: Column) -> Column:
+    """Undo the marks of :func:`_with_numbers_as_text` in the written line."""
+    numbers = F.regexp_replace(line, rf'(?<!\\)"{NUMBER_MARK}(-?[0-9][0-9.eE+-]*)"', "$1")
+    return F.regexp_replace(numbers, rf'(?<!\\)"{NUMBER_MARK}{NUMBER_MARK}', f'"{NUMBER_MARK}')
 
 
 def _argument_valid(kinds: Column, parameter: Column) -> Column:
@@ -131,14 +188,17 @@ def check_arguments(calls: DataFrame, schemas: DataFrame) -> DataFrame:
 def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     """One row per tool message with its partner, place in the order and canonical line.
 
-    ``line`` is compact JSON with keys in sorted order at every level. Sort by
+    ``line`` is compact JSON with keys in sorted order at every level and equal numbers
+    written alike, with all their digits. Sort by
     ``conv_id``, ``place`` to read a conversation in topological order.
     """
     messages = cut_lineage(messages.select(*COLUMNS).distinct())
     first = cut_lineage(_first_calls(messages))
+    answered = messages.where(F.col("kind") == "result").groupBy(*KEY).agg(
+        F.count("*").alias("n_results"), F.max(F.struct("turn", "slot")).alias("answered")
+    )
     checked = check_arguments(first, schemas)
-    ordered = checked.join(order_calls(first), KEY).withColumnsRenamed({"turn": "call_turn", "slot": "call_slot", "name": "tool"})
-    answered = messages.where(F.col("kind") == "result").groupBy(*KEY).agg(F.count("*").alias("n_results"))
+    ordered = checked.join(order_calls(first.join(answered, KEY, "left")), KEY).withColumnsRenamed({"turn": "call_turn", "slot": "call_slot", "name": "tool"})
     partners = ordered.drop("payload", "after").join(answered, KEY, "left")
 
     is_call = F.col("kind") == "call"
@@ -154,12 +214,13 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     own = F.struct("turn", "slot", F.lit(0).cast("long").alias("steps"))
     moved = linked & (~is_call | is_first)
     place = F.when(moved, F.greatest(F.col("place"), F.when(~is_call, own))).otherwise(own)
-    body = F.try_parse_json("payload")
+    body = F.when(F.try_parse_json("payload").isNotNull(), F.try_parse_json(_with_numbers_as_text(F.col("payload"))))
+    unmarked = lambda text: F.regexp_replace(text, f"^{NUMBER_MARK}", NUMBER_MARK * 2)
     line = F.to_json(
         F.struct(
             F.when(is_call, body).alias("arguments"),
-            F.col("call_id").alias("id"),
-            F.coalesce("tool", "name").alias("name"),
+            unmarked(F.col("call_id")).alias("id"),
+            unmarked(F.coalesce("tool", "name")).alias("name"),
             F.when(~is_call, body).alias("result"),
             F.col("kind").alias("type"),
         )
@@ -175,6 +236,6 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
             F.struct(place.alias("at"), F.when(is_call, 0).otherwise(1).alias("part"), "turn", "slot").alias("place"),
             status.alias("status"),
             F.when(is_call, F.coalesce("valid", F.lit(False))).otherwise(body.isNotNull()).alias("valid"),
-            line.alias("line"),
+            _with_numbers(line).alias("line"),
         )
     )
