@@ -249,33 +249,52 @@ def test_language_model_sums_to_one_and_prefers_its_own_text(spark, docs):
     assert rated == {0: True, 1: True, 2: True, 3: True, 10: False, 11: False, 12: True}
 
 
-def test_known_words_follow_the_other_half_of_the_trusted_text(spark):
+def test_pairs_of_words_follow_the_other_half_of_the_trusted_text(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choice(["sun", "sea", "salt", "sail", f"w{rng.randint(0, 40)}"]) for _ in range(30)) for _ in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' AS lang")
-    letters, known, rest = language_model.fit(docs, docs.select("doc_id"))
-    found = {r.doc_id: r.perplexity for r in language_model.score(docs, letters, known, rest).collect()}
+    letters, known, weights = language_model.fit(docs, docs.select("doc_id"))
+    found = {r.doc_id: r.perplexity for r in language_model.score(docs, letters, known, weights).collect()}
+
+    def discounts(kinds):
+        share = kinds[1] / (kinds[1] + 2 * kinds[2])
+        estimated = [k - (k + 1) * share * kinds[k + 1] / kinds[k] if kinds[1] and kinds[2] and kinds[3] else (0.5, 0.75, 0.9)[k - 1] for k in (1, 2, 3)]
+        return [0, *(min(max(d, 0.05), k) for k, d in enumerate(estimated, 1))]
 
     half = language_model.half_of(np.arange(len(texts)))
-    counts = [Counter(w for k, t in enumerate(texts) if half[k] != h for w in t.split()) for h in (0, 1)]
-    kinds = Counter(n for c in counts for n in c.values())
-    share = kinds[1] / (kinds[1] + 2 * kinds[2])
-    discounts = [k - (k + 1) * share * kinds[k + 1] / kinds[k] if kinds[1] and kinds[2] and kinds[3] else (0.5, 0.75, 0.9)[k - 1] for k in (1, 2, 3)]
-    discounts = [min(max(d, 0.05), k) for k, d in enumerate(discounts, 1)]
+    pairs = [Counter(p for k, t in enumerate(texts) if half[k] != h for p in zip(["", *t.split()], t.split())) for h in (0, 1)]
+    contexts = [Counter(after for _, after in c) for c in pairs]
+    of_pairs = discounts(Counter(n for c in pairs for n in c.values()))
+    of_words = discounts(Counter(n for c in contexts for n in c.values()))
     classes = lambda word: [0, 0, 0, *(int(language_model._CLASS[b]) for b in word.encode()), 1]
     for k, text in enumerate(texts):
-        own = counts[half[k]]
-        total = sum(own.values())
-        held = sum(discounts[min(n, 3) - 1] for n in own.values()) / total
+        own, alone = pairs[half[k]], contexts[half[k]]
+        kinds = sum(alone.values())
         bits = 0.0
-        for word in text.split():
+        for before, word in zip(["", *text.split()], text.split()):
             symbols = classes(word)
             spelled = sum(letters[((a * 48 + b) * 48 + c) * 48 + d] for a, b, c, d in zip(symbols, symbols[1:], symbols[2:], symbols[3:]))
-            seen = (own[word] - discounts[min(own[word], 3) - 1]) / total if own[word] else 0
-            bits += np.log2(seen + held * 2.0**spelled)
+            chance = (alone[word] - of_words[min(alone[word], 3)] + sum(of_words[min(n, 3)] for n in alone.values()) * 2.0**spelled) / kinds
+            after = [n for (first, _), n in own.items() if first == before]
+            if after:
+                times = own[before, word]
+                chance = (times - of_pairs[min(times, 3)] + sum(of_pairs[min(n, 3)] for n in after) * chance) / sum(after)
+            bits += np.log2(chance)
         assert found[k] == pytest.approx(2 ** (-bits / (len(text) + 1)), rel=1e-4)
 
 
+def test_word_order_and_repetition_count(spark):
+    rng = random.Random(5)
+    sentences = ["the old cat sleeps on a warm mat", "rain falls over the quiet town at night", "she reads long letters from her brother", "we walk along the river every morning"]
+    texts = [". ".join(rng.choices(sentences, k=12)) for _ in range(60)]
+    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts[:20]]
+    rows = [*enumerate(texts), *enumerate(shuffled, 100), (200, "the " * 90), (201, None), (None, texts[0]), (0, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' AS lang", "1 AS shard")
+    rated = {r.doc_id: r.kept for r in language_model.classify(docs, docs.where("doc_id < 60")).collect()}
+    assert sum(rated[k] for k in range(60)) >= 59
+    assert not any(rated[k] for k in [*range(100, 120), 200, 201])
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (
