@@ -253,8 +253,8 @@ def test_pairs_of_words_follow_the_other_half_of_the_trusted_text(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choice(["sun", "sea", "salt", "sail", f"w{rng.randint(0, 40)}"]) for _ in range(30)) for _ in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' AS lang")
-    letters, known, weights = language_model.fit(docs, docs.select("doc_id"))
-    found = {r.doc_id: r.perplexity for r in language_model.score(docs, letters, known, weights).collect()}
+    letters, known, upper = language_model.fit(docs, docs.select("doc_id"))
+    found = {r.doc_id: r.perplexity for r in language_model.score(docs, letters, known, upper).collect()}
 
     def discounts(kinds):
         share = kinds[1] / (kinds[1] + 2 * kinds[2])
@@ -263,7 +263,7 @@ def test_pairs_of_words_follow_the_other_half_of_the_trusted_text(spark):
 
     half = language_model.half_of(np.arange(len(texts)))
     pairs = [Counter(p for k, t in enumerate(texts) if half[k] != h for p in zip(["", *t.split()], t.split())) for h in (0, 1)]
-    contexts = [Counter(after for _, after in c) for c in pairs]
+    contexts = [Counter(after for k, t in enumerate(texts) if half[k] != h for _, after in set(zip(["", *t.split()], t.split()))) for h in (0, 1)]
     of_pairs = discounts(Counter(n for c in pairs for n in c.values()))
     of_words = discounts(Counter(n for c in contexts for n in c.values()))
     classes = lambda word: [0, 0, 0, *(int(language_model._CLASS[b]) for b in word.encode()), 1]
