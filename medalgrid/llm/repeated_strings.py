@@ -4,8 +4,8 @@ Two steps. A filter finds candidates: each 50-byte window has an anchor, the
 24 bytes in it with the smallest hash, and only windows whose anchor occurs in
 several documents go on. Stretches of such windows then meet in the anchor's
 shard. Stretches that are equal as a whole are folded into one; the suffixes of
-all others are put in order by Lyndon grouping (`suffix_order`), where equal
-50-byte strings stand next to each other and the smallest document keeps them.
+all others are put in order by their first 50 bytes (`suffix_order`), where equal
+strings stand next to each other and the smallest document keeps them.
 
 Defined results for odd input: a null text reads as an empty one; texts under
 50 bytes are kept; a document without ``doc_id`` is kept whole and takes no part
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from medalgrid.llm import exchange, textarrays
-from medalgrid.llm.suffix_order import suffix_order
+from medalgrid.llm.suffix_order import suffix_ranks
 
 LENGTH = 50
 ANCHOR = 24
@@ -154,10 +154,9 @@ def _later_windows(strings: list[bytes], owners: np.ndarray) -> tuple[np.ndarray
     symbols[inside] = np.frombuffer(b"".join(strings), dtype=np.uint8).astype(np.int64) + 2
     string_of = np.repeat(np.arange(len(strings)), sizes)
     offset = np.arange(len(symbols)) - begins[string_of]
-    order = suffix_order(symbols)
+    order, ranks = suffix_ranks(symbols, LENGTH)
     order = order[offset[order] + LENGTH < sizes[string_of[order]]]
-    windows = np.lib.stride_tricks.sliding_window_view(symbols.astype(np.int16), LENGTH)
-    new = np.r_[True, (windows[order[1:]] != windows[order[:-1]]).any(axis=1)]
+    new = np.r_[True, ranks[order[1:]] != ranks[order[:-1]]]
     docs = owners[string_of[order]]
     groups = np.flatnonzero(new)
     later = order[docs > np.repeat(np.minimum.reduceat(docs, groups), np.diff(np.r_[groups, len(docs)]))]

@@ -1,110 +1,47 @@
-"""Suffix order in linear time by grouping suffixes under their Lyndon prefixes.
+"""Suffix order by doubling: the order by the first k symbols gives that by the first 2k.
 
-First, groups are handled from the last in the order to the first. Each member
-points to the nearest earlier suffix of a smaller group; the suffixes pointed
-to have the member's prefix behind their own, so they move into a new group
-just above their old one, those with more pointers higher. In the end a group
-holds the suffixes that start with the same longest Lyndon word. Second, one
-sweep from the smallest suffix up emits the order inside each group along the same
-pointers. Nothing is renamed and there is no recursion.
+The suffix k places further on says how a suffix goes on after its first k symbols,
+and its rank is known already. So each step sorts one column of whole numbers, and
+log2 of the longest repeat is the number of steps.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Start places of all suffixes of ``symbols`` (whole numbers from 1 up), smallest suffix first."""
-    n = len(symbols) + 1
-    values = np.append(symbols.astype(np.int64), 0)
-    order = np.argsort(values, kind="stable")
-    ranked = values[order]
-    opens = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-    lengths = np.diff(np.r_[opens, n])
-    group_of = np.empty(n, dtype=np.int64)
-    group_of[order] = np.repeat(opens, lengths)
-    sizes_of = np.zeros(n, dtype=np.int64)
-    sizes_of[opens] = lengths
-    place_of = np.empty(n, dtype=np.int64)
-    place_of[order] = np.arange(n)
-    slots, group, size, place = order.tolist(), group_of.tolist(), sizes_of.tolist(), place_of.tolist()
-    smaller = _group_by_lyndon_prefix(slots, group, size, place)
-    return np.array(_emit(n, group, smaller)[1:], dtype=np.int64)
+def suffix_ranks(symbols: np.ndarray, depth: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start places of all suffixes of ``symbols`` (whole numbers from 1 up), smallest first, and each one's rank.
+
+    With a ``depth``, only that many symbols of a suffix count: those that agree in them have one rank.
+    """
+    n = len(symbols)
+    if not n:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    depth = min(depth or n, n)
+    bits = int(symbols.max()).bit_length()
+    known = max(1, min(62 // bits, depth))
+    ahead = np.r_[symbols.astype(np.int64), np.zeros(known, dtype=np.int64)]
+    keys = ahead[:n].copy()
+    for k in range(1, known):
+        keys = keys << bits | ahead[k : n + k]
+    order, ranks = _rank(keys)
+    while known < depth and ranks[order[-1]] < n:
+        step = min(known, depth - known)
+        order, ranks = _rank(ranks * (n + 1) + np.r_[ranks[step:], np.zeros(step, dtype=np.int64)])
+        known += step
+    return order, ranks
 
 
-def _group_by_lyndon_prefix(slots: list[int], group: list[int], size: list[int], place: list[int]) -> list[int]:
-    """Refine the groups in place; return each suffix's pointer to the nearest smaller one before it."""
-    smaller = [-1] * len(slots)
-    end = len(slots)
-    while end > 1:
-        start = group[slots[end - 1]]
-        if end - start == 1:  # most groups: one suffix, which moves at most one other
-            suffix = slots[start]
-            end = start
-            at = suffix - 1
-            while at >= 0 and group[at] >= start:
-                at = smaller[at]
-            smaller[suffix] = at
-            if at >= 0 and size[old := group[at]] > 1:
-                size[old] -= 1
-                last, here = old + size[old], place[at]
-                other = slots[last]
-                slots[last], slots[here] = at, other
-                place[other], place[at] = here, last
-                group[at] = last
-                size[last] = 1
-            continue
-        members = sorted(slots[start:end])
-        pointed = []
-        for suffix in members:
-            at = suffix - 1
-            while at >= 0 and group[at] >= start:
-                at = smaller[at]
-            smaller[suffix] = at
-            if at >= 0:
-                pointed.append(at)
-        end = start
-        if not pointed:
-            continue
-        levels = [pointed]
-        if len(set(pointed)) < len(pointed):
-            by_count: dict[int, list[int]] = {}
-            for suffix, count in Counter(pointed).items():
-                by_count.setdefault(count, []).append(suffix)
-            levels = [by_count[count] for count in sorted(by_count, reverse=True)]
-        for level in levels:
-            for suffix in level:
-                old = group[suffix]
-                size[old] -= 1
-                last, here = old + size[old], place[suffix]
-                if last != here:
-                    other = slots[last]
-                    slots[last], slots[here] = suffix, other
-                    place[suffix], place[other] = last, here
-            moved = [group[suffix] + size[group[suffix]] for suffix in level]
-            for suffix, new in zip(level, moved):
-                group[suffix] = new
-            for new in moved:
-                size[new] += 1
-    return smaller
+def suffix_order(symbols: np.ndarray) -> np.ndarray:
+    """Start places of all suffixes of ``symbols``, smallest suffix first."""
+    return suffix_ranks(symbols)[0]
 
 
-def _emit(n: int, group: list[int], smaller: list[int]) -> list[int]:
-    """Fill the order from the smallest suffix up, each group from its front."""
-    order = [-1] * n
-    order[0] = n - 1
-    free = list(range(n))
-    placed = [False] * n
-    placed[n - 1] = True
-    for rank in range(n):
-        at = order[rank] - 1
-        while at >= 0 and not placed[at]:
-            front = group[at]
-            order[free[front]] = at
-            free[front] += 1
-            placed[at] = True
-            at = smaller[at]
-    return order
+def _rank(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys`` and their ranks from 1 up, equal ones for equal keys."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(np.r_[True, ranked[1:] != ranked[:-1]])
+    return order, ranks

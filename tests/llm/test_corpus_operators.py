@@ -28,7 +28,7 @@ from medalgrid.llm import (
     warc,
 )
 from medalgrid.llm.components import components
-from medalgrid.llm.suffix_order import suffix_order
+from medalgrid.llm.suffix_order import suffix_order, suffix_ranks
 from medalgrid.session import new_run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -114,6 +114,17 @@ def test_suffix_order_against_sorting():
         assert suffix_order(np.array(symbols, dtype=np.int64)).tolist() == sorted(range(len(symbols)), key=lambda k: symbols[k:])
 
 
+def test_suffixes_that_agree_up_to_a_depth_share_a_rank():
+    rng = random.Random(4)
+    for depth in (1, 7, 8, 20, 50):
+        symbols = [rng.randint(1, 250) for _ in range(60)] * 3 + [rng.randint(1, 250)]
+        order, ranks = suffix_ranks(np.array(symbols, dtype=np.int64), depth)
+        starts = [symbols[k : k + depth] for k in range(len(symbols))]
+        place = {tuple(start): rank for rank, start in enumerate(sorted(map(list, set(map(tuple, starts)))), 1)}
+        assert ranks.tolist() == [place[tuple(start)] for start in starts]
+        assert [starts[k] for k in order] == sorted(starts)
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_against_brute_force(docs, width):
     sets = []
