@@ -8,57 +8,68 @@ all x is taken off the sum of scores, so every nation has exactly one finite val
 
 from __future__ import annotations
 
-from functools import reduce
-from math import sqrt
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalgrid.operators.feed import valid_place
-from medalgrid.session import cut_lineage
+from medalgrid.session import broadcast_if_small, cut_lineage
 
-PLACES = (1, 2, 3)
 
+def _contests(counted: DataFrame, nations: DataFrame) -> DataFrame:
+    """One row per event in which more than one nation competes: its awards, counted by place and nation.
 
-def _sum_of(columns: list[Column]) -> Column:
-    return reduce(lambda a, b: a + b, columns)
-
-
-def _contests(awards: DataFrame) -> DataFrame:
-    """Awards per event, place and nation, of events in which more than one nation competes."""
-    counted = awards.groupBy("event_id", "place", "nation").agg(F.count("*").alias("n"))
-    contested = awards.groupBy("event_id").agg(F.min("nation").alias("a"), F.max("nation").alias("b")).where("a <> b")
-    return counted.join(contested.select("event_id"), "event_id")
+    However many awards an event has, the row holds each nation three times at most.
+    """
+    numbered = counted.where("event_id IS NOT NULL").join(broadcast_if_small(nations.select("nation", "at")), "nation")
+    awards = F.collect_list(F.struct("place", "at", "n")).alias("awards")
+    return numbered.groupBy("event_id").agg(awards, F.min("at").alias("a"), F.max("at").alias("b")).where("a <> b").select("awards")
 
 
-def _best_value(won: Column, against: Column) -> Column:
+def _best_value(won: np.ndarray, against: np.ndarray) -> np.ndarray:
     """The x at which ``won - against * exp(x) - x`` is zero.
 
     With u = against * exp(x) this reads u + ln(u) = won + ln(against), which Newton's
     method solves to full precision in a few steps from either side.
     """
-    target = won + F.ln(against)
-    start = F.when(target > 1, target - F.ln(target)).otherwise(F.exp(target))
-    u = F.aggregate(F.sequence(F.lit(1), F.lit(8)), start, lambda u, _: u * (1 + target - F.ln(u)) / (1 + u))
-    return F.ln(u) - F.ln(against)
-
-
-def _pressure(contests: DataFrame, values: DataFrame) -> DataFrame:
-    """Per nation, the summed 1 / (total strength) of all choices it was part of.
-
-    Events are reduced to three totals and three counts before they meet their awards
-    again, so an event of any size is never gathered.
-    """
-    rows = contests.join(values.select("nation", "y"), "nation").withColumn("mass", F.col("n") * F.exp("y"))
-    totals = rows.groupBy("event_id").agg(
-        *[F.sum(F.when(F.col("place") == p, F.col("mass")).otherwise(0.0)).alias(f"mass{p}") for p in PLACES],
-        *[F.sum(F.when(F.col("place") == p, F.col("n")).otherwise(0)).alias(f"n{p}") for p in PLACES],
-    )
-    left = {p: _sum_of([F.col(f"mass{q}") for q in PLACES if q >= p]) for p in PLACES}
-    share = {p: F.when(F.col(f"n{p}") > 0, F.col(f"n{p}") / left[p]).otherwise(0.0) for p in PLACES}
-    shares = totals.select("event_id", F.array(*[_sum_of([share[q] for q in PLACES if q <= p]) for p in PLACES]).alias("shares"))
-    met = contests.join(shares, "event_id")
-    return met.groupBy("nation").agg(F.sum(F.col("n") * F.get("shares", F.col("place") - 1)).alias("against"))
+    target = won + np.log(against)
+    u = np.where(target > 1, target - np.log(np.maximum(target, 1)), np.exp(np.minimum(target, 1)))
+    for _ in range(8):
+        u *= (1 + target - np.log(u)) / (1 + u)
+    return np.log(u) - np.log(against)
+
+
+def _by_nation(rows: DataFrame, size: int) -> np.ndarray:
+    """Sums of ``n`` by nation number."""
+    sums = rows.groupBy("at").agg(F.sum("n").cast("double").alias("n")).toArrow()
+    result = np.zeros(size)
+    result[sums["at"].to_numpy()] = sums["n"].to_numpy()
+    return result
+
+
+def _pressure(contests: DataFrame, strength: np.ndarray) -> np.ndarray:
+    """Per nation, the summed 1 / (total strength) of all choices it was part of."""
+    shared = contests.sparkSession.sparkContext.broadcast(strength)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        against = np.zeros(len(shared.value))
+        for batch in batches:
+            awards = batch.column("awards")
+            place, at, n = (awards.flatten().field(k).to_numpy() for k in range(3))
+            slot = np.repeat(np.arange(len(awards)), awards.value_lengths().to_numpy()) * 3 + place - 1
+            mass, times = (np.bincount(slot, of, 3 * len(awards)).reshape(-1, 3) for of in (n * shared.value[at], n))
+            left = mass[:, ::-1].cumsum(axis=1)[:, ::-1]
+            shares = np.divide(times, left, out=np.zeros_like(left), where=times > 0).cumsum(axis=1)
+            against += np.bincount(at, n * shares.ravel()[slot], len(against))
+        met = np.flatnonzero(against)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(against[met])], names=["at", "n"])
+
+    against = _by_nation(contests.mapInArrow(run, "at long, n double"), len(strength))
+    shared.destroy()
+    return against
 
 
 def nation_strength(award_rows: DataFrame, tolerance: float = 2e-4) -> DataFrame:
@@ -70,27 +81,28 @@ def nation_strength(award_rows: DataFrame, tolerance: float = 2e-4) -> DataFrame
     Every round improves all nations at once against the others' last values, and goes on
     a little in the direction of the last step while that helps. The penalty makes the
     distance to the solution at most the length of the gradient, which ends the rounds.
+    A round reads the events where they are: only one number per nation travels.
     """
-    clean = award_rows.where(valid_place() & F.col("nation").isNotNull()).distinct().select("event_id", "place", "nation")
-    clean = cut_lineage(clean)
-    contests = cut_lineage(_contests(clean))
-    won = contests.groupBy("nation").agg(F.sum("n").cast("double").alias("won"))
-    values = cut_lineage(won.select("*", F.lit(0.0).alias("x"), F.lit(0.0).alias("y")))
+    clean = award_rows.where(valid_place() & F.col("nation").isNotNull()).distinct()
+    counted = cut_lineage(clean.groupBy("event_id", F.col("place").cast("long").alias("place"), "nation").agg(F.count("*").alias("n")))
+    number = F.row_number().over(Window.orderBy("nation")).cast("long") - 1
+    nations = cut_lineage(counted.groupBy("nation").agg(F.sum("n").alias("awards")).withColumn("at", number))
+    contests = cut_lineage(_contests(counted, nations))
+    won = _by_nation(contests.select(F.inline("awards")), nations.count())
+    met = np.flatnonzero(won)
+    won, strength = won[met], np.ones(len(won))
+    x, y = np.zeros(len(met)), np.zeros(len(met))
     momentum = 0
-    while True:
-        known = values.join(_pressure(contests, values), "nation")
-        gradient = F.col("won") - F.col("against") * F.exp("y") - F.col("y")
-        step = cut_lineage(known.select("nation", "won", "x", "y", gradient.alias("g"), _best_value(F.col("won"), F.col("against")).alias("better")))
-        # Scores depend on differences only, so the penalty is smallest around a mean of zero.
-        length, mean, back = step.agg(
-            F.sum(F.col("g") * F.col("g")), F.avg("better"), F.sum(F.col("won") * (F.col("y") - F.col("better")) * (F.col("better") - F.col("x")))
-        ).first()
-        if length is None or sqrt(length) <= tolerance:
+    while len(met):
+        strength[met] = np.exp(y)
+        against = _pressure(contests, strength)[met]
+        if np.linalg.norm(won - against * np.exp(y) - y) <= tolerance:
             break
-        momentum = 0 if back > 0 else momentum + 1
-        better = F.col("better") - F.lit(mean)
-        values = step.select("nation", "won", better.alias("x"), (better + F.lit(momentum / (momentum + 3)) * (better - F.col("x"))).alias("y"))
-    awards = clean.groupBy("nation").agg(F.count("*").alias("awards"))
-    return awards.join(step.select("nation", "y"), "nation", "left").select(
-        "nation", "awards", F.exp(F.coalesce("y", F.lit(0.0))).alias("strength")
-    )
+        better = _best_value(won, against)
+        momentum = 0 if won @ ((y - better) * (better - x)) > 0 else momentum + 1
+        # Scores depend on differences only, so the penalty is smallest around a mean of zero.
+        better -= better.mean()
+        x, y = better, better + momentum / (momentum + 3) * (better - x)
+    found = pa.table({"at": np.arange(len(strength)), "strength": strength})
+    strengths = award_rows.sparkSession.createDataFrame(found, "at long, strength double")
+    return nations.join(strengths, "at").select("nation", "awards", "strength")

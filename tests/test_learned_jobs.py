@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from medalgrid.operators import strength
 from medalgrid.operators.athletes import athlete_register
 from medalgrid.operators.pages import latest_pages
 from medalgrid.plans import feed, pages
@@ -60,6 +61,16 @@ def test_strengths_equal_newton(spark, folder):
     assert abs(sum(math.log(r.strength) for r in got.values())) < 1e-3
 
 
+def test_rounds_read_one_counted_row_per_event(spark):
+    rows = [(1, 1, "A", k) for k in range(50)] + [(1, 2, "B", 0), (2, 1, "A", 0), (None, 1, "A", 0), (None, 2, "B", 0)]
+    awards = spark.createDataFrame(rows, "event_id long, place int, nation string, tie_pos int")
+    counted = awards.groupBy("event_id", "place", "nation").agg(F.count("*").alias("n"))
+    contests = strength._contests(counted, spark.createDataFrame([("A", 0), ("B", 1)], "nation string, at long")).collect()
+    assert [sorted(map(tuple, r.awards)) for r in contests] == [[(1, 0, 50), (2, 1, 1)]]
+    assert {r.nation: r.awards for r in strength.nation_strength(awards).collect()} == {"A": 52, "B": 2}
+    assert strength.nation_strength(awards.limit(0)).isEmpty()
+
+
 def test_fetch_priority_equals_dense_weights(spark, folder):
     stored = latest_pages(load(spark, folder, "site_pages")).collect()
     links, nodes = set(), set()
