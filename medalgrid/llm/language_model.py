@@ -1,17 +1,15 @@
 """Judge documents by the perplexity of a Kneser-Ney model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model with three layers.
-
-- The upper one holds pairs of words, counted in a sample of the trusted texts of at most
-  ``SAMPLE_BYTES``. So its size is bounded, and it goes to every task.
-- The middle one holds words, counted in all trusted texts, each once per document and
-  different word before it. It grows with the corpus and stays in shards.
-- The lowest one spells words, known or not, by 4-grams over 48 classes of bytes; it has
-  48^4 entries (21 MB) however large the corpus is.
+The model is an interpolated modified Kneser-Ney model with three layers. The upper
+one counts pairs of words, the middle one words, each once per document and different word
+before it. Both hold all trusted texts and grow with the corpus, so their counts stay in
+shards, chosen by hash: a frequent word spreads over all of them. The lowest layer spells
+words, known or not, by 4-grams over 48 classes of bytes; it has 48^4 entries (21 MB)
+however large the corpus is, so it goes to every task.
 
 Documents are read in blocks. A block asks every shard once for the counts of its
-different words; the answers meet the block's texts again and give each document's
-perplexity.
+different words and pairs; the answers meet the block's texts again and give each
+document's perplexity.
 
 Trusted documents would look too good to a model that has read them. So there are
 two sets of counts, each from one half of the trusted documents, and every
@@ -30,9 +28,7 @@ in the same order both times, as files do; otherwise the job stops with an error
 from __future__ import annotations
 
 import hashlib
-import pickle
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -52,8 +48,6 @@ KEPT_SHARE = 0.995
 BLOCK_BYTES = 4 << 20
 #: Bytes of text that are spelled out at a time; each takes about 80 bytes of memory.
 SLICE_BYTES = 1 << 19
-#: Bytes of trusted text, at most, whose pairs of words are counted.
-SAMPLE_BYTES = 32 << 20
 #: Bits kept of the hashes of words and of pairs.
 WORD_BITS, PAIR_BITS = 40, 48
 #: Size of the filter that keeps most other texts out of the join with trusted documents: 8 MB.
@@ -149,27 +143,36 @@ def _name_shards(names: np.ndarray, shards: int) -> list[np.ndarray]:
     return exchange.by_shard(shards, (names >> 1) % shards)
 
 
-#: Kinds of packed counts.
-LETTERS, WORDS = range(2)
+#: Kinds of packed counts: 4-grams; pairs; words with their counts as context and the number of their own contexts.
+LETTERS, PAIRS, WORDS = range(3)
 _COUNTS = pa.schema([("kind", pa.int32()), ("shard", pa.int32()), ("data", pa.binary())])
 _COUNTS_DDL = "kind int, shard int, data binary"
 
 
 def _count(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Words of trusted texts, under the half that they help to judge, and their 4-grams."""
+    """Pairs and words of trusted texts, under the half that they help to judge, and their 4-grams."""
     letters = np.zeros(CLASSES**ORDER, dtype=np.int64)
     for ids, texts in exchange.text_blocks(batches, BLOCK_BYTES):
-        found, half = [], 1 - half_of(ids)
+        chains, found, half = [], [], 1 - half_of(ids)
         for piece in textarrays.text_slices(texts, SLICE_BYTES):
             words, gram, _ = _spellings(piece)
             grams, times = np.unique(gram, return_counts=True)
             letters[grams] += times
             before, names = _chain(words, half[piece.first : piece.first + len(piece.bounds) - 1])
+            chains.append((before, names))
             text = np.repeat(np.arange(len(words.bounds) - 1, dtype=np.uint64), np.diff(words.bounds))
             places = textarrays.mix(textarrays.mix(textarrays.mix(before.astype(np.uint64)) + names.astype(np.uint64)) + text)
             found.append(names[np.unique(places, return_index=True)[1]])
+        rows = []
         names, times = np.unique(np.concatenate(found), return_counts=True)
-        rows = [{"kind": WORDS, "shard": shard, "data": _pack(names[r], times[r])} for shard, r in enumerate(_name_shards(names, shards)) if len(r)]
+        for shard, r in enumerate(_name_shards(names, shards)):
+            if len(r):
+                rows.append({"kind": WORDS, "shard": shard, "data": _pack(names[r], *np.zeros((4, len(r)), dtype=np.int64), times[r])})
+        block = _block(chains)
+        for shard, r in enumerate(exchange.by_shard(shards, block.prints % shards)):
+            if len(r):
+                r = r[np.argsort(block.before[r], kind="stable")]
+                rows.append({"kind": PAIRS, "shard": shard, "data": _pack(block.names[block.before[r]], block.names[block.after[r]], block.times[r])})
         yield pa.RecordBatch.from_pylist(rows, schema=_COUNTS)
     seen = np.flatnonzero(letters)
     yield pa.RecordBatch.from_pylist([{"kind": LETTERS, "shard": 0, "data": _pack(seen, letters[seen])}], schema=_COUNTS)
@@ -181,43 +184,25 @@ def _sum_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[order][first], *(np.add.reduceat(column[order], first) if len(first) else column for column in columns)
 
 
-def _merge(table: pa.Table) -> pa.Table:
-    """Add up the counts of one kind and shard."""
-    columns = [np.concatenate(c) for c in zip(*(_unpack(data.as_py(), 2) for data in table["data"]))]
-    row = {"kind": table["kind"][0].as_py(), "shard": table["shard"][0].as_py(), "data": _pack(*_sum_by(*columns))}
+def _merge(table: pa.Table, shards: int) -> pa.Table:
+    """Add up one shard's counts; from pairs, also what they say about the words that others follow."""
+    kind, shard = table["kind"][0].as_py(), table["shard"][0].as_py()
+    columns = [np.concatenate(c) for c in zip(*(_unpack(data.as_py(), {LETTERS: 2, PAIRS: 3, WORDS: 6}[kind]) for data in table["data"]))]
+    if kind != PAIRS:
+        rows = [{"kind": kind, "shard": shard, "data": _pack(*_sum_by(*columns))}]
+    else:
+        before, after, times = columns
+        prints = _pair_prints(before, after)
+        context = before[np.unique(prints, return_index=True)[1]]
+        prints, times = _sum_by(prints, times)
+        rows = [{"kind": PAIRS, "shard": shard, "data": _pack(prints, times)}]
+        facts = times, times == 1, times == 2, times > 2, np.zeros_like(times)
+        names, *facts = _sum_by(context, *(fact.astype(np.int64) for fact in facts))
+        for at, r in enumerate(_name_shards(names, shards)):
+            if len(r):
+                rows.append({"kind": WORDS, "shard": at, "data": _pack(names[r], *(fact[r] for fact in facts))})
     textarrays.give_back_memory()
-    return pa.Table.from_pylist([row], schema=_COUNTS)
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, texts in exchange.text_blocks(batches, BLOCK_BYTES):
-        half = 1 - half_of(ids)
-        block = _block([_chain(textarrays.words_of(piece), half[piece.first : piece.first + len(piece.bounds) - 1]) for piece in textarrays.text_slices(texts, SLICE_BYTES)])
-        data = _pack(block.prints, block.names[block.before], block.times)
-        yield pa.RecordBatch.from_pylist([{"sample": 0, "data": data}], schema=pa.schema([("sample", pa.int32()), ("data", pa.binary())]))
-
-
-def _merge_pairs(table: pa.Table) -> pa.Table:
-    """All pairs of the sample; and for each context its words, and how many pairs with it occur once, twice and more often."""
-    prints, before, times = (np.concatenate(c) for c in zip(*(_unpack(data.as_py(), 3) for data in table["data"])))
-    context = before[np.unique(prints, return_index=True)[1]]
-    prints, times = _sum_by(prints, times)
-    contexts = _sum_by(context, times, *(kind.astype(np.int64) for kind in (times == 1, times == 2, times > 2)))
-    return pa.table({"pairs": pa.array([_pack(prints, times)], pa.binary()), "contexts": pa.array([_pack(*contexts)], pa.binary())})
-
-
-def _sample(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """As many trusted documents as fit into ``SAMPLE_BYTES``: all, or a half, a quarter, ... of them, chosen by hash."""
-    # Each level holds half as many documents as the one before it.
-    level = F.length(F.regexp_extract(F.lpad(F.bin(F.xxhash64("doc_id", F.lit("sample"))), 64, "0"), "^0*", 0))
-    sizes = docs.select("doc_id", F.octet_length("text").alias("size")).join(trusted_ids, "doc_id").groupBy(level.alias("level")).agg(F.sum("size").alias("size")).collect()
-    held, lowest = 0, 65
-    for row in sorted(sizes, key=lambda row: -row.level):
-        held += row.size or 0
-        if held > SAMPLE_BYTES:
-            break
-        lowest = row.level
-    return trusted_ids.where(level >= lowest)
+    return pa.Table.from_pylist(rows, schema=_COUNTS)
 
 
 def _letter_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,13 +212,16 @@ def _letter_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many words of each half have a count of 1, 2, 3, 4 or more, and the sum of their counts."""
+    """How many pairs, and words of each half, have a count of 1, 2, 3, 4 or more."""
     for batch in batches:
-        for data in batch.column("data"):
-            names, counts = _unpack(data.as_py(), 2)
-            kinds = (names & 1) * 5 + np.minimum(counts, 5) - 1
-            times, sums = np.bincount(kinds, minlength=10), np.bincount(kinds, weights=counts, minlength=10)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(10)), pa.array(times), pa.array(sums.astype(np.int64))], names=["kind", "times", "total"])
+        for kind, data in zip(batch.column("kind").to_pylist(), batch.column("data")):
+            columns = _unpack(data.as_py(), 2 if kind == PAIRS else 6)
+            half = columns[0] & 1 if kind == WORDS else np.zeros_like(columns[0])
+            for h in range(2):
+                counts = columns[-1][(half == h) & (columns[-1] > 0)]
+                times = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
+                rows = [{"kind": kind, "half": h, "n": n, "times": int(t), "total": int(counts.sum()) if n == 1 else 0} for n, t in enumerate(times, 1)]
+                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("kind", pa.int32()), ("half", pa.int32()), *((c, pa.int64()) for c in ("n", "times", "total"))]))
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -288,63 +276,40 @@ def _fit_letters(counts: DataFrame) -> np.ndarray:
     return np.log2(table).astype(np.float32)
 
 
-class Upper(NamedTuple):
-    """Pairs of the sample with the log2 of their discounted counts; contexts with their counts and the log2 weight of all layers below;
-    discounts of words; and for each half the sum of word counts and the log2 weight of spelling."""
+class Weights(NamedTuple):
+    """Discounts of pairs and of words, and for each half the number of contexts and the log2 weight of spelling."""
 
     pairs: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    followed: np.ndarray
-    below: np.ndarray
-    discounts: np.ndarray
+    words: np.ndarray
     total: np.ndarray
     rest: np.ndarray
 
 
-def _pack_model(letters: np.ndarray, upper: Upper) -> bytes:
-    """The bounded layers for the way to every task, about a fifth of their size."""
-    sorted_keys = {name: exchange.pack(getattr(upper, name)) for name in ("pairs", "contexts")}
-    return zstandard.compress(pickle.dumps((letters, upper._replace(**sorted_keys))), 3)
-
-
-@lru_cache(maxsize=1)
-def _unpack_model(data: bytes) -> tuple[np.ndarray, Upper]:
-    letters, upper = pickle.loads(zstandard.decompress(data))
-    return letters, upper._replace(pairs=exchange.unpack(upper.pairs), contexts=exchange.unpack(upper.contexts))
+def _weigh(known: DataFrame) -> Weights:
+    tally = known.mapInArrow(_tally, "kind int, half int, n long, times long, total long")
+    rows = tally.groupBy("kind", "half", "n").agg(F.sum("times").alias("times"), F.sum("total").alias("total")).collect()
+    discounts = []
+    for kind in (PAIRS, WORDS):
+        discounts.append(np.r_[0, _discounts({n: sum(r.times for r in rows if (r.kind, r.n) == (kind, n)) for n in range(1, 5)})])
+    total, held = np.zeros(2), np.zeros(2)
+    for row in rows:
+        if row.kind == WORDS:
+            total[row.half] += row.total
+            held[row.half] += row.times * discounts[1][min(row.n, 3)]
+    return Weights(*discounts, np.maximum(total, 1), np.log2(np.where(total > 0, held, 1) / np.maximum(total, 1)))
 
 
-def _fit_pairs(texts: DataFrame) -> tuple[np.ndarray, ...]:
-    counts = texts.mapInArrow(_count_pairs, "sample int, data binary").groupBy("sample").applyInArrow(_merge_pairs, "pairs binary, contexts binary").first()
-    if counts is None:
-        return tuple(np.zeros(0, dtype=kind) for kind in (np.int64, np.float32, np.int64, np.int64, np.float32))
-    prints, times = _unpack(counts.pairs, 2)
-    contexts, followed, *kinds = _unpack(counts.contexts, 5)
-    discounts = np.r_[0, _discounts(dict(enumerate(np.bincount(np.minimum(times, 5), minlength=6).tolist())))]
-    return prints, np.log2(times - discounts[np.minimum(times, 3)]).astype(np.float32), contexts, followed, np.log2((np.stack(kinds, axis=1) @ discounts[1:]) / followed).astype(np.float32)
-
-
-def _weigh(known: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    times, total = np.zeros((2, 5)), np.zeros(2)
-    for row in known.mapInArrow(_tally, "kind long, times long, total long").groupBy("kind").agg(F.sum("times").alias("times"), F.sum("total").alias("total")).collect():
-        half, n = divmod(row.kind, 5)
-        times[half, n] = row.times
-        total[half] += row.total
-    discounts = np.r_[0, _discounts(dict(enumerate(times.sum(axis=0).tolist(), 1)))]
-    held = times @ discounts[[1, 2, 3, 3, 3]]
-    return discounts, np.maximum(total, 1), np.log2(np.where(total > 0, held, 1) / np.maximum(total, 1))
-
-
-def fit(docs: DataFrame, trusted_ids: DataFrame) -> tuple[np.ndarray, DataFrame, Upper]:
-    """The layer of letters, the packed counts of words, and the layer of pairs with the weights of all layers."""
+def fit(docs: DataFrame, trusted_ids: DataFrame) -> tuple[np.ndarray, DataFrame, Weights]:
+    """The layer of letters, the packed counts of pairs and words, and the weights that join the layers."""
     shards = exchange.shard_count(docs.sparkSession)
     texts = _texts_of(docs, trusted_ids).select("doc_id", "text")
-    counts = texts.mapInArrow(lambda batches: _count(batches, shards), _COUNTS_DDL).groupBy("kind", "shard").applyInArrow(_merge, _COUNTS_DDL)
+    merge = lambda table: _merge(table, shards)
+    counts = texts.mapInArrow(lambda batches: _count(batches, shards), _COUNTS_DDL).groupBy("kind", "shard").applyInArrow(merge, _COUNTS_DDL)
     counts = cut_lineage(counts)
     letters = _fit_letters(counts.where(F.col("kind") == LETTERS).mapInArrow(_letter_rows, "gram long, n long"))
-    known = counts.where(F.col("kind") == WORDS)
-    pairs = _fit_pairs(_texts_of(docs, _sample(docs, trusted_ids)).select("doc_id", "text"))
-    return letters, known, Upper(*pairs, *_weigh(known))
+    words = counts.where(F.col("kind") == WORDS).groupBy("kind", "shard").applyInArrow(merge, _COUNTS_DDL)
+    known = counts.where(F.col("kind") == PAIRS).union(cut_lineage(words))
+    return letters, known, _weigh(known)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
@@ -358,32 +323,44 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]
         yield int.from_bytes(digest.digest(), "little", signed=True), table
 
 
-_ASKED = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("words", pa.binary())])
-_ASKED_DDL = "shard int, block long, words binary"
-
-
 def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """The different words of each block, by shard."""
+    """The different words and pairs of each block, by shard."""
     for number, table in _blocks(batches):
         half = half_of(table["doc_id"].to_numpy())
-        found = [_chain(textarrays.words_of(piece), half[piece.first : piece.first + len(piece.bounds) - 1])[1] for piece in textarrays.text_slices(table["text"].combine_chunks(), SLICE_BYTES)]
-        names = np.unique(np.concatenate(found))
-        rows = [{"shard": shard, "block": number, "words": _pack(names[r])} for shard, r in enumerate(_name_shards(names, shards)) if len(r)]
-        yield pa.RecordBatch.from_pylist(rows, schema=_ASKED)
-
-
-def _look_up(asked: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
-    """Values of the keys asked for; ``keys`` are sorted."""
+        pieces = textarrays.text_slices(table["text"].combine_chunks(), SLICE_BYTES)
+        block = _block([_chain(textarrays.words_of(piece), half[piece.first : piece.first + len(piece.bounds) - 1]) for piece in pieces])
+        parts = zip(_name_shards(block.names, shards), exchange.by_shard(shards, block.prints % shards))
+        rows = [
+            {"shard": shard, "block": number, "words": _pack(block.names[w]), "pairs": _pack(block.prints[p])}
+            for shard, (w, p) in enumerate(parts)
+            if len(w) or len(p)
+        ]
+        yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("pairs", pa.binary())]))
+
+
+def _look_up(asked: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """Counts of the keys asked for, 0 where there are none; ``keys`` are sorted."""
     at = np.searchsorted(keys, asked)
-    return np.where(np.r_[keys, -1][at] == asked, np.r_[values, values.dtype.type(missing)][at], missing)
+    hit = np.r_[keys, -1][at] == asked
+    return [np.where(hit, np.r_[column, 0][at], 0) for column in columns]
 
 
 def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
     """A shard's counts for every block, in the order asked."""
-    words, counts = _unpack(known["data"][0].as_py(), 2) if len(known) else (np.zeros(0, dtype=np.int64),) * 2
-    answers = [_pack(_look_up(_unpack(names.as_py(), 1)[0], words, counts, 0)) for names in asked["words"]]
+    none = np.zeros(0, dtype=np.int64)
+    pairs, words = (none,) * 2, (none,) * 6
+    for kind, data in zip(known["kind"].to_pylist(), known["data"]):
+        if kind == PAIRS:
+            pairs = _unpack(data.as_py(), 2)
+        else:
+            words = _unpack(data.as_py(), 6)
+    rows = []
+    for k in range(len(asked)):
+        row = {name: asked[name][k].as_py() for name in asked.column_names}
+        facts = _look_up(_unpack(row["words"], 1)[0], *words)
+        rows.append({**row, "words": _pack(*facts), "pairs": _pack(*_look_up(_unpack(row["pairs"], 1)[0], *pairs))})
     textarrays.give_back_memory()
-    return pa.table([asked["shard"], asked["block"], pa.array(answers, pa.binary())], schema=_ASKED)
+    return pa.Table.from_pylist(rows, schema=pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("pairs", pa.binary())]))
 
 
 def _send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -399,7 +376,7 @@ def _log2(values: np.ndarray) -> np.ndarray:
         return np.log2(values)
 
 
-def _rate(texts: pa.Table, answers: pa.Table, shards: int, letters: np.ndarray, upper: Upper) -> pa.Table:
+def _rate(texts: pa.Table, answers: pa.Table, shards: int, letters: np.ndarray, weights: Weights) -> pa.Table:
     """Words, symbols and log2 probability of every document of a block."""
     known = {row["shard"]: row for row in answers.to_pylist()}
     results = []
@@ -413,20 +390,24 @@ def _rate(texts: pa.Table, answers: pa.Table, shards: int, letters: np.ndarray,
             spelled.append(_spelled(gram, begins, letters))
             n_words.append(np.diff(words.bounds))
             symbols.append(np.diff(np.r_[begins, len(gram)][words.bounds]))
-        before, after = (np.concatenate(column) for column in zip(*chains))
-        names, at = np.unique(after, return_inverse=True)
-        counts = np.zeros(len(names), dtype=np.int64)
-        for shard, r in enumerate(_name_shards(names, shards)):
-            if len(r):
+        block = _block(chains)
+        facts, times = np.zeros((5, len(block.names)), dtype=np.int64), np.zeros(len(block.prints), dtype=np.int64)
+        for shard, (w, p) in enumerate(zip(_name_shards(block.names, shards), exchange.by_shard(shards, block.prints % shards))):
+            if len(w) or len(p):
                 if shard not in known:
                     raise ValueError("the documents came in another order when read again; write them to a table first")
-                counts[r] = _unpack(known[shard]["words"], 1)[0]
-        own = _log2((counts - upper.discounts[np.minimum(counts, 3)]) / upper.total[names & 1])
-        alone = np.logaddexp2(own[at], np.concatenate(spelled) + upper.rest[after & 1])
-        contexts, of = np.unique(before, return_inverse=True)
-        followed = _look_up(contexts, upper.contexts, upper.followed, 1)
-        share = _look_up(_pair_prints(before, after), upper.pairs, upper.shares, -np.inf) - np.log2(followed)[of]
-        bits = np.logaddexp2(share, _look_up(contexts, upper.contexts, upper.below, 0)[of] + alone)
+                facts[:, w] = _unpack(known[shard]["words"], 5)
+                times[p] = _unpack(known[shard]["pairs"], 1)[0]
+        followed, one, two, more, contexts = facts
+        whole = np.maximum(followed, 1)
+        held = np.where(followed > 0, (np.stack([one, two, more], axis=1) @ weights.pairs[1:]) / whole, 1)
+        judge = block.names & 1
+        own = _log2((contexts - weights.words[np.minimum(contexts, 3)]) / weights.total[judge])
+        share = _log2((times - weights.pairs[np.minimum(times, 3)]) / whole[block.before])
+        of = block.pair_of
+        after = block.after[of]
+        alone = np.logaddexp2(own[after], np.concatenate(spelled) + weights.rest[judge[after]])
+        bits = np.logaddexp2(share[of], _log2(held)[block.before[of]] + alone)
         n_words = np.concatenate(n_words)
         bounds = np.r_[0, np.cumsum(n_words)]
         sums = np.diff(np.r_[0, np.cumsum(bits)][bounds])
@@ -448,18 +429,18 @@ def _spell(batches: Iterator[pa.RecordBatch], letters: np.ndarray, rest: float)
         yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(n_words), pa.array(symbols), pa.array(bits)], names=["lang", "n_words", "symbols", "bits"])
 
 
-def score(docs: DataFrame, letters: np.ndarray, known: DataFrame, upper: Upper) -> DataFrame:
+def score(docs: DataFrame, letters: np.ndarray, known: DataFrame, weights: Weights) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words`` and ``perplexity`` per byte for every document."""
     shards = exchange.shard_count(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(_pack_model(letters, upper))
+    shared = docs.sparkSession.sparkContext.broadcast(letters)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    asked = texts.mapInArrow(lambda batches: _ask(batches, shards), _ASKED_DDL)
-    answers = asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(_answer, _ASKED_DDL)
+    asked = texts.mapInArrow(lambda batches: _ask(batches, shards), "shard int, block long, words binary, pairs binary")
+    answers = asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(_answer, "shard int, block long, words binary, pairs binary")
     blocks = texts.mapInArrow(_send_texts, "block long, texts binary")
-    rate = lambda sent, counts: _rate(sent, counts, shards, *_unpack_model(shared.value))
+    rate = lambda sent, counts: _rate(sent, counts, shards, shared.value, weights)
     rated = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rate, "doc_id long, n_words long, symbols long, bits double")
     # Rows without an identifier can't be told apart by it, so each gets a number of its own.
-    spell = lambda batches: _spell(batches, _unpack_model(shared.value)[0], float(upper.rest[0]))
+    spell = lambda batches: _spell(batches, shared.value, float(weights.rest[0]))
     alone = docs.where("doc_id IS NULL").select("lang", "text").mapInArrow(spell, "lang string, n_words long, symbols long, bits double")
     alone = alone.withColumn("alone", F.monotonically_increasing_id())
     languages = docs.where("doc_id IS NOT NULL").select("doc_id", "lang")

@@ -294,6 +294,14 @@ def test_pairs_of_words_follow_the_other_half_of_the_trusted_text(spark):
         assert found[k] == pytest.approx(2 ** (-bits / (len(text) + 1)), rel=1e-4)
 
 
+def test_every_pair_of_the_trusted_text_is_counted(spark):
+    texts = [" ".join(f"w{k * n % 97}" for n in range(50 + k)) for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    _, known, _ = language_model.fit(docs, docs.select("doc_id"))
+    shards = known.where(f"kind = {language_model.PAIRS}").collect()
+    assert sum(int(language_model._unpack(row.data, 2)[1].sum()) for row in shards) == sum(len(text.split()) for text in texts)
+
+
 def test_word_order_and_repetition_count(spark):
     rng = random.Random(5)
     sentences = ["the old cat sleeps on a warm mat", "rain falls over the quiet town at night", "she reads long letters from her brother", "we walk along the river every morning"]
