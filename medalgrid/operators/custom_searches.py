@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,9 +144,26 @@ def _pages(valid: DataFrame) -> Iterator[list[dict]]:
         yield page
 
 
-def _matched(medals: DataFrame, searches: list[dict]) -> DataFrame:
-    shared = medals.sparkSession.sparkContext.broadcast(searches)
+def _value_counts(medals: DataFrame, shared: Broadcast) -> DataFrame:
+    """How many rows of each batch a search finds, per value of its sort column."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tests, ids, values, counts = _Tests(batch), [], [pa.array([], pa.string())], [pa.array([], pa.int64())]
+            for search in shared.value:
+                rows = tests.matches(search["program"], search["criteria"])
+                column = tests.columns[search["sort_field"]]
+                found = pc.value_counts(column.indices.take(pa.array(rows)))
+                ids += [search["search_id"]] * len(found)
+                values.append(column.dictionary.take(found.field("values")))
+                counts.append(found.field("counts"))
+            columns = [pa.array(ids, pa.int64()), pa.concat_arrays(values), pa.concat_arrays(counts)]
+            yield pa.RecordBatch.from_arrays(columns, names=["search_id", "sort_value", "n"])
+
+    return medals.select(MEDAL_COLUMNS).mapInArrow(run, "search_id long, sort_value string, n long")
+
+
+def _matched(medals: DataFrame, shared: Broadcast) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tests, found, held = _Tests(batch), [], 0
@@ -163,26 +182,23 @@ def _matched(medals: DataFrame, searches: list[dict]) -> DataFrame:
     return medals.select(MEDAL_COLUMNS).mapInArrow(run, f"search_id long, {columns}")
 
 
-def _rank_in_groups(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Add ``rank``, 1 plus the rows of the group with a smaller value, null being the smallest.
-
-    Only counts per value go through the window, so no task sorts all rows of a large group.
-    """
-    counts = rows.groupBy(F.col(group).alias("_group"), F.col(value).alias("_value")).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("_group").orderBy(F.asc_nulls_first("_value")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select("_group", "_value", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).alias("rank"))
-    same: Column = (F.col(group) == F.col("_group")) & F.col(value).eqNullSafe(F.col("_value"))
-    return rows.join(broadcast_if_small(ranks), same).drop("_group", "_value")
+def _ranks(counts: DataFrame) -> DataFrame:
+    """The ``rank`` of each search's values: 1 plus the found rows with a smaller value, null being the smallest."""
+    counts = counts.groupBy(F.col("search_id").alias("_search"), F.col("sort_value").alias("_value")).agg(F.sum("n").alias("n"))
+    before = Window.partitionBy("_search").orderBy(F.asc_nulls_first("_value")).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select("_search", "_value", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1).alias("rank"))
 
 
 def run_custom_searches(medals: DataFrame, checked: DataFrame) -> DataFrame:
     """Every pair of a valid search and a medal row that it finds, ranked by the search's sort column.
 
     ``checked`` comes from :func:`check_searches`. Searches are read in pages of bounded size.
+    They run twice: first only to count the rows per sort value, which gives the ranks. Found rows can be
+    many times the medals, so they are never stored on the way.
     """
-    found = None
-    for page in _pages(checked.where("reason IS NULL")):
-        part = _matched(medals, page)
-        found = part if found is None else found.unionByName(part)
-    found = _matched(medals, []) if found is None else found
-    return _rank_in_groups(cut_lineage(found), "search_id", "sort_value").select("search_id", "rank", *MEDAL_COLUMNS)
+    context = medals.sparkSession.sparkContext
+    pages = [context.broadcast(page) for page in _pages(checked.where("reason IS NULL"))] or [context.broadcast([])]
+    ranks = cut_lineage(_ranks(reduce(DataFrame.unionByName, [_value_counts(medals, page) for page in pages])))
+    found = reduce(DataFrame.unionByName, [_matched(medals, page) for page in pages])
+    same: Column = (F.col("search_id") == F.col("_search")) & F.col("sort_value").eqNullSafe(F.col("_value"))
+    return found.join(broadcast_if_small(ranks), same).select("search_id", "rank", *MEDAL_COLUMNS)

@@ -56,6 +56,11 @@ def test_custom_searches_against_sql(spark, request, tables, tmp_path):
     assert {r.search_id for r in spark.read.parquet(str(tmp_path / "rejects")).collect()} == rejected != set()
 
 
+def test_found_rows_are_not_stored_on_the_way(spark, sf001):
+    found = results.batch_custom_searches(spark, sf001)
+    assert "MapInArrow" in found._jdf.queryExecution().toString()
+
+
 def test_formulas_become_programs():
     assert formula_program("1o2a n3", 3) == ["1", "2", "3", "n", "a", "o"]
     assert formula_program("n(1o2)n3", 3) == ["1", "2", "o", "n", "3", "n", "a"]
