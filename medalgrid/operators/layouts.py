@@ -7,7 +7,7 @@ how often each goes with the awards that are known, per group of pages with one
 
 Only the paths of event links are taken for granted, as sites keep those when they change
 their looks. Pages are parsed in tasks, one at a time; the learned rules are one small row
-per group.
+per group. They go to the pages, as a group can hold far more pages than fit into a task.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from medalgrid.functions.markup import EVENT_HREF
 from medalgrid.operators.extract import SLOTS, with_sport_name
-from medalgrid.session import cut_lineage
+from medalgrid.session import broadcast_if_small, cut_lineage
 
 _PIECE = re.compile(r"""<(/?)([A-Za-z][\w-]*)((?:[^<>"]|"[^"]*")*)>|([^<]+)""")
 _ATTRIBUTE = re.compile(r'([\w-]+)\s*=\s*"([^"]*)"')
@@ -124,7 +124,7 @@ def record_rule(examples: DataFrame) -> DataFrame:
 
 def read_records(pages: DataFrame, records: DataFrame) -> DataFrame:
     """The records of ``pages`` (``group``, ``page_key``, ``html``) with the edition they link to."""
-    found = pages.join(records, "group").select("group", "page_key", "html", "record").mapInPandas(_read_records, RECORDS)
+    found = pages.join(broadcast_if_small(records), "group").select("group", "page_key", "html", "record").mapInPandas(_read_records, RECORDS)
     key = {name: F.regexp_extract("href", EVENT_HREF, at) for name, at in (("Year", 2), ("code", 3), ("Discipline", 4))}
     return found.withColumns(key | {"Year": key["Year"].try_cast("int")})
 
@@ -149,15 +149,15 @@ def learn_layouts(records: DataFrame, awards: DataFrame, agreement: float = 0.9)
     one_each = matched.select("group", "tags", "role", "page_key", "row_pos", "at").distinct()
     likely = cut_lineage(_mode(one_each.groupBy("group", "tags", "role").agg(F.count("*").alias("n")), ["group", "tags"]))
 
-    levels = matched.join(likely, ["group", "tags", "role"]).select("group", "place", F.posexplode("places").alias("level", "node"))
+    levels = matched.join(broadcast_if_small(likely), ["group", "tags", "role"]).select("group", "place", F.posexplode("places").alias("level", "node"))
     nodes = cut_lineage(_mode(levels.groupBy("group", "level", "node", "place").agg(F.count("*").alias("n")), ["group", "level", "node"]))
     explained = nodes.groupBy("group", "level").agg(F.sum("n").alias("n"), F.max("n").alias("usual"))
     most = explained.groupBy("group").agg(F.max("n").alias("most"))
     level = explained.join(most, "group").where(F.col("n") >= agreement * F.col("most")).groupBy("group").agg(F.min_by(F.struct("level", "usual"), "level").alias("best"))
-    medals = nodes.join(level.select("group", "best.*"), ["group", "level"])
+    medals = cut_lineage(nodes.join(level.select("group", "best.*"), ["group", "level"]))
 
     # Other columns may hold values in the same tags, such as the year's link; they don't speak against a role.
-    placed = values.join(medals.select("group", "level", "node"), "group").where(F.get("places", F.col("level")) == F.col("node"))
+    placed = values.join(broadcast_if_small(medals.select("group", "level", "node")), "group").where(F.get("places", F.col("level")) == F.col("node"))
     roles = placed.groupBy("group", "tags").agg(F.count("*").alias("all")).join(likely, ["group", "tags"]).where("2 * n >= all")
 
     pairs = lambda a, b: F.map_from_entries(F.collect_list(F.struct(a, b)))
@@ -168,7 +168,7 @@ def learn_layouts(records: DataFrame, awards: DataFrame, agreement: float = 0.9)
 
 def read_podiums(records: DataFrame, rules: DataFrame, sports: DataFrame) -> DataFrame:
     """Podium rows of ``records`` by the rules of their group; unknown sports are left out."""
-    ruled = with_sport_name(records.join(rules, "group"), sports).where(F.col("Sport").isNotNull())
+    ruled = with_sport_name(records.join(broadcast_if_small(rules), "group"), sports).where(F.col("Sport").isNotNull())
     whole = ruled.where(F.size(F.array_except("needed", "nodes")) == 0)
 
     def winners(place: int):

@@ -68,10 +68,10 @@ def awards_of_changed_layouts(pages: DataFrame, awards: DataFrame, sports: DataF
     """
     pages = cut_lineage(pages)
     examples = pages.where("example")
-    records = layouts.record_rule(examples)
+    records = cut_lineage(layouts.record_rule(examples))
     found = cut_lineage(layouts.read_records(pages, records))
     keys = examples.select("page_key")
-    rules = layouts.learn_layouts(found.join(keys, "page_key", "left_semi"), awards.join(keys, "page_key", "left_semi"))
+    rules = cut_lineage(layouts.learn_layouts(found.join(keys, "page_key", "left_semi"), awards.join(keys, "page_key", "left_semi")))
     rows = extract.awards_from_podiums(layouts.read_podiums(found, rules, sports)).drop("row_pos")
     return rows.join(pages.select("page_key", "example"), "page_key")
 

@@ -46,6 +46,12 @@ def test_unseen_ties_and_empty_cells(spark):
     assert awards_of_changed_layouts(table.limit(0), known, sports).isEmpty()
 
 
+def test_rules_go_to_the_pages_of_a_group(spark):
+    pages = spark.createDataFrame([(5, "h/1", "<p></p>")], "group long, page_key string, html string")
+    found = layouts.read_records(pages, spark.createDataFrame([(5, "p")], "group long, record string"))
+    assert "hashpartitioning(group" not in found._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("html", ["", "no tags", "</a></b>", "<a href=", "<p><p><br/><img x=\"1\">t", "<" * 50])
 def test_broken_markup_holds_no_records(html):
     assert layouts.record_paths(html) == [] and layouts.page_records(html, "p") == []
