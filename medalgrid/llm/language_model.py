@@ -9,7 +9,8 @@ however large the corpus is, so it goes to every task.
 
 Documents are read in blocks. A block asks every shard once for the counts of its
 different words and pairs; the answers meet the block's texts again and give each
-document's perplexity.
+document's perplexity. Questions and texts take up more than twice the room of the corpus, so
+documents are judged in portions, and each portion's files go before the next one starts.
 
 Trusted documents would look too good to a model that has read them. So there are
 two sets of counts, each from one half of the trusted documents, and every
@@ -29,6 +30,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medalgrid.llm import exchange, textarrays
-from medalgrid.session import cut_lineage
+from medalgrid.session import cut_lineage, fits, stored
 
 ORDER = 4
 CLASSES = 48
@@ -52,6 +54,10 @@ SLICE_BYTES = 1 << 19
 WORD_BITS, PAIR_BITS = 40, 48
 #: Size of the filter that keeps most other texts out of the join with trusted documents: 8 MB.
 FILTER_BITS = 1 << 26
+#: Up to so many trusted documents, their identifiers go to every task (8 MB) and no text is shuffled to find them.
+SENT_IDS = 1_000_000
+#: Documents are judged in so many portions, one after the other.
+PORTIONS = 6
 
 #: Classes: word start, word end, letters a to z, any capital, digit, 8 signs, and 10 for all other bytes.
 _CLASS = 38 + np.arange(256) % 10
@@ -225,7 +231,9 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Texts of the documents in ``ids``, most others left out before the shuffle."""
+    """Texts of the documents in ``ids``; if those are many, most others are left out before the shuffle."""
+    if fits(ids, SENT_IDS):
+        return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     parts = ids.groupBy(F.bitmap_bucket_number(bit + 1).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits"))
     table = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
@@ -305,10 +313,10 @@ def fit(docs: DataFrame, trusted_ids: DataFrame) -> tuple[np.ndarray, DataFrame,
     texts = _texts_of(docs, trusted_ids).select("doc_id", "text")
     merge = lambda table: _merge(table, shards)
     counts = texts.mapInArrow(lambda batches: _count(batches, shards), _COUNTS_DDL).groupBy("kind", "shard").applyInArrow(merge, _COUNTS_DDL)
-    counts = cut_lineage(counts)
+    counts = stored(counts, "word-pairs")
     letters = _fit_letters(counts.where(F.col("kind") == LETTERS).mapInArrow(_letter_rows, "gram long, n long"))
     words = counts.where(F.col("kind") == WORDS).groupBy("kind", "shard").applyInArrow(merge, _COUNTS_DDL)
-    known = counts.where(F.col("kind") == PAIRS).union(cut_lineage(words))
+    known = counts.where(F.col("kind") == PAIRS).union(stored(words, "words"))
     return letters, known, _weigh(known)
 
 
@@ -433,12 +441,17 @@ def score(docs: DataFrame, letters: np.ndarray, known: DataFrame, weights: Weigh
     """``doc_id``, ``lang``, ``n_words`` and ``perplexity`` per byte for every document."""
     shards = exchange.shard_count(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(letters)
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    asked = texts.mapInArrow(lambda batches: _ask(batches, shards), "shard int, block long, words binary, pairs binary")
-    answers = asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(_answer, "shard int, block long, words binary, pairs binary")
-    blocks = texts.mapInArrow(_send_texts, "block long, texts binary")
     rate = lambda sent, counts: _rate(sent, counts, shards, shared.value, weights)
-    rated = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rate, "doc_id long, n_words long, symbols long, bits double")
+
+    def judge(texts: DataFrame) -> DataFrame:
+        asked = texts.mapInArrow(lambda batches: _ask(batches, shards), "shard int, block long, words binary, pairs binary")
+        answers = asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(_answer, "shard int, block long, words binary, pairs binary")
+        blocks = texts.mapInArrow(_send_texts, "block long, texts binary")
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rate, "doc_id long, n_words long, symbols long, bits double")
+
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    portion = F.pmod(F.xxhash64("doc_id"), F.lit(PORTIONS))
+    rated = reduce(DataFrame.union, [stored(judge(texts.where(portion == k)), "perplexity") for k in range(PORTIONS)])
     # Rows without an identifier can't be told apart by it, so each gets a number of its own.
     spell = lambda batches: _spell(batches, shared.value, float(weights.rest[0]))
     alone = docs.where("doc_id IS NULL").select("lang", "text").mapInArrow(spell, "lang string, n_words long, symbols long, bits double")

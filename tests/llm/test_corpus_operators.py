@@ -302,6 +302,28 @@ def test_every_pair_of_the_trusted_text_is_counted(spark):
     assert sum(int(language_model._unpack(row.data, 2)[1].sum()) for row in shards) == sum(len(text.split()) for text in texts)
 
 
+def test_judging_texts_leaves_no_shuffle_files_of_their_size(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(2000)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' AS lang")
+
+    def shuffled() -> int:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(file.length() for file in map(files.apply, range(files.size())) if file.getName().startswith("shuffle_"))
+
+    before = shuffled()
+    assert language_model.classify(docs, docs.where("doc_id < 50")).count() == len(texts)
+    assert shuffled() - before < sum(map(len, texts)) / 4
+
+
+@pytest.mark.parametrize("sent", [0, 10])
+def test_trusted_texts_are_found_however_many_there_are(spark, docs, monkeypatch, sent):
+    monkeypatch.setattr(language_model, "SENT_IDS", sent)
+    ids = spark.createDataFrame([(1,), (4,), (7,), (99,)], "doc_id long")
+    found = language_model._texts_of(docs, ids).select("doc_id", "text").collect()
+    assert sorted(map(tuple, found), key=str) == [(k, _texts()[k]) for k in (1, 1, 4, 7)]
+
+
 def test_word_order_and_repetition_count(spark):
     rng = random.Random(5)
     sentences = ["the old cat sleeps on a warm mat", "rain falls over the quiet town at night", "she reads long letters from her brother", "we walk along the river every morning"]
