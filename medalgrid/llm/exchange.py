@@ -53,6 +53,8 @@ def unpack_all(data: bytes, n: int) -> tuple[np.ndarray, ...]:
 
 def by_shard(shards: int, shard_of: np.ndarray) -> list[np.ndarray]:
     """Indices of the items of each shard, in their order."""
+    if shards <= 1 << 16:
+        shard_of = shard_of.astype(np.uint16)  # numpy sorts short numbers in linear time
     order = np.argsort(shard_of, kind="stable")
     return np.split(order, np.searchsorted(shard_of[order], np.arange(1, shards)))
 

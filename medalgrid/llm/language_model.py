@@ -93,11 +93,34 @@ def half_of(ids: np.ndarray) -> np.ndarray:
     return (textarrays.mix(ids.astype(np.uint64)) & np.uint64(1)).astype(np.int64)
 
 
+def _order(values: np.ndarray) -> np.ndarray:
+    """Stable order of values from 0 up; sorting them together with their places is much faster than ``argsort``."""
+    room = len(values).bit_length()
+    if not len(values) or int(values.max()) >> (63 - room):
+        return np.argsort(values, kind="stable")
+    return np.sort(values << room | np.arange(len(values))) & ((1 << room) - 1)
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the keys, and where in it each different key begins."""
+    order = _order(keys)
+    return order, np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0][: len(keys)])
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys in order, the position among them of every key, and how often each occurs."""
+    order, first = _groups(keys)
+    times = np.diff(np.r_[first, len(keys)])
+    place = np.empty_like(order)
+    place[order] = np.repeat(np.arange(len(first)), times)
+    return keys[order[first]], place, times
+
+
 class Block(NamedTuple):
     """The words of many texts, each with the word before it.
 
     ``names`` holds the different words, each under the half that judges it; ``before``
-    and ``after`` are positions in it, one for each different pair, in the order of ``prints``.
+    and ``after`` are positions in it, one for each different pair, in about the order of ``prints``.
     ``pair_of`` leads from each word of the texts to its pair.
     """
 
@@ -127,11 +150,11 @@ def _chain(words: textarrays.Words, half: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _block(chains: list[tuple[np.ndarray, np.ndarray]]) -> Block:
     before, after = (np.concatenate(column) for column in zip(*chains))
-    names, at = np.unique(np.r_[before, after], return_inverse=True)
-    pairs, pair_of, times = np.unique(at[: len(before)] * len(names) + at[len(before) :], return_inverse=True, return_counts=True)
+    names, at, _ = _distinct(np.r_[before, after])
+    pairs, pair_of, times = _distinct(at[: len(before)] * len(names) + at[len(before) :])
     before, after = np.divmod(pairs, max(len(names), 1))
     prints = _pair_prints(names[before], names[after])
-    order = np.argsort(prints, kind="stable")
+    order = _order(prints >> 5)  # leaves room for places; the order only helps compression
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     return Block(names, before[order], after[order], prints[order], times[order], place[pair_of])
@@ -159,25 +182,25 @@ def _count(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
     """Pairs and words of trusted texts, under the half that they help to judge, and their 4-grams."""
     letters = np.zeros(CLASSES**ORDER, dtype=np.int64)
     for ids, texts in exchange.text_blocks(batches, BLOCK_BYTES):
-        chains, found, half = [], [], 1 - half_of(ids)
+        chains, sizes, half = [], [], 1 - half_of(ids)
         for piece in textarrays.text_slices(texts, SLICE_BYTES):
             words, gram, _ = _spellings(piece)
             grams, times = np.unique(gram, return_counts=True)
             letters[grams] += times
-            before, names = _chain(words, half[piece.first : piece.first + len(piece.bounds) - 1])
-            chains.append((before, names))
-            text = np.repeat(np.arange(len(words.bounds) - 1, dtype=np.uint64), np.diff(words.bounds))
-            places = textarrays.mix(textarrays.mix(textarrays.mix(before.astype(np.uint64)) + names.astype(np.uint64)) + text)
-            found.append(names[np.unique(places, return_index=True)[1]])
+            chains.append(_chain(words, half[piece.first : piece.first + len(piece.bounds) - 1]))
+            sizes.append(np.diff(words.bounds))
+        block = _block(chains)
+        places = np.sort(block.pair_of * len(ids) + np.repeat(np.arange(len(ids)), np.concatenate(sizes)))
+        pairs = places[np.r_[True, np.diff(places) != 0][: len(places)]] // len(ids)
+        times = np.bincount(block.after[pairs], minlength=len(block.names))
         rows = []
-        names, times = np.unique(np.concatenate(found), return_counts=True)
-        for shard, r in enumerate(_name_shards(names, shards)):
+        for shard, r in enumerate(_name_shards(block.names, shards)):
+            r = r[times[r] > 0]
             if len(r):
-                rows.append({"kind": WORDS, "shard": shard, "data": _pack(names[r], *np.zeros((4, len(r)), dtype=np.int64), times[r])})
-        block = _block(chains)
+                rows.append({"kind": WORDS, "shard": shard, "data": _pack(block.names[r], *np.zeros((4, len(r)), dtype=np.int64), times[r])})
         for shard, r in enumerate(exchange.by_shard(shards, block.prints % shards)):
             if len(r):
-                r = r[np.argsort(block.before[r], kind="stable")]
+                r = r[_order(block.before[r])]
                 rows.append({"kind": PAIRS, "shard": shard, "data": _pack(block.names[block.before[r]], block.names[block.after[r]], block.times[r])})
         yield pa.RecordBatch.from_pylist(rows, schema=_COUNTS)
     seen = np.flatnonzero(letters)
@@ -185,8 +208,7 @@ def _count(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
 
 
 def _sum_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0][: len(keys)])
+    order, first = _groups(keys)
     return keys[order][first], *(np.add.reduceat(column[order], first) if len(first) else column for column in columns)
 
 
@@ -199,8 +221,8 @@ def _merge(table: pa.Table, shards: int) -> pa.Table:
     else:
         before, after, times = columns
         prints = _pair_prints(before, after)
-        context = before[np.unique(prints, return_index=True)[1]]
-        prints, times = _sum_by(prints, times)
+        order, first = _groups(prints)
+        prints, context, times = prints[order[first]], before[order[first]], np.add.reduceat(times[order], first)
         rows = [{"kind": PAIRS, "shard": shard, "data": _pack(prints, times)}]
         facts = times, times == 1, times == 2, times > 2, np.zeros_like(times)
         names, *facts = _sum_by(context, *(fact.astype(np.int64) for fact in facts))
@@ -408,7 +430,7 @@ def _rate(texts: pa.Table, answers: pa.Table, shards: int, letters: np.ndarray,
                 times[p] = _unpack(known[shard]["pairs"], 1)[0]
         followed, one, two, more, contexts = facts
         whole = np.maximum(followed, 1)
-        held = np.where(followed > 0, (np.stack([one, two, more], axis=1) @ weights.pairs[1:]) / whole, 1)
+        held = np.where(followed > 0, (one * weights.pairs[1] + two * weights.pairs[2] + more * weights.pairs[3]) / whole, 1)
         judge = block.names & 1
         own = _log2((contexts - weights.words[np.minimum(contexts, 3)]) / weights.total[judge])
         share = _log2((times - weights.pairs[np.minimum(times, 3)]) / whole[block.before])

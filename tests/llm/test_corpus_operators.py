@@ -316,6 +316,15 @@ def test_judging_texts_leaves_no_shuffle_files_of_their_size(spark):
     assert shuffled() - before < sum(map(len, texts)) / 4
 
 
+@pytest.mark.parametrize("largest", [1, 50, 1 << 40, 1 << 62])
+def test_distinct_keys_of_any_size(largest):
+    keys = np.random.default_rng(2).integers(0, largest, 5000)
+    for few in (keys, keys[:1], keys[:0], np.r_[keys, keys]):
+        expected = np.unique(few, return_inverse=True, return_counts=True)
+        assert all(map(np.array_equal, language_model._distinct(few), expected))
+        assert np.array_equal(language_model._order(few), np.argsort(few, kind="stable"))
+
+
 @pytest.mark.parametrize("sent", [0, 10])
 def test_trusted_texts_are_found_however_many_there_are(spark, docs, monkeypatch, sent):
     monkeypatch.setattr(language_model, "SENT_IDS", sent)
